@@ -26,10 +26,12 @@ def viewer_segments(events: DataFrame, segments: int = 8, seed: int = 1) -> Data
             F.coalesce(F.avg(watched), F.lit(0.0)).alias("mean_watch"),
         )
     )
-    if users.isEmpty():
+    point = F.array(*map(F.log1p, _TRAITS))
+    # MLlib cannot cluster fewer than two different points.
+    if not users.select(F.min(point) < F.max(point)).first()[0]:
         return users.withColumn("segment", F.lit(0))
 
-    points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, _TRAITS))))
+    points = users.withColumn("features", array_to_vector(point))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=5e-3).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -2,12 +2,11 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.defaults import WINDOW_SIZE
 from viewtally.functions.schema_rules import MALFORMED
 from viewtally.functions.times import utc_now
 from viewtally.jobs.event_tables import append_events
@@ -164,7 +163,7 @@ class DivertLateEvents(StreamJob):
 
 
 class RecentEventBuffer(StreamJob):
-    """Keeps the distinct valid payloads of the last ``size`` in ``table``.
+    """Keeps the distinct valid payloads of the last window length in ``table``.
 
     Every batch rewrites the buffer, which evicts the old entries of idle videos as well.
     """
@@ -172,13 +171,13 @@ class RecentEventBuffer(StreamJob):
     def __init__(
         self,
         warehouse: Warehouse,
-        size: timedelta = WINDOW_SIZE,
+        windows: SlidingWindows = DEFAULT_WINDOWS,
         clock: Callable[[], datetime] = utc_now,
         schema: Mapping = EVENT_SCHEMA,
         name: str = "recent_events",
     ):
         super().__init__(warehouse, name)
-        self.size = size
+        self.size = windows.size
         self.clock = clock
         self.schema = schema
         self.table = warehouse.keyed_table(name, BUFFER, BUFFER.names)

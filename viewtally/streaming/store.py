@@ -23,18 +23,20 @@ class MetricsStore(StreamJob):
     from a settled copy of the store that trails the stream by about ``settle_after``. The rare
     change that is older still has its video replayed from the very start. Either way the result
     depends on the journal alone, so a replayed batch cannot apply an increment twice.
+
+    ``ttl`` is the lifetime that a set gives if it names none itself.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        default_ttl: timedelta = METRICS_TTL,
+        ttl: timedelta = METRICS_TTL,
         settle_after: timedelta = 15 * MINUTE,
         clock: Callable[[], datetime] = utc_now,
         name: str = "metrics_store",
     ):
         super().__init__(warehouse, name)
-        self.default_ttl = default_ttl
+        self.ttl = ttl
         self.settle_after = settle_after
         self.clock = clock
         self.table = warehouse.metrics_store(name)
@@ -78,9 +80,9 @@ class MetricsStore(StreamJob):
         target = min(from_micros(newest), as_utc(self.clock())) - self.settle_after
         if target - boundary > self.settle_after:
             due = self.journal.table.read_between(boundary, target - MICROSECOND)
-            rows = fold_changes(settled, due, self.default_ttl)
+            rows = fold_changes(settled, due, self.ttl)
             self._settled.replace(rows, str(to_micros(target)))
 
     def _fold(self, start: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
         videos = touched.select("video_id").distinct()
-        return fold_changes(only_videos(start, videos), only_videos(changes, videos), self.default_ttl)
+        return fold_changes(only_videos(start, videos), only_videos(changes, videos), self.ttl)
