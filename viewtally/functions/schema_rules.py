@@ -28,10 +28,10 @@ def first_violation(document: Column, schema: Mapping) -> Column:
     properties, each in the order of the document. Nothing is coerced and unknown fields pass.
     A keyword that is not supported raises, since skipping it would let bad events through.
     """
-    verdict = F.when(document.isNull(), MALFORMED)
-    for failed, code in _checks(document, schema, ()):
-        verdict = verdict.when(failed, code)
-    return verdict
+    conditions, codes = zip((document.isNull(), MALFORMED), *_checks(document, schema, ()))
+    # Unlike the branches of one CASE, these are all evaluated, so Spark extracts each field once.
+    first = F.least(F.lit(len(codes)), *[F.when(failed, n) for n, failed in enumerate(conditions)])
+    return F.get(F.lit(list(codes)), first)
 
 
 def _checks(value: Column, schema: Mapping, path: tuple[str, ...]) -> Iterator[tuple[Column, str]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.json_values import has_type, member, parse_sealed, unseal, utf8_text
 from viewtally.functions.schema_rules import first_violation
 from viewtally.plans.reuse import computed_once
-from viewtally.schemas import EVENT_FIELDS, EVENT_SCHEMA, LAST_EPOCH_SECOND, METADATA
+from viewtally.schemas import EVENT_FIELDS, EVENT_SCHEMA, LAST_EPOCH_SECOND, METADATA, STRING
 
 _SQL_TYPES = {"string": "string", "number": "double", "integer": "bigint"}
 
@@ -22,11 +22,10 @@ def with_document(rows: DataFrame, payload: str = "payload") -> DataFrame:
     ``document`` is null unless the payload is well-formed: UTF-8, exactly one strict JSON value,
     with no key repeated in any object and no number beyond the double range.
     """
-    text = F.col("text")
     return (
         rows.withColumn("text", utf8_text(F.col(payload)))
-        .withColumn("sealed", parse_sealed(text))
-        .withColumn("document", computed_once(unseal(F.col("sealed"), text)))
+        .withColumn("sealed", parse_sealed(F.col("text")))
+        .withColumn("document", computed_once(unseal(F.col("sealed"), F.col("text"))))
         .drop("sealed")
     )
 
@@ -56,15 +55,25 @@ def check_documents(rows: DataFrame, schema: Mapping = EVENT_SCHEMA) -> DataFram
 
     The event's columns are null wherever there is an error.
     """
-    checked = rows.withColumn("error", computed_once(first_violation(F.col("document"), schema)))
-    valid = F.when(F.col("error").isNull(), F.col("document"))
-    columns = {
-        name: F.try_variant_get(valid, f"$.{name}", kind.simpleString())
+    document = F.col("document")
+    fields = {
+        name: member(document, name).try_cast("string" if kind == STRING else "double")
         for name, kind in EVENT_FIELDS.items()
     }
-    seconds = F.try_variant_get(valid, "$.event_timestamp", "bigint")
-    columns["event_timestamp"] = F.timestamp_seconds(seconds)
-    return checked.withColumns(columns).drop("document")
+    metadata = member(document, "metadata")
+    details = [member(metadata, name).try_cast("string").alias(name) for name in METADATA.names]
+    fields["metadata"] = F.when(metadata.isNotNull(), F.struct(*details))
+
+    is_valid = F.col("error").isNull()
+    if_valid = {name: F.when(is_valid, F.col(name)) for name in EVENT_FIELDS}
+    if_valid["event_timestamp"] = F.timestamp_seconds(if_valid["event_timestamp"].try_cast("bigint"))
+    # In one projection, the checks and the columns share the work of extracting the fields.
+    return (
+        rows.withColumns({"error": first_violation(document, schema), **fields})
+        .drop("document")
+        .withColumn("error", computed_once(F.col("error")))
+        .withColumns(if_valid)
+    )
 
 
 def check_messages(messages: DataFrame, schema: Mapping = EVENT_SCHEMA) -> DataFrame:

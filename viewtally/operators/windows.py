@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL, WINDOW_GRACE, WINDOW_SIZE, WINDOW_SLIDE
 from viewtally.functions.times import floor_moment, floor_to, instant, seconds_between, ticks
-from viewtally.operators.metrics import as_tallies, standard_metrics, with_store_names
+from viewtally.operators.metrics import (
+    TALLY_COLUMNS,
+    as_tallies,
+    standard_metrics,
+    with_store_names,
+)
+from viewtally.plans.reuse import materialize
 from viewtally.schemas import METRICS, TIMESTAMP
 
 # The columns that name the run of consecutive windows to which a row belongs, by their starts.
@@ -105,6 +111,7 @@ def newest_closed_metrics(
     """From tallies with spans, the metrics of each video's newest closed, non-empty window.
 
     The window is picked from the spans alone, so only one window per video is ever measured.
+    ``tallies`` is read twice and should come from storage.
     """
     horizon = instant(windows.last_closed_start(as_of))
     closed = tallies.where(F.col("first_start") <= horizon)
@@ -126,7 +133,8 @@ def live_metrics(
     ttl: timedelta = METRICS_TTL,
 ) -> DataFrame:
     """What the real-time path has published by ``as_of``, computed in one batch."""
-    return newest_closed_metrics(as_tallies(windows.assign(events)), as_of, windows, ttl)
+    tallies = as_tallies(windows.assign(events)).select("video_id", *SPAN_COLUMNS, *TALLY_COLUMNS)
+    return newest_closed_metrics(materialize(tallies), as_of, windows, ttl)
 
 
 def late_events(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:

@@ -48,9 +48,24 @@ def stream_files(
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from ``<data_dir>/<name>.parquet``."""
-    return read_files(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    path = f"{data_dir}/{name}.parquet"
+    return _spread_payloads(read_files(spark, path, INPUT_SCHEMAS[name]), path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from ``<data_dir>/<name>.parquet`` as a stream."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    path = f"{data_dir}/{name}.parquet"
+    return _spread_payloads(stream_files(spark, path, INPUT_SCHEMAS[name]), path)
+
+
+def _spread_payloads(rows: DataFrame, path: str) -> DataFrame:
+    """Deal messages out to all cores if they lie in fewer file splits than that.
+
+    Parsing a payload costs far more than shuffling it. A large input is never shuffled.
+    """
+    if "payload" not in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = read_files(spark, path, rows.schema).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
