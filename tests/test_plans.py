@@ -41,7 +41,7 @@ def test_ordered_scan_equals_a_loop(spark, hot_above):
             [row[2] for row in part if row[2] is not None] or [None]
             for part in (run[:place], run[: place + 1], run[place + 1 :], run[restart : place + 1])
         )
-        sums = [None if part == [None] else sum(part) for part in (upto, since)]
+        sums = [sum(filter(None, part)) for part in (upto, since)]
         expected.append((key, time, number, upto[-1], *sums, before[-1], after[0]))
 
     outputs = ["latest", "total", "balance", "before", "after"]

@@ -16,6 +16,7 @@ from viewtally.queries.statements import statement
 from viewtally.sources.inputs import INPUT_SCHEMAS, stream_files
 from viewtally.streaming import ingest, totals, viewers, windows
 from viewtally.streaming.store import MetricsStore
+from viewtally.streaming.watermarked import ClosedWindowCounts
 
 TABLES = awkward_tables()
 TEN = at("10:00")
@@ -50,7 +51,9 @@ class Feed:
 
     def add(self, rows):
         self.files += 1
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{self.files}.parquet")
+        hidden = self.folder / f".{self.files}.parquet"
+        pq.write_table(arrow_table(self.table, rows), hidden)
+        hidden.rename(self.folder / f"{self.files}.parquet")
         return self.source
 
     def run_roughly(self, make_job, rows, pieces=3):
@@ -135,6 +138,32 @@ def test_windows_are_published_as_the_clock_closes_them(spark, warehouse, tmp_pa
     assert_same_rows(published("10:03:00", "09:00:00"), [(at("10:06"), 1)])
 
 
+def test_a_watermark_emits_each_window_once_and_ignores_wrong_clocks(spark, warehouse, tmp_path):
+    feed, job = Feed(spark, tmp_path, "raw_events"), ClosedWindowCounts(warehouse)
+    wrong_clock = event(A, at("00:00", "2036-01-01"), received_at=TEN)
+
+    def emitted(*times):
+        job.catch_up(feed.add([wrong_clock, *[event(A, at(time)) for time in times]]))
+        return job.table.read().select(F.minute("window_end"), "events")
+
+    first = [(1, 2), (2, 3), (3, 3), (4, 3), (5, 3), (6, 1)]
+    assert_same_rows(emitted("10:00:10", "10:01:10"), [])
+    assert_same_rows(emitted("10:00:40", "10:10:00"), first)
+    assert_same_rows(emitted("10:00:20", "10:20:00"), first + [(end, 1) for end in range(11, 16)])
+
+
+def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):
+    feed, job = Feed(spark, tmp_path, "raw_events"), totals.EventCounters(warehouse)
+    query = job.start(feed.source, every=SECOND / 5)
+    try:
+        for plays in (1, 2):
+            feed.add([event(A, TEN)])
+            query.processAllAvailable()
+            assert_same_rows(job.table.read().select("views"), [(plays,)])
+    finally:
+        query.stop()
+
+
 def test_a_late_event_merges_two_sessions(spark, warehouse, tmp_path):
     feed, job = Feed(spark, tmp_path, "raw_events"), viewers.ViewerSessions(warehouse)
     job.catch_up(feed.add([event(A, time, user="u") for time in (TEN, at("11:00"), at("11:30:01"))]))

@@ -18,6 +18,7 @@ from viewtally.functions.events import (
 from viewtally.functions.text import traffic_source
 from viewtally.functions.times import HOUR, SECOND, event_date, hour_start
 from viewtally.operators.store import trending_order
+from viewtally.operators.windows import SPAN_COLUMNS, SlidingWindows
 from viewtally.plans.ranking import top_per_group
 
 
@@ -27,20 +28,36 @@ def viewer_likes(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return events.groupBy(*keys, viewer).agg(F.count_if(is_like()).alias("likes"))
 
 
-def top_by_engagement(tallies: DataFrame, period: str, limit: int = TRENDING_LIMIT) -> DataFrame:
-    """From :func:`viewer_likes`, the videos with the most likes per viewer in every ``period``."""
-    rates = (
-        tallies.groupBy(period, "video_id")
-        .agg(F.count_distinct("viewer").alias("unique_views"), F.sum("likes").alias("likes"))
-        .withColumn("engagement_rate", ratio("likes", "unique_views"))
+def window_engagement(tallies: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """From :func:`viewer_likes` per video and span of windows, the viewers and likes per window."""
+    span = ["video_id", *SPAN_COLUMNS]
+    views = tallies.where(F.col("viewer").isNotNull())
+    viewers = windows.without_overlap(views, ["video_id", "viewer"]).select(*span, "viewer")
+    likes = tallies.where(F.col("viewer").isNull()).select(*span, "likes")
+    per_span = (
+        viewers.unionByName(likes, allowMissingColumns=True)
+        .groupBy(*span)
+        .agg(F.count("viewer").alias("unique_views"), total("likes").alias("likes"))
     )
+    sums = [F.sum(name).alias(name) for name in ("unique_views", "likes")]
+    return windows.expand(per_span).groupBy("window_end", "video_id").agg(*sums)
+
+
+def top_by_engagement(counts: DataFrame, period: str, limit: int = TRENDING_LIMIT) -> DataFrame:
+    """The videos with the most ``likes`` per ``unique_views`` in every ``period``."""
+    rates = counts.withColumn("engagement_rate", ratio("likes", "unique_views"))
     ranked = top_per_group(rates, [period], trending_order(), limit)
     return ranked.select(period, "rank", "video_id", "unique_views", "likes", "engagement_rate")
 
 
 def hourly_trending(events: DataFrame, limit: int = TRENDING_LIMIT) -> DataFrame:
     """Every hour's most engaging videos, each with its place in the list of the hour before."""
-    charts = top_by_engagement(viewer_likes(events, ["video_id", hour_start()]), "hour_start", limit)
+    counts = (
+        viewer_likes(events, ["video_id", hour_start()])
+        .groupBy("video_id", "hour_start")
+        .agg(F.count("viewer").alias("unique_views"), F.sum("likes").alias("likes"))
+    )
+    charts = top_by_engagement(counts, "hour_start", limit)
     appearances = Window.partitionBy("video_id").orderBy("hour_start")
     was_listed = F.lag("hour_start").over(appearances) == F.col("hour_start") - HOUR
     return charts.withColumn("previous_rank", F.when(was_listed, F.lag("rank").over(appearances)))

@@ -28,6 +28,7 @@ from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming import ingest as intake
 from viewtally.streaming import totals, viewers, windows
 from viewtally.streaming.store import MetricsStore
+from viewtally.streaming.watermarked import ClosedWindowCounts
 
 # Every streaming job, with the schema of the stream that it reads.
 STREAM_JOBS = {
@@ -40,6 +41,7 @@ STREAM_JOBS = {
     "late-events": (intake.DivertLateEvents, schemas.RAW_EVENTS),
     "trending": (windows.WindowTrending, schemas.RAW_EVENTS),
     "live-viewers": (windows.LiveViewers, schemas.RAW_EVENTS),
+    "closed-windows": (ClosedWindowCounts, schemas.RAW_EVENTS),
     "hourly": (totals.HourlyMetrics, schemas.RAW_EVENTS),
     "counters": (totals.EventCounters, schemas.RAW_EVENTS),
     "view-likes": (viewers.ViewLikeMatch, schemas.RAW_EVENTS),

@@ -38,6 +38,11 @@ def floor_moment(moment: datetime, step: timedelta) -> datetime:
     return EPOCH + (as_utc(moment) - EPOCH) // step * step
 
 
+def interval_text(length: timedelta) -> str:
+    """A duration in the form that Spark's windows, watermarks and triggers take."""
+    return f"{length // MICROSECOND} microseconds"
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(to_micros(moment)))

@@ -284,7 +284,7 @@ def _states(timeline: DataFrame, scan: OrderedScan) -> DataFrame:
     )
     restarts = {name: _is(EXPIRE) | (_is(SET) & F.col(name).isNotNull()) for name in COUNTERS}
     states = scan.running(marked, ["exists", *RATIOS], list(COUNTERS), restarts)
-    return states.fillna(0, list(METRICS))
+    return states.fillna(0, list(RATIOS))
 
 
 def _read(

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally import defaults
-from viewtally.functions.times import between, ceil_to, floor_to, hour_start, instant, ticks
+from viewtally.functions.times import (
+    between,
+    ceil_to,
+    floor_to,
+    hour_start,
+    instant,
+    interval_text,
+    ticks,
+)
 from viewtally.plans.ranking import with_percentiles
 
 
@@ -50,7 +58,7 @@ def latency_alerts(requests: DataFrame, policy: AlertPolicy = DEFAULT_POLICY) ->
 def alert_episodes(requests: DataFrame, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
     """The longest runs of consecutive latency alerts, each with its length and peak."""
     # Longer than the step from one check to the next, and shorter than two such steps.
-    gap = f"{policy.interval.total_seconds() * 1.5} seconds"
+    gap = interval_text(1.5 * policy.interval)
     return (
         latency_alerts(requests, policy)
         .groupBy(F.session_window("check_ts", gap))
@@ -126,7 +134,7 @@ def raised_alerts(checks: DataFrame, policy: AlertPolicy = DEFAULT_POLICY) -> Da
 
 def latency_series(requests: DataFrame, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
     """The mean latency per sliding window, named by the window's end. Works on streams too."""
-    size, slide = (f"{span.total_seconds()} seconds" for span in (policy.lookback, policy.interval))
+    size, slide = interval_text(policy.lookback), interval_text(policy.interval)
     return (
         requests.where(F.col("latency_ms").isNotNull())
         .groupBy(F.window("request_ts", size, slide))

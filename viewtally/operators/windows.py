@@ -5,10 +5,11 @@ and not by a watermark over other events. Results therefore do not depend on row
 cuts, and one device whose clock says 2036 cannot close everybody's windows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL, WINDOW_GRACE, WINDOW_SIZE, WINDOW_SLIDE
@@ -58,6 +59,16 @@ class SlidingWindows:
             .drop(*SPAN_COLUMNS)
         )
 
+    def without_overlap(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shorten the spans so that the same ``keys`` are in no window twice.
+
+        Counting rows then counts distinct keys, and can be done before rows are copied.
+        """
+        in_order = Window.partitionBy(*keys).orderBy("first_start", "last_start")
+        covered = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        shortened = spans.withColumn("first_start", F.greatest("first_start", covered + self.slide))
+        return shortened.where(F.col("first_start") <= F.col("last_start"))
+
     def missed(self) -> Column:
         """How many of an event's windows had closed when it arrived."""
         first_reached = F.least(self._first_open(), self._last() + self.slide)

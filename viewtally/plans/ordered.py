@@ -37,16 +37,37 @@ class _Running:
         return [*self.latest, *self.totals, *self.restarts.values()]
 
     def over(self, rows: DataFrame, window: WindowSpec, partition: Sequence[str]) -> DataFrame:
-        summed = [name for name in self.totals if name not in self.restarts]
-        rows = rows.withColumns(
-            {name: F.last(name, ignorenulls=True).over(window) for name in self.latest}
-            | {name: F.sum(name).over(window) for name in [*summed, *self.restarts.values()]}
-        )
-        return rows.withColumns(
-            {
-                name: F.sum(name).over(window.partitionBy(*partition, restarts))
-                for name, restarts in self.restarts.items()
-            }
+        """Apply the running ``window``, which is partitioned by ``partition``.
+
+        A whole-number total restarts by subtracting what it had reached before, so all of them
+        share one sort. Subtracting would cost a fraction its precision, so that kind is summed in
+        a window of its own between restarts.
+        """
+        kinds = dict(rows.dtypes)
+        whole = [name for name in self.restarts if kinds[name] in ("int", "bigint")]
+        fractional = [name for name in self.restarts if name not in whole]
+        summed = [name for name in self.columns if name not in [*self.latest, *fractional]]
+
+        def reached_before_restart(name: str) -> Column:
+            before = F.sum(name).over(window) - F.coalesce(name, F.lit(0))
+            return F.when(F.col(self.restarts[name]) > 0, before)
+
+        def since_restart(name: str) -> Column:
+            dropped = F.last(f"_dropped_{name}", ignorenulls=True).over(window)
+            return F.col(name) - F.coalesce(dropped, F.lit(0))
+
+        def between_restarts(name: str) -> Column:
+            return F.sum(name).over(window.partitionBy(*partition, self.restarts[name]))
+
+        return (
+            rows.withColumns(
+                {name: F.last(name, ignorenulls=True).over(window) for name in self.latest}
+                | {name: F.sum(name).over(window) for name in summed}
+                | {f"_dropped_{name}": reached_before_restart(name) for name in whole}
+            )
+            .withColumns({name: since_restart(name) for name in whole})
+            .drop(*[f"_dropped_{name}" for name in whole])
+            .withColumns({name: between_restarts(name) for name in fractional})
         )
 
 
@@ -75,15 +96,16 @@ class OrderedScan:
     ) -> DataFrame:
         """Replace columns by their running value up to and including each row.
 
-        ``latest`` columns become the last non-null value and ``totals`` the sum. A total named
-        in ``restart_at`` starts afresh at every row where its condition holds.
+        ``latest`` columns become the last non-null value and ``totals`` the sum, from 0. A total
+        named in ``restart_at`` starts afresh at every row where its condition holds.
         """
         restart_at = restart_at or {}
         restarts = {name: f"_restarts_{name}" for name in restart_at}
         flagged = rows.withColumns(
             {restarts[name]: F.when(cond, 1).otherwise(0) for name, cond in restart_at.items()}
         )
-        return self._scan(flagged, _Running(latest, totals, restarts)).drop(*restarts.values())
+        scanned = self._scan(flagged, _Running(latest, totals, restarts)).drop(*restarts.values())
+        return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
 
     def previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace columns by their last non-null value strictly before each row."""

@@ -10,6 +10,7 @@ from viewtally.queries.instants import LOG_END
 from viewtally.sources.inputs import read_input, stream_input
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.ingest import DivertLateEvents, RecentEventBuffer
+from viewtally.streaming.watermarked import ClosedWindowCounts
 from viewtally.streaming.windows import LiveMetrics, LiveViewers, WindowGroups, WindowTrending
 
 
@@ -62,6 +63,13 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit final counts per video and window as a watermark passes, and return those emitted."""
+    source = stream_input(spark, data_dir, "raw_events")
+    table = ClosedWindowCounts(Warehouse.scratch(spark)).catch_up(source).table
+    return table.read().select(*table.layout.schema.names)
+
+
 def approx_live_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the viewers per video and sliding window on the stream, and return the estimates."""
     source = stream_input(spark, data_dir, "raw_events")

@@ -34,6 +34,8 @@ def build_session(
         SparkSession.builder.appName(app_name)
         # Recording the Python call site of every column slows down building large plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Lets Spark remove the checkpoints of iterative jobs once nothing uses them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     if master:

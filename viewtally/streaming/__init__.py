@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job ends up with the same tables whatever the order of its input, the cuts between
-micro-batches and the number of restarts.
+Unless it uses a watermark, a job ends up with the same tables whatever the order of its input,
+the cuts between micro-batches and the number of restarts.
 """

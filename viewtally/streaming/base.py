@@ -6,12 +6,12 @@ from datetime import timedelta
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from viewtally.functions.times import interval_text
 from viewtally.plans.spans import TimeSpans
-from viewtally.sources.day_table import LOAD, Layout
+from viewtally.sources.day_table import Layout
 from viewtally.sources.warehouse import Warehouse
 
 
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         )
         if every is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        return writer.trigger(processingTime=interval_text(every)).start()
 
     def catch_up(self, source: DataFrame) -> Self:
         """Process all input that is there now, and wait for that."""
@@ -105,5 +105,4 @@ class Journal:
             return expand(fresh)
         nearby = self.table.read_spans(TimeSpans.around(fresh, self._time, reach))
         touched = expand(fresh).select(*group).distinct()
-        earlier = expand(nearby.where(F.col(LOAD) != load_id))
-        return expand(fresh).unionByName(earlier.join(touched, list(group), "left_semi"))
+        return expand(nearby).join(touched, list(group), "left_semi")

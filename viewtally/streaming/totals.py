@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.events import is_type, total_view_time
-from viewtally.functions.times import hour_start
+from viewtally.functions.times import hour_start, interval_text
 from viewtally.operators.metrics import TALLY_COLUMNS, as_tallies, merge_tallies, standard_metrics
 from viewtally.operators.monitoring import DEFAULT_POLICY, AlertPolicy, latency_series
 from viewtally.schemas import BIGINT, DOUBLE, HOURLY_METRICS, STRING, TIMESTAMP, record
@@ -91,8 +91,7 @@ class LatencySeries(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         if self.give_up_after is not None:
-            delay = f"{self.give_up_after.total_seconds()} seconds"
-            source = source.withWatermark("request_ts", delay)
+            source = source.withWatermark("request_ts", interval_text(self.give_up_after))
         return latency_series(source, self.policy)
 
     def process(self, batch: DataFrame, load_id: str) -> None:

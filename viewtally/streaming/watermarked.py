@@ -1,0 +1,68 @@
+"""Sliding-window counts that are emitted once, when a watermark closes their window."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewtally.functions.events import is_like, is_view, total_view_time
+from viewtally.functions.times import interval_text
+from viewtally.operators.windows import DEFAULT_WINDOWS, SlidingWindows
+from viewtally.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
+from viewtally.sources.day_table import Layout
+from viewtally.sources.warehouse import Warehouse
+from viewtally.streaming.base import StreamJob
+
+CLOSED_WINDOWS = Layout(
+    record(
+        video_id=STRING,
+        window_end=TIMESTAMP,
+        events=BIGINT,
+        plays=BIGINT,
+        likes=BIGINT,
+        watch_time=DOUBLE,
+    ),
+    time="window_end",
+    day="window_date",
+    sort_by=("video_id", "window_end"),
+)
+
+
+class ClosedWindowCounts(StreamJob):
+    """Events in; one final row per video and window appended to ``table``.
+
+    This is the cheapest of the window jobs, for consumers that cannot take corrections: it keeps
+    no journal, and Spark forgets a window once the newest event time is ``grace`` past its end.
+    The price is that later events are dropped, so unlike the other jobs its result depends on the
+    order of arrival. Events dated ahead of their own arrival by more than ``grace`` are left out,
+    as a single one would close every window up to its time. Spark's watermark starts at the epoch,
+    so windows that end by then are never emitted.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        windows: SlidingWindows = DEFAULT_WINDOWS,
+        name: str = "closed_windows",
+    ):
+        super().__init__(warehouse, name)
+        self.windows = windows
+        self.table = warehouse.day_table(name, CLOSED_WINDOWS)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        size, slide, grace = self.windows.size, self.windows.slide, self.windows.grace
+        window = F.window("event_timestamp", interval_text(size), interval_text(slide))
+        return (
+            source.where(F.col("event_timestamp") <= F.col("received_at") + grace)
+            .withWatermark("event_timestamp", interval_text(grace))
+            .groupBy("video_id", window)
+            .agg(
+                F.count("*").alias("events"),
+                F.count_if(is_view()).alias("plays"),
+                F.count_if(is_like()).alias("likes"),
+                total_view_time().alias("watch_time"),
+            )
+            .withColumn("window_end", F.col("window.end"))
+            .drop("window")
+        )
+
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        self.table.append(batch, load_id)

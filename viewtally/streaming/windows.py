@@ -6,13 +6,14 @@ windows that a micro-batch touches, and upserts them.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from viewtally.analytics.sketches import estimated_viewers, viewer_sketch
-from viewtally.analytics.trends import top_by_engagement, viewer_likes
+from viewtally.analytics.trends import top_by_engagement, viewer_likes, window_engagement
 from viewtally.defaults import METRICS_TTL, TRENDING_LIMIT
 from viewtally.functions.events import is_counted_view
 from viewtally.functions.times import from_micros, utc_now
@@ -170,8 +171,14 @@ class WindowTrending(_WindowJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         # A video can fall in the list, so a touched window is ranked again over all its videos.
-        tallies = self._touched_windows(viewer_likes(batch, _SPAN_KEYS), load_id, ["window_end"])
-        lists = top_by_engagement(tallies, "window_end", self.limit)
+        counts = self.journal.record_and_complete(
+            viewer_likes(batch, _SPAN_KEYS),
+            load_id,
+            group=["window_end"],
+            expand=partial(window_engagement, windows=self.windows),
+            reach=self.windows.size,
+        )
+        lists = top_by_engagement(counts, "window_end", self.limit)
         self.table.upsert(lists.withColumnRenamed("unique_views", "views"), load_id)
 
 
