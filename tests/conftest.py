@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 from viewtally.plans.ordered import HOT_KEY_ROWS_SETTING
-from viewtally.session import build_session, setting
+from viewtally.session import build_session
 from viewtally.sources.warehouse import Warehouse
 
 
@@ -51,5 +51,6 @@ def warehouse(spark):
 @pytest.fixture
 def hot_keys(spark):
     """Treat nearly every key as hot, so that small inputs take the path that splits keys."""
-    with setting(spark, HOT_KEY_ROWS_SETTING, "3"):
-        yield
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    yield
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)

@@ -158,7 +158,8 @@ def test_a_second_purge_removes_nothing(metrics_store):
 
 
 def test_merging_the_same_updates_again_changes_nothing(spark, metrics_store):
-    changes = frame(spark, "metric_changes", [{"seq": 1, "video_id": A, "op_ts": TEN, "op": "set", "views": 9}])
+    update = {"seq": 1, "video_id": A, "op_ts": TEN, "op": "set", "views": 9}
+    changes = frame(spark, "metric_changes", [update])
     store.upsert_metrics(metrics_store, changes)
     once = rows_of(metrics_store.read())
     store.upsert_metrics(metrics_store, changes)

@@ -136,7 +136,7 @@ def test_parsing_coerces_nothing(spark):
 def test_every_message_is_either_valid_or_rejected(spark):
     checked = messages.check_messages(deliveries(spark, [body for body, _ in VERDICTS]))
     valid, rejected = messages.valid_events(checked), messages.rejected_messages(checked)
-    ids = [row.message_id for row in valid.select("message_id").union(rejected.select("message_id")).collect()]
+    ids = [row.message_id for side in (valid, rejected) for row in side.select("message_id").collect()]
     assert sorted(ids) == list(range(len(VERDICTS)))
     assert valid.where(F.col("video_id") != A).isEmpty()
 

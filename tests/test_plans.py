@@ -14,11 +14,11 @@ from viewtally.functions.times import DAY, HOUR, MINUTE, SECOND
 from viewtally.plans import graphs, intervals, overlap, ranking
 from viewtally.plans.ordered import HOT_KEY_ROWS_SETTING, OrderedScan
 from viewtally.plans.spans import TimeSpans
-from viewtally.session import setting
 
 START = at("00:00", "1970-01-01")
 
 
+@pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("hot_above", [0, 100, 10_000])
 def test_ordered_scan_equals_a_loop(spark, hot_above):
     rng = random.Random(3)
@@ -46,8 +46,8 @@ def test_ordered_scan_equals_a_loop(spark, hot_above):
 
     outputs = ["latest", "total", "balance", "before", "after"]
     table = literal(spark, "k string, t timestamp, n int, v long, restart boolean", rows)
-    with setting(spark, HOT_KEY_ROWS_SETTING, str(hot_above)):
-        scan = OrderedScan(table, ["k"], "t", ["n"])
+    spark.conf.set(HOT_KEY_ROWS_SETTING, str(hot_above))
+    scan = OrderedScan(table, ["k"], "t", ["n"])
     table = table.withColumns({name: F.col("v") for name in outputs})
     table = scan.running(table, ["latest"], ["total", "balance"], {"balance": F.col("restart")})
     table = scan.following(scan.previous(table, "before"), "after")

@@ -1,7 +1,8 @@
 """The two kinds of table: layout, repeated writes and writers that are stopped half way."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.rows import A, B, C, at, event, frame, literal
-from viewtally.jobs.event_tables import append_events
+from viewtally.jobs.event_tables import append_events, consolidate
 from viewtally.schemas import BIGINT, STRING, record
 from viewtally.sources.folders import CommitFolder
 from viewtally.sources.keyed_table import KeyedTable
@@ -95,6 +96,37 @@ def test_a_rewrite_that_lost_its_partition_is_completed(spark, local, tmp_path,
     assert videos(reopened) == [C]
 
 
+def test_a_stopped_consolidation_doubles_nothing(spark, warehouse, monkeypatch):
+    table = warehouse.events()
+    for video in (A, B):
+        append_events(table, events(spark, event(video, MONDAY), event(video, TUESDAY)))
+    monkeypatch.setattr(table, "_empty", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        consolidate(table, TUESDAY.date())
+
+    reopened = warehouse.events()
+    assert consolidate(reopened, TUESDAY.date()) == set()
+    assert videos(reopened) == [A, A, B, B]
+    assert sorted(day.day for day, _ in reopened.partitions()) == [1, 2, 2]
+
+
+def test_loads_can_run_side_by_side(spark, warehouse):
+    table = warehouse.events()
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda video: append_events(table, events(spark, event(video, MONDAY))), [A, B, C]))
+    assert videos(table) == [A, B, C]
+
+
+def test_a_table_that_an_append_would_wipe_is_refused(spark, warehouse):
+    columns = warehouse.events().read().schema.toDDL()
+    spark.sql(
+        f"CREATE TABLE {warehouse.prefix}foreign ({columns}) USING parquet "
+        f"PARTITIONED BY (event_date, load_id) LOCATION '{warehouse.root}/foreign'"
+    )
+    with pytest.raises(ValueError, match="lacks the option"):
+        warehouse.events("foreign")
+
+
 def keyed(spark, location, **options):
     return KeyedTable(spark, str(location), record(k=STRING, v=BIGINT), ["k"], **options)
 
@@ -103,9 +135,9 @@ def pairs(spark, **values):
     return literal(spark, "k string, v long", values.items())
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 32])
-def test_upserts_and_deletes_apply_in_order(spark, tmp_path, compact_every):
-    table = keyed(spark, tmp_path, compact_every=compact_every)
+@pytest.mark.parametrize("max_parts", [1, 2, 16])
+def test_upserts_and_deletes_apply_in_order(spark, tmp_path, max_parts):
+    table = keyed(spark, tmp_path, max_parts=max_parts)
     assert_same_rows(table.read(), [])
     table.upsert(pairs(spark, a=1, b=1, c=1))
     table.upsert(pairs(spark, a=2), deletes=pairs(spark, b=1, c=1))
@@ -114,6 +146,16 @@ def test_upserts_and_deletes_apply_in_order(spark, tmp_path, compact_every):
     assert table.has_commit("third") and not table.has_commit("fourth")
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = keyed(spark, tmp_path, max_parts=3)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS k", "id AS v"), "large")
+    for number in range(6):
+        table.upsert(pairs(spark, new=number), deletes=pairs(spark, **{str(number): number}))
+    assert_same_rows(table.read().where("v < 7"), [("6", 6), ("new", 5)])
+    assert any(".large/" in file for file in table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path, monkeypatch):
     table = keyed(spark, tmp_path)
     table.replace(pairs(spark, a=1))

@@ -51,6 +51,9 @@ STREAM_JOBS = {
     "latency": (totals.LatencySeries, schemas.REQUEST_LOG),
 }
 
+# The jobs whose results depend only on journal rows of about the same time.
+TRIMMABLE_JOBS = ("window-groups", "live-metrics", "trending", "live-viewers", "hourly", "view-likes")
+
 
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
@@ -142,6 +145,19 @@ class Commands:
         deleted = event_tables.delete_expired(events, as_of or utc_now(), retention_days)
         print(f"deleted {deleted} events")
 
+    def trim(self, job: str, retention_days: int, as_of: datetime | None = None) -> None:
+        """Delete the old part of a streaming job's journal."""
+        if job not in TRIMMABLE_JOBS:
+            raise SystemExit(f"only these jobs have a journal to trim: {', '.join(TRIMMABLE_JOBS)}")
+        journal = STREAM_JOBS[job][0](self._warehouse).journal.table
+        deleted = event_tables.delete_expired(journal, as_of or utc_now(), retention_days)
+        print(f"deleted {deleted} journal rows")
+
+    def consolidate(self, as_of: datetime | None = None) -> None:
+        """Merge the small files of past days of the events table."""
+        days = event_tables.consolidate(self._warehouse.events(), (as_of or utc_now()).date())
+        print(f"consolidated {len(days)} days")
+
     def rollup(self, start: datetime, end: datetime | None = None) -> None:
         """Save the metrics of one clock hour, or of a range of hours."""
         warehouse = self._warehouse

@@ -1,13 +1,14 @@
 """Creating, filling and cleaning the events table."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import DAY, as_utc, instant
 from viewtally.operators.events import distinct_events
-from viewtally.sources.day_table import DayTable
+from viewtally.sources.day_table import LOAD, DayTable, new_load_id
 from viewtally.sources.warehouse import Warehouse
 
 
@@ -46,6 +47,18 @@ def delete_expired(table: DayTable, as_of: datetime, retention_days: int) -> int
     return sum(expired_per_day.values())
 
 
+def consolidate(table: DayTable, before: date) -> set[date]:
+    """Merge the many small loads of each day ``before`` a date into one, and return those days.
+
+    The merged loads can no longer be replaced by id, so run this when no load is unfinished.
+    """
+    table.recover()
+    loads = Counter(partition.day for partition in table.partitions())
+    days = {day for day, count in loads.items() if count > 1 and day < before}
+    table.rewrite(days, lambda rows: rows.withColumn(LOAD, F.lit(new_load_id())))
+    return days
+
+
 def write_distinct_events(events: DataFrame, target: DayTable) -> None:
     """Fill ``target`` with one row per event, in place of what an earlier call wrote."""
     target.append(distinct_events(events), "distinct")

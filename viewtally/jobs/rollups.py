@@ -1,7 +1,7 @@
 """The jobs that turn stored events into hourly rows and keep those rows right."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from viewtally.jobs.ingest import store_messages
 from viewtally.operators.history import latest_runs, range_metrics
 from viewtally.operators.metrics import hourly_metrics, trailing_hour_metrics
 from viewtally.plans.reuse import materialize
+from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import EVENT_SCHEMA
 from viewtally.sources.day_table import DayTable, Rows, rows_between
 from viewtally.sources.warehouse import Warehouse
@@ -51,12 +52,11 @@ def refresh_hours(events: Rows, hourly: DayTable, arrivals: DataFrame) -> list[d
     """Recompute from ``events`` just the hours in which ``arrivals`` happened; return those."""
     hour = F.unix_micros(floor_to("event_timestamp", HOUR))
     touched = sorted(micros for (micros,) in arrivals.select(hour).distinct().collect())
-    hours = [from_micros(micros) for micros in touched]
-    days: set[date] = {start.date() for start in hours}
-    candidates = events.read_days(days) if isinstance(events, DayTable) else events
+    spans = TimeSpans(tuple((start, start + HOUR // MICROSECOND - 1) for start in touched))
+    candidates = events.read_spans(spans) if isinstance(events, DayTable) else events
     rows = hourly_metrics(candidates.where(hour.isin(touched)))
-    hourly.replace(rows, F.unix_micros("hour_start").isin(touched), days)
-    return hours
+    hourly.replace(rows, F.unix_micros("hour_start").isin(touched), spans.days())
+    return [from_micros(start) for start in touched]
 
 
 def run_trailing_hour(

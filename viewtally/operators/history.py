@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.events import is_view, ratio, total
+from viewtally.functions.events import is_view, total
 from viewtally.functions.times import HOUR, between, event_date, hour_start, instant, ticks
 from viewtally.operators.events import VideoIds, only_videos
 from viewtally.operators.metrics import as_tallies, hourly_counts, hourly_metrics, standard_metrics

@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 from viewtally.functions.times import as_utc, between
 from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import DATE, STRING
-from viewtally.session import configure, setting
+from viewtally.session import configure
 from viewtally.sources.folders import CommitFolder, Folder
 
 LOAD = "load_id"
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# An option of the table rather than a setting of the session, which other threads could change.
+_DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 _APPLIED = "_APPLIED"
 
 
@@ -43,6 +44,12 @@ class Partition(NamedTuple):
     day: date
     load_id: str
 
+    @classmethod
+    def parse(cls, text: str) -> "Partition":
+        """Read ``day/load_id``, with or without a column name and ``=`` before each value."""
+        day, load_id = (part.rpartition("=")[2] for part in text.split("/"))
+        return cls(date.fromisoformat(day), load_id)
+
 
 class DayTable:
     """A table partitioned by day and, within a day, by the load that brought the rows.
@@ -92,11 +99,8 @@ class DayTable:
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog knows. No data is read."""
-        found = set()
-        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            day, load_id = (part.partition("=")[2] for part in spec.split("/"))
-            found.add(Partition(date.fromisoformat(day), load_id))
-        return found
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {Partition.parse(spec) for (spec,) in listed}
 
     def days(self) -> set[date]:
         """The days that have a partition."""
@@ -139,12 +143,10 @@ class DayTable:
         self.recover()
         if not days:
             return
-        before = {partition for partition in self.partitions() if partition.day in days}
+        replaced = " ".join(f"{day}/{load_id}" for day, load_id in self.partitions() if day in days)
         stage = new_load_id()
-        self._staging.commit(stage, change(self.read_days(days)).select(*self._schema.names))
-        staged = self._apply(stage)
-        after = staged.select(self.layout.day, LOAD).distinct().collect()
-        self._empty(before - {Partition(*row) for row in after})
+        self._staging.commit(stage, change(self.read_days(days)).select(*self._schema.names), replaced)
+        self._apply(stage)
         self._staging.discard_if_own(stage)
 
     def drop_days(self, days: Collection[date]) -> None:
@@ -153,7 +155,7 @@ class DayTable:
         self._empty({partition for partition in self.partitions() if partition.day in days})
 
     def recover(self) -> None:
-        """Put back the rows of a rewrite that was stopped while it swapped partitions."""
+        """Complete a rewrite that was stopped while it swapped partitions."""
         applied = self._staging.marked(_APPLIED)
         for stage in self._staging.committed():
             if stage not in applied:
@@ -164,16 +166,20 @@ class DayTable:
         return {day for (day,) in rows.select(F.to_date(self.layout.time)).distinct().collect()}
 
     def _create_if_absent(self) -> None:
-        if not self.spark.catalog.tableExists(self.name):
-            location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({self.layout.day}, {LOAD}) LOCATION '{location}'"
-            )
-            if Folder(self.spark, self.location).children():
-                self.spark.catalog.recoverPartitions(self.name)
-        else:
+        if self.spark.catalog.tableExists(self.name):
             check_columns(self.read(), self._schema, self.name)
+            (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()
+            if _DYNAMIC_OVERWRITE.lower() not in definition.lower():
+                raise ValueError(f"{self.name} lacks the option {_DYNAMIC_OVERWRITE}")
+            return
+        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
+            f"USING parquet OPTIONS ({_DYNAMIC_OVERWRITE}) "
+            f"PARTITIONED BY ({self.layout.day}, {LOAD}) LOCATION '{location}'"
+        )
+        if Folder(self.spark, self.location).children():
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _stamp(self, rows: DataFrame, load_id: str) -> DataFrame:
         """``rows`` in the table's column order, with the partition columns."""
@@ -197,34 +203,24 @@ class DayTable:
         arranged = rows.hint("rebalance", self.layout.day).sortWithinPartitions(
             self.layout.day, LOAD, *self.layout.sort_by
         )
-        with setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic"):
-            arranged.write.insertInto(self.name, overwrite=True)
+        arranged.write.insertInto(self.name, overwrite=True)
 
-    def _apply(self, stage: str) -> DataFrame:
+    def _apply(self, stage: str) -> None:
+        """Swap staged rows in for the partitions that the stage's note lists. Can be repeated."""
         staged = self.spark.read.schema(self._schema).parquet(f"{self._staging.path}/{stage}")
+        replaced = set(map(Partition.parse, self._staging.note(stage).split()))
+        refilled = {Partition(*row) for row in staged.select(self.layout.day, LOAD).distinct().collect()}
         self._overwrite(staged)
+        self._empty(replaced - refilled)
         self._staging.mark(stage, _APPLIED)
-        return staged
 
-    def _empty(self, doomed: set[Partition]) -> None:
+    def _empty(self, partitions: set[Partition]) -> None:
         """Overwrite partitions with no rows and take them out of the catalog."""
-        if not doomed:
-            return
-        surviving_days = {partition.day for partition in self.partitions() - doomed}
-        nothing = ", ".join("NULL" for _ in self.layout.schema)
-        with setting(self.spark, _OVERWRITE_MODE, "static"):
-            for day in sorted({partition.day for partition in doomed} - surviving_days):
-                spec = f"PARTITION ({self.layout.day} = '{day}', {LOAD})"
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} {spec} SELECT {nothing}, NULL WHERE false"
-                )
-            for day, load_id in sorted(doomed):
-                if day in surviving_days:
-                    spec = f"PARTITION ({self.layout.day} = '{day}', {LOAD} = '{load_id}')"
-                    self.spark.sql(
-                        f"INSERT OVERWRITE {self.name} {spec} SELECT {nothing} WHERE false"
-                    )
-                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        nothing = f"SELECT {', '.join('NULL' for _ in self.layout.schema)} WHERE false"
+        for day, load_id in sorted(partitions):
+            spec = f"PARTITION ({self.layout.day} = '{day}', {LOAD} = '{load_id}')"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} {nothing}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
 
 
 # Jobs read their input from a stored table or from any DataFrame with the same columns.

@@ -1,8 +1,11 @@
 """Folders on whatever file system Spark is configured for: HDFS, an object store or local disk."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITTED = "_COMMITTED"
+_NOTE = "_NOTE"
 
 
 class Folder:
@@ -26,9 +29,19 @@ class Folder:
         """The sorted names of the subfolders that hold the file ``marker``."""
         return sorted(entry.getParent().getName() for entry in self._matching(f"*/{marker}"))
 
-    def mark(self, child: str, marker: str) -> None:
-        """Create the empty file ``marker`` in a subfolder."""
-        self._files.create(self._new_path(f"{self.path}/{child}/{marker}")).close()
+    def mark(self, child: str, marker: str, text: str = "") -> None:
+        """Create the small file ``marker`` in a subfolder."""
+        with closing(self._files.create(self._new_path(f"{self.path}/{child}/{marker}"))) as file:
+            file.write(text.encode())
+
+    def read_mark(self, child: str, marker: str) -> str:
+        """The text of the file ``marker`` in a subfolder."""
+        with closing(self._files.open(self._new_path(f"{self.path}/{child}/{marker}"))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def size(self, child: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._new_path(f"{self.path}/{child}")).getLength()
 
     def _matching(self, pattern: str) -> list:
         found = self._files.globStatus(self._new_path(f"{self.path}/{pattern}"))
@@ -46,12 +59,18 @@ class CommitFolder(Folder):
         """The sorted names of the complete data sets."""
         return self.marked(_COMMITTED)
 
-    def commit(self, name: str, rows: DataFrame) -> None:
-        """Write ``rows`` to the new subfolder ``name``. Fails if that exists."""
+    def commit(self, name: str, rows: DataFrame, note: str | None = None) -> None:
+        """Write ``rows``, and a note on them, to the new subfolder ``name``. Fails if that exists."""
         rows.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        if note is not None:
+            self.mark(name, _NOTE, note)
         self.mark(name, _COMMITTED)
         self._own.add(name)
 
+    def note(self, name: str) -> str:
+        """The note with which a data set was committed."""
+        return self.read_mark(name, _NOTE)
+
     def discard_if_own(self, name: str) -> None:
         """Remove a data set that this very object wrote. Any other is left alone."""
         if name in self._own:

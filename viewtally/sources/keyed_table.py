@@ -1,7 +1,12 @@
-"""Parquet tables with one row per key, changed by atomic upserts."""
+"""Parquet tables with one row per key, changed by atomic upserts.
+
+Plain Parquet has no MERGE. This class stands in for it, and is the one place to change on a
+cluster that has a transactional table format.
+"""
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,20 +17,35 @@ from viewtally.session import configure
 from viewtally.sources.day_table import check_columns
 from viewtally.sources.folders import CommitFolder
 
-_FULL = "full"
-_CHANGES = "changes"
+
+class _Part(NamedTuple):
+    """A folder with the effect of the writes after number ``base``, up to number ``version``."""
+
+    version: int
+    base: int
+    commit_id: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Part":
+        version, base, commit_id = name.split(".", 2)
+        return cls(int(version), int(base), commit_id)
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}.{self.base}.{self.commit_id}"
 
 
 class KeyedTable:
-    """A table kept as one full copy plus the changes that were upserted since.
+    """A table kept as a few folders of rows, of which the newest row of a key counts.
 
-    Every write is a new folder, ``<number>.<kind>.<commit id>``, that counts only once it is
-    complete, so a stopped writer leaves the table as it was. An upsert costs as much as the rows
-    it changes; every ``compact_every``-th one writes a new full copy. Keys must not be null, and
-    a table has one writer at a time.
+    Every write is a new folder that counts only once it is complete, so a stopped writer leaves
+    the table as it was, and an upsert costs as much as the rows it changes. At ``max_parts``
+    folders, an upsert takes in the newest ones, as far as they are of similar size; a large table
+    is thus rewritten only when it has about doubled. Keys must not be null, and a table has one
+    writer at a time.
 
-    A writer removes its own folders once two newer full copies exist, which gives running
-    readers time to finish. It never removes those of an earlier run.
+    A writer removes its own replaced folders one merge later, which gives running readers time to
+    finish. It never removes those of an earlier run.
     """
 
     def __init__(
@@ -34,13 +54,13 @@ class KeyedTable:
         location: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 32,
+        max_parts: int = 16,
     ):
         self.spark = configure(spark)
         self.location = location
         self.schema = schema
         self.keys = list(keys)
-        self._compact_every = compact_every
+        self._max_parts = max_parts
         self._folder = CommitFolder(spark, location)
         self._stored = StructType(list(schema)).add("_version", BIGINT).add("_deleted", BOOLEAN)
 
@@ -50,28 +70,31 @@ class KeyedTable:
         ``narrow`` filters the files before versions are merged, which lets Spark skip row
         groups. If it holds for one version of a key, it must hold for all later ones.
         """
-        full, changes = self._current()
-        rows = self._load(full, narrow)
-        if changes:
-            rows = self._merge(rows, self._load(changes, narrow))
+        parts = self._live_parts()
+        rows = self._load(parts[:1], narrow)
+        if parts[1:]:
+            changes = self._load(parts[1:], narrow)
+            changed = self._newest(changes).where("NOT _deleted")
+            rows = changed.unionByName(rows.join(changes, self.keys, "left_anti"))
         return rows.select(*self.schema.names)
 
     def is_unwritten(self) -> bool:
         """Whether nothing was ever committed."""
-        return not self._folder.committed()
+        return not self._parts()
 
     def last_commit(self) -> str | None:
         """The id of the newest commit."""
-        versions = self._folder.committed()
-        return versions[-1].split(".", 2)[2] if versions else None
+        parts = self._parts()
+        return parts[-1].commit_id if parts else None
 
     def has_commit(self, commit_id: str) -> bool:
-        """Whether a write with this id went through. Streams use it to skip replayed input."""
-        return any(name.endswith(f".{commit_id}") for name in self._folder.committed())
+        """Whether a recent write with this id went through. Streams use it to skip a replay."""
+        return any(part.commit_id == commit_id for part in self._parts())
 
     def replace(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(_FULL, self._stamp(rows, deleted=False), commit_id)
+        version = self._next_version()
+        self._commit(self._stamp(rows, version), version, 0, commit_id)
 
     def upsert(
         self, rows: DataFrame, commit_id: str | None = None, deletes: DataFrame | None = None
@@ -80,59 +103,62 @@ class KeyedTable:
 
         A key may occur only once in the two frames together.
         """
-        stamped = self._stamp(rows, deleted=False)
-        full, changes = self._current()
-        if not full:
-            self._commit(_FULL, stamped, commit_id)
-            return
+        version = self._next_version()
+        rows = self._stamp(rows, version)
         if deletes is not None:
-            stamped = stamped.unionByName(self._stamp(deletes, deleted=True))
-        if len(changes) + 1 < self._compact_every:
-            self._commit(_CHANGES, stamped, commit_id)
-        else:
-            merged = self._merge(self._load(full), self._load(changes).unionByName(stamped))
-            self._commit(_FULL, merged, commit_id)
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The folder of the newest full copy, and the folders of the changes after it."""
-        versions = self._folder.committed()
-        full = [name for name in versions if _kind(name) == _FULL][-1:]
-        return full, [name for name in versions if full and name > full[0]]
-
-    def _load(self, versions: list[str], narrow: Column | None = None) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in versions]
+            rows = rows.unionByName(self._stamp(deletes, version, deleted=True))
+
+        kept, absorbed = self._split_for_merge(self._live_parts())
+        if absorbed:
+            rows = self._newest(self._load(absorbed).unionByName(rows))
+        if not kept:
+            rows = rows.where("NOT _deleted")
+        self._commit(rows, version, kept[-1].version if kept else 0, commit_id)
+
+    def _parts(self) -> list[_Part]:
+        return [_Part.parse(name) for name in self._folder.committed()]
+
+    def _live_parts(self) -> list[_Part]:
+        """The parts that make up the table, oldest first."""
+        live: list[_Part] = []
+        for part in reversed(self._parts()):
+            if not live or part.version == live[0].base:
+                live.insert(0, part)
+        return live
+
+    def _split_for_merge(self, parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
+        """The older parts to leave alone, and the newer ones to merge into the next write."""
+        if len(parts) < self._max_parts:
+            return parts, []
+        sizes = [self._folder.size(part.name) for part in parts]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        cut = next(outgrown, len(parts) - 1)
+        return parts[:cut], parts[cut:]
+
+    def _load(self, parts: list[_Part], narrow: Column | None = None) -> DataFrame:
+        paths = [f"{self._folder.path}/{part.name}" for part in parts]
         rows = self.spark.read.schema(self._stored).parquet(*paths)
         return rows if narrow is None else rows.where(narrow)
 
-    def _merge(self, full: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changed = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .drop("_age")
-        )
-        return changed.unionByName(full.join(changes, self.keys, "left_anti"))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _next_version(self) -> int:
+        """A number above that of every folder, finished or not."""
         numbers = (name.partition(".")[0] for name in self._folder.children())
         return max((int(number) for number in numbers if number.isdigit()), default=0) + 1
 
-    def _stamp(self, rows: DataFrame, deleted: bool) -> DataFrame:
+    def _stamp(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         check_columns(rows, self.schema, self.location)
-        version = F.lit(self._next_version()).cast("bigint")
-        return rows.select(
-            *self.schema.names, version.alias("_version"), F.lit(deleted).alias("_deleted")
-        )
-
-    def _commit(self, kind: str, rows: DataFrame, commit_id: str | None) -> None:
-        name = f"{self._next_version():012d}.{kind}.{commit_id or uuid.uuid4().hex}"
-        self._folder.commit(name, rows.sortWithinPartitions(*self.keys))
-        versions = self._folder.committed()
-        copies = [version for version in versions if _kind(version) == _FULL]
-        for version in versions:
-            if len(copies) >= 2 and version < copies[-2]:
-                self._folder.discard_if_own(version)
-
-
-def _kind(version: str) -> str:
-    return version.split(".")[1]
+        marks = {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(deleted)}
+        return rows.select(*self.schema.names).withColumns(marks)
+
+    def _commit(self, rows: DataFrame, version: int, base: int, commit_id: str | None) -> None:
+        live = self._live_parts()
+        replaced_earlier = [part for part in self._parts() if part not in live]
+        part = _Part(version, base, commit_id or uuid.uuid4().hex)
+        self._folder.commit(part.name, rows.sortWithinPartitions(*self.keys))
+        if live and base < live[-1].version:
+            for old in replaced_earlier:
+                self._folder.discard_if_own(old.name)

@@ -67,8 +67,9 @@ class Journal:
 
     Jobs whose state grows with the audience keep it here and not in Spark's state store. That
     store could only forget by a watermark, which drops rows that come out of order. A journal
-    costs the executors nothing between batches, is read only around the times that a batch
-    touches, and is trimmed by the ordinary retention job.
+    costs the executors nothing between batches and is read only around the times that a batch
+    touches. Where groups are local in time, the ordinary retention job can trim it to the days
+    from which input may still come.
     """
 
     def __init__(

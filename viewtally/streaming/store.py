@@ -24,7 +24,8 @@ class MetricsStore(StreamJob):
     change that is older still has its video replayed from the very start. Either way the result
     depends on the journal alone, so a replayed batch cannot apply an increment twice.
 
-    ``ttl`` is the lifetime that a set gives if it names none itself.
+    ``ttl`` is the lifetime that a set gives if it names none itself. Once the job has started, all
+    writes must come through its stream, and its journal must be kept whole.
     """
 
     def __init__(
