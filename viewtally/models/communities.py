@@ -7,7 +7,7 @@ from viewtally.analytics.audience import audiences
 from viewtally.plans.reuse import materialize
 
 
-def audience_communities(events: DataFrame, min_gain: float = 0.002, max_passes: int = 30) -> DataFrame:
+def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes: int = 30) -> DataFrame:
     """The community of every video that an identified user viewed.
 
     Maximises the modularity of the graph of users and videos by Barber's method (2007): every

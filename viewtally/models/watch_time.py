@@ -31,9 +31,11 @@ def predict_watch_time(events: DataFrame, split: datetime) -> DataFrame:
         .groupBy("video_id", "device", F.rint(log_watch_time() * _BINS_PER_E_FOLD).alias("bin"))
         .count()
     )
-    overall = _medians(counts, [], F.col("bin")).first().median or 0.0
+    # What holds for all videos must not be decided by one viral video or one much repeated row.
+    damped = counts.withColumn("count", F.ceil(F.log2(F.col("count") + 1)))
+    overall = _medians(damped, [], F.col("bin")).first().median or 0.0
     residual = F.col("bin") - overall
-    devices = materialize(_effects(counts, "device", residual))
+    devices = materialize(_effects(damped, "device", residual))
     videos = _effects(counts.join(devices, "device"), "video_id", residual - F.col("device_effect"))
 
     level = (overall + F.col("device_effect") + F.col("video_id_effect")) / _BINS_PER_E_FOLD
