@@ -50,7 +50,16 @@ def warehouse(spark):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat nearly every key as hot, so that small inputs take the path that splits keys."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    """Plan small inputs like huge ones: nearly every key is hot, and no side fits a broadcast."""
+    settings = {
+        HOT_KEY_ROWS_SETTING: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    for key in settings:
+        spark.conf.unset(key)

@@ -11,8 +11,11 @@ EXACT = [name for name in QUERIES if has_statement(name)]
 
 # The queries that treat hot keys differently from the others.
 SPLITTING = [
+    "approx_similar_audiences",
+    "co_viewed_videos",
     "expire_metrics",
     "like_bursts",
+    "like_rings",
     "metrics_store_job",
     "next_video_transitions",
     "peak_concurrent_views",

@@ -10,6 +10,7 @@ from viewtally.functions.events import is_identified, is_like
 from viewtally.functions.times import MINUTE, floor_to
 from viewtally.plans.graphs import connected_components
 from viewtally.plans.intervals import peak_overlap
+from viewtally.plans.joins import join_summary
 from viewtally.plans.overlap import fingerprints, pairs_sharing
 from viewtally.plans.reuse import materialize
 
@@ -21,9 +22,12 @@ def like_bursts(events: DataFrame, min_likes: int = 10, within: timedelta = WIND
     """
     liker, time = ["user_id", "video_id"], F.col("event_timestamp")
     likes = events.where(is_like())
-    frequent = likes.where(is_identified()).groupBy(*liker).count().where(F.col("count") >= min_likes)
+    per_instant = likes.where(is_identified()).groupBy(*liker, time).count()
+    totals = per_instant.groupBy(*liker).agg(F.sum("count").alias("likes"))
+    frequent = totals.where(F.col("likes") >= min_likes)
+    counted = materialize(join_summary(per_instant, frequent, liker, "left_semi"))
     # A like counts for a while after it was given, so the busiest moment is the deepest overlap.
-    peaks = peak_overlap(likes.join(frequent, liker, "left_semi"), liker, time, time + within)
+    peaks = peak_overlap(counted, liker, time, time + within, copies=F.col("count"))
     return (
         peaks.where(F.col("peak") >= min_likes)
         .join(likes.groupBy("video_id").count(), "video_id")
@@ -50,10 +54,10 @@ def like_rings(events: DataFrame, min_videos: int = 3) -> DataFrame:
         .select(F.col("user_id").alias("owner"), moment.alias("token"))
         .distinct()
     )
-    crowded = likes.join(likes.groupBy("token").count().where("count > 1"), "token", "left_semi")
+    crowded = join_summary(likes, likes.groupBy("token").count().where("count > 1"), "token", "left_semi")
     videos = crowded.groupBy("owner").agg(F.count_distinct("token.video_id").alias("videos"))
     suspects = materialize(
-        crowded.join(videos.where(F.col("videos") >= min_videos), "owner", "left_semi")
+        join_summary(crowded, videos.where(F.col("videos") >= min_videos), "owner", "left_semi")
     )
 
     users = materialize(fingerprints(suspects))
@@ -82,5 +86,5 @@ def like_rings(events: DataFrame, min_videos: int = 3) -> DataFrame:
         .where("links > 0")
     )
     rings = placed.groupBy("ring_id").agg(F.sum("size").alias("ring_size"))
-    members = users.join(placed.join(rings, "ring_id"), "fingerprint")
+    members = users.join(join_summary(placed, rings, "ring_id"), "fingerprint")
     return members.select(F.col("owner").alias("user_id"), "ring_id", "ring_size", "links")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.analytics.sessions import view_steps
 from viewtally.defaults import SESSION_GAP
 from viewtally.plans.graphs import solve_flow
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 
@@ -20,7 +21,7 @@ def flow_rank(events: DataFrame, damping: float = 0.85, gap: timedelta = SESSION
     steps = _counted_steps(events, gap)
     moves = steps.where(F.col("from_video").isNotNull())
     moves_out = moves.groupBy("from_video").agg(F.sum("count").alias("moves_out"))
-    edges = moves.join(moves_out, "from_video").select(
+    edges = join_summary(moves, moves_out, "from_video").select(
         F.col("from_video").alias("source"),
         F.col("video_id").alias("target"),
         (damping * F.col("count") / F.col("moves_out")).alias("weight"),
@@ -34,7 +35,7 @@ def follow_on_views(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     """How many views one view of each video leads to, itself included, along chains of moves."""
     steps = _counted_steps(events, gap)
     views = steps.groupBy(F.col("video_id").alias("node")).agg(F.sum("count").alias("views"))
-    edges = steps.join(views.withColumnRenamed("node", "from_video"), "from_video").select(
+    edges = join_summary(steps, views.withColumnRenamed("node", "from_video"), "from_video").select(
         F.col("video_id").alias("source"),
         F.col("from_video").alias("target"),
         (F.col("count") / F.col("views")).alias("weight"),

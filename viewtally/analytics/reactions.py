@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.events import REACTIONS, is_identified, is_like, is_type, is_view, ratio
 from viewtally.functions.times import floor_to, seconds_between
+from viewtally.plans.joins import join_summary
 from viewtally.plans.ordered import OrderedScan
 
 _VIEWER = ["user_id", "video_id"]
@@ -25,9 +26,7 @@ def engagement_funnel(events: DataFrame) -> DataFrame:
         .where(F.col("first_view").isNotNull())
     )
     likers = (
-        known.where(is_like())
-        .select(*_VIEWER, time)
-        .join(viewers, _VIEWER)
+        join_summary(known.where(is_like()).select(*_VIEWER, time).distinct(), viewers, _VIEWER)
         .where(time >= F.col("first_view"))
         .groupBy(*_VIEWER)
         .agg(F.bool_or(time <= F.col("last_share")).alias("went_on"))
@@ -46,13 +45,13 @@ def attribute_reactions(events: DataFrame) -> DataFrame:
     This as-of join is one ordered pass over views and reactions together.
     """
     relevant = events.where(is_identified() & is_type("view", *REACTIONS))
-    distinct = relevant.select(
+    narrow = relevant.select(
         *_VIEWER,
         "event_type",
         "event_timestamp",
         F.when(is_view(), F.col("metadata.referrer")).alias("referrer"),
     )
-    instants = distinct.groupBy(*_VIEWER, "event_type", "event_timestamp").agg(
+    instants = narrow.groupBy(*_VIEWER, "event_type", "event_timestamp").agg(
         F.min("referrer").alias("referrer")
     )
     marked = instants.withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.defaults import SESSION_GAP
 from viewtally.functions.events import is_identified, is_like, is_view, total_view_time
 from viewtally.functions.times import floor_to
+from viewtally.plans.joins import join_summary
 from viewtally.plans.ordered import OrderedScan
 
 
@@ -80,7 +81,7 @@ def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
     totals = pairs.groupBy("from_video").agg(F.sum("moves").alias("moves_out"))
     probability = (F.col("moves") / F.col("moves_out")).alias("probability")
-    return pairs.join(totals, "from_video").select(*pairs.columns, probability)
+    return join_summary(pairs, totals, "from_video").select(*pairs.columns, probability)
 
 
 def _extent(start: str, end: str, events: Column) -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.analytics.audience import audiences
+from viewtally.plans.joins import join_summary
 from viewtally.plans.overlap import fingerprints, pairs_sharing, similar_pairs
 from viewtally.plans.ranking import top_per_group
 from viewtally.plans.reuse import materialize
@@ -33,14 +34,14 @@ def co_viewed_videos(
     """
     members = materialize(audiences(events))
     activity = members.groupBy("user_id").agg((F.count("*") > heavy_user_videos).alias("is_heavy"))
-    members = members.join(activity, "user_id")
+    members = join_summary(members, activity, "user_id")
     videos = materialize(
         members.groupBy("video_id").agg(
             F.count("*").alias("viewers"), F.count_if("is_heavy").alias("heavy_viewers")
         )
     )
     heavy = materialize(members.where("is_heavy").select("video_id", "user_id"))
-    proposed = _proposed_pairs(members.where("NOT is_heavy").join(videos, "video_id"), heavy)
+    proposed = _proposed_pairs(join_summary(members.where("NOT is_heavy"), videos, "video_id"), heavy)
     best = _most_similar(_both_ways(proposed), limit)
 
     crawled = videos.where(F.col("heavy_viewers") >= MIN_SHARED_VIEWERS)

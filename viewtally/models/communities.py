@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.analytics.audience import audiences
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 
@@ -22,11 +23,9 @@ def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes:
     link_count = max(links.count(), 1)
     viewers = links.groupBy("video_id").agg(F.count("*").alias("degree"))
     videos = viewers.withColumn("community", F.xxhash64("video_id"))
-    links = materialize(
-        links.join(viewers.toDF("video_id", "video_id_degree"), "video_id").join(
-            links.groupBy("user_id").agg(F.count("*").alias("user_id_degree")), "user_id"
-        )
-    )
+    watched = links.groupBy("user_id").agg(F.count("*").alias("user_id_degree"))
+    links = join_summary(links, viewers.toDF("video_id", "video_id_degree"), "video_id")
+    links = materialize(join_summary(links, watched, "user_id"))
 
     modularity = float("-inf")
     for _ in range(max_passes):
@@ -55,11 +54,13 @@ def _best_communities(
     """For each node of ``side``, the best community given those of the nodes on the other side."""
     volumes = others.groupBy("community").agg((F.sum("degree") / link_count).alias("volume"))
     gain = (F.col("inside") - F.col("degree") * F.col("volume")).alias("gain")
-    return (
-        links.join(others.select(other_side, "community"), other_side)
+    options = (
+        join_summary(links, others.select(other_side, "community"), other_side)
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
         .agg(F.count("*").alias("inside"))
-        .join(volumes, "community")
+    )
+    return (
+        join_summary(options, volumes, "community")
         .groupBy(side, "degree")
         .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
         .select(side, "degree", "best.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.events import is_identified, is_like, is_view, log_watch_time
 from viewtally.functions.times import event_date
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 # A user's or video's own like rate outweighs the overall rate after this many examples.
@@ -50,8 +51,8 @@ def predict_likes(events: DataFrame, split: date) -> DataFrame:
         return training.groupBy(f"{key}_id").agg(summary.alias(key))
 
     def with_records(rows: DataFrame) -> DataFrame:
-        rows = rows.join(track_record("user"), "user_id", "left")
-        return rows.join(track_record("video"), "video_id", "left")
+        rows = join_summary(rows, track_record("user"), "user_id", "left")
+        return join_summary(rows, track_record("video"), "video_id", "left")
 
     probability = F.lit(base_rate)
     if 0 < liked < count:

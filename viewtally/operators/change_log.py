@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from viewtally.defaults import METRICS_TTL, TRENDING_LIMIT
 from viewtally.functions.times import SECOND, ceil_to, hour_start, instant, ticks
 from viewtally.operators.store import TRENDING_COLUMNS, trending_order
+from viewtally.plans.joins import join_summary
 from viewtally.plans.ordered import OrderedScan
 from viewtally.plans.ranking import top_per_group
 from viewtally.schemas import COUNTERS, METRICS, RATIOS
@@ -59,7 +60,7 @@ def rebuild_counters(changes: DataFrame) -> DataFrame:
     entries = _as_entries(changes.where(_is(SET, INCR)), METRICS_TTL)
     starts = entries.groupBy("video_id").agg(*[_last_set(name) for name in COUNTERS])
     sums = [F.coalesce(F.sum(_since_start(name)), F.lit(0)).alias(name) for name in COUNTERS]
-    return entries.join(starts, "video_id").groupBy("video_id").agg(*sums)
+    return join_summary(entries, starts, "video_id").groupBy("video_id").agg(*sums)
 
 
 def fold_changes(
@@ -71,7 +72,7 @@ def fold_changes(
     judge. So folding a log piece by piece, in time order, equals folding it at once.
     """
     entries = _entries(snapshot, changes, default_ttl)
-    expiries = _expiries(entries, _per_video(changes))
+    expiries = _expiries(entries, _per_video(entries.where(_is(SET))))
 
     def last(condition: Column) -> Column:
         return F.max(F.when(condition, _position()))
@@ -88,7 +89,7 @@ def fold_changes(
         .withColumns({f"{name}_start": F.greatest(f"{name}_start", "reborn") for name in columns})
     )
     return (
-        entries.join(starts, "video_id")
+        join_summary(entries, starts, "video_id")
         .groupBy("video_id")
         .agg(
             *[F.sum(_since_start(name)).alias(name) for name in METRICS],
@@ -99,8 +100,9 @@ def fold_changes(
 
 def lifetimes(changes: DataFrame, default_ttl: timedelta = METRICS_TTL) -> DataFrame:
     """One row per life of a video's stored row, starting from an empty store."""
-    scan = _per_video(changes)
-    timeline = _timeline(_change_entries(changes, default_ttl), scan)
+    entries = _change_entries(changes, default_ttl)
+    scan = _per_video(entries)
+    timeline = _timeline(entries, scan)
     counted = scan.running(timeline.withColumn("ended", _is(EXPIRE).cast("int")), totals=["ended"])
     return (
         counted.where(~_is(EXPIRE))
@@ -161,8 +163,9 @@ def trending_over_time(
     default_ttl: timedelta = METRICS_TTL,
 ) -> DataFrame:
     """The trending list at every multiple of ``every`` from ``start`` to ``end``."""
-    scan = _per_video(changes)
-    timeline = _timeline(_entries(snapshot, changes, default_ttl), scan)
+    entries = _entries(snapshot, changes, default_ttl)
+    scan = _per_video(entries)
+    timeline = _timeline(entries, scan)
     shown = F.struct("exists", "views", "likes", "engagement_rate")
     next_change = F.lead("first_check").over(Window.partitionBy("video_id").orderBy("first_check"))
     at_checks = (
@@ -298,6 +301,7 @@ def _read(
         _turn(_READING).alias("turn"),
         F.lit(READ).alias("op"),
     )
-    scan = _per_video(changes.select("video_id").union(requests.select("video_id")))
-    timeline = _timeline(_entries(snapshot, changes, default_ttl), scan)
+    entries = _entries(snapshot, changes, default_ttl)
+    scan = _per_video(entries.unionByName(reads, allowMissingColumns=True))
+    timeline = _timeline(entries, scan)
     return _states(timeline.unionByName(reads, allowMissingColumns=True), scan).where(_is(READ))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.events import flat_event_columns
 from viewtally.functions.times import HOUR, between, floor_to, seconds_between
+from viewtally.plans.joins import join_summary
 from viewtally.plans.ranking import with_percentiles
 from viewtally.schemas import EVENT_FIELDS, METADATA
 
@@ -23,7 +24,7 @@ def only_videos(rows: DataFrame, video_ids: VideoIds) -> DataFrame:
     if video_ids is None:
         return rows
     if isinstance(video_ids, DataFrame):
-        return rows.join(video_ids, "video_id", "left_semi")
+        return join_summary(rows, video_ids.select("video_id").distinct(), "video_id", "left_semi")
     wanted = [video_ids] if isinstance(video_ids, str) else list(video_ids)
     return rows.where(F.col("video_id").isin(wanted))
 

@@ -20,6 +20,7 @@ from viewtally.operators.metrics import (
     standard_metrics,
     with_store_names,
 )
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import METRICS, TIMESTAMP
 
@@ -128,7 +129,7 @@ def newest_closed_metrics(
     closed = tallies.where(F.col("first_start") <= horizon)
     newest = closed.groupBy("video_id").agg(F.least(F.max("last_start"), horizon).alias("start"))
     inside = (
-        closed.join(newest, "video_id")
+        join_summary(closed, newest, "video_id")
         .where(F.col("start").between(F.col("first_start"), F.col("last_start")))
         .withColumn("window_end", F.col("start") + windows.size)
     )

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 # Matrix-vector products between two checkpoints of :func:`solve_flow`.
@@ -35,13 +36,13 @@ def _lowest_neighbours(links: DataFrame, node_as: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node it knows, itself included."""
-    known = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    known = join_summary(links, _lowest_neighbours(links, "low"), "low", "left")
     return known.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    known = links.join(_lowest_neighbours(links, "high"), "high")
+    known = join_summary(links, _lowest_neighbours(links, "high"), "high")
     moved = known.select(F.explode(F.array("high", "low")).alias("node"), "lowest")
     return _downward(moved, "node", "lowest")
 
@@ -92,7 +93,7 @@ def _propagate(state: DataFrame, links: DataFrame) -> DataFrame:
     for step in range(_STEPS_PER_PASS):
         kept = ["value", *[f"term{earlier}" for earlier in range(step + 1)]]
         state = (
-            links.join(state.withColumnRenamed("node", "source"), "source")
+            join_summary(links, state.withColumnRenamed("node", "source"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(
                 *[F.expr(f"sum(carry * {name}) AS {name}") for name in kept],

@@ -14,23 +14,27 @@ from viewtally.plans.ordered import OrderedScan
 CELL_WIDTHS = (DAY, 32 * DAY)
 
 
-def peak_overlap(rows: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+def peak_overlap(
+    rows: DataFrame, keys: Sequence[str], start: Column, end: Column, copies: Column | int = 1
+) -> DataFrame:
     """Per key, the most intervals ``[start, end)`` that cover one instant.
 
-    Returns the keys, ``intervals``, ``peak`` and ``peak_at``, the first instant of the peak.
-    Starts and ends are netted per instant before the shuffle and swept by a running total.
+    A row stands for ``copies`` intervals. Returns the keys, ``intervals``, ``peak`` and
+    ``peak_at``, the first instant of the peak. Starts and ends are netted per instant before the
+    shuffle and swept by a running total.
     """
+    step = F.col("step")
     edges = F.array(
-        F.struct(start.alias("at"), F.lit(1).alias("step")),
-        F.struct(end.alias("at"), F.lit(-1).alias("step")),
+        F.struct(start.alias("at"), F.lit(copies).alias("step")),
+        F.struct(end.alias("at"), (-F.lit(copies)).alias("step")),
     )
     steps = (
         rows.select(*keys, F.inline(edges))
         .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("depth"), F.count_if(F.col("step") > 0).alias("starts"))
+        .agg(F.sum(step).alias("depth"), F.sum(F.greatest(step, F.lit(0))).alias("starts"))
     )
     return (
-        OrderedScan(rows, keys, "at")
+        OrderedScan(rows.withColumn("at", start), keys, "at")
         .running(steps, totals=["depth"])
         .where(F.col("starts") > 0)
         .groupBy(*keys)

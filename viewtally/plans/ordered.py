@@ -2,25 +2,26 @@
 
 ``Window.partitionBy(key).orderBy(time)`` is the cheapest plan for ordinary keys and a bottleneck
 for a viral video or a crawler. :class:`OrderedScan` uses the plain window for ordinary keys. It
-cuts the rows of hot keys into short blocks of time, works out what each block inherits from
+cuts the rows of hot keys into blocks of time, works out what each block inherits from
 those before it (one row per block), and puts that in front of the block as an opening row. The
 same window, now over key and block, then gives exactly the result of the unsplit one.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import floor_to
+from viewtally.functions.times import MICROSECOND, floor_to
 
 HOT_KEY_ROWS_SETTING = "spark.viewtally.hotKeyRows"
 HOT_KEY_ROWS = 20_000
 # Only the largest keys are split, so any other key holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-BLOCK = timedelta(seconds=10)
+_MIN_BLOCK_MICROS = 1024
 
 
 @dataclass(frozen=True)
@@ -74,18 +75,17 @@ class _Running:
 class OrderedScan:
     """Scans rows per ``keys`` in the order of ``time``, then ``tiebreak``.
 
-    The hot keys are looked up once, in ``sized_by``, of which only the key columns are read. It
-    may be any cheap frame with about the same keys as the rows that are scanned later: which
-    keys count as hot changes the speed, never the result.
+    The hot keys are looked up once, in ``sized_by``, of which only keys and time are read. It
+    may be any cheap frame with about the same rows as those that are scanned later: which keys
+    count as hot changes the speed, never the result.
     """
 
     def __init__(
         self, sized_by: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str] = ()
     ):
         self._keys = list(keys)
-        self._time = time
         self._order = [time, *tiebreak]
-        self._is_hot = _hot_key_predicate(sized_by, self._keys)
+        self._block = _hot_key_blocks(sized_by, self._keys, time)
 
     def running(
         self,
@@ -120,12 +120,12 @@ class OrderedScan:
     ) -> DataFrame:
         direction = F.desc if backwards else F.asc
         order = [direction(name) for name in self._order]
-        if self._is_hot is None:
+        if self._block is None:
             return running.over(rows, _frame(self._keys, order, upto), self._keys)
 
         block = [*self._keys, "_block"]
-        rows = rows.withColumn("_block", F.when(self._is_hot, floor_to(self._time, BLOCK)))
-        openings = self._openings(rows.where(self._is_hot), running, order, direction("_block"))
+        rows = rows.withColumn("_block", self._block)
+        openings = self._openings(rows.where("_block IS NOT NULL"), running, order, direction("_block"))
         opened = rows.unionByName(
             openings.withColumn("_opening", F.lit(True)), allowMissingColumns=True
         )
@@ -157,17 +157,28 @@ def _frame(partition: Sequence[str], order: Sequence[Column], upto: int = 0) ->
     return window.rowsBetween(Window.unboundedPreceding, upto)
 
 
-def _hot_key_predicate(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys with too many rows for one task, or None if there are none."""
+def _hot_key_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> Column | None:
+    """The block of time of a hot key's row, and null for other rows; None if no key is hot.
+
+    A key with n rows gets about the square root of n blocks, which keeps both the blocks and the
+    list of them small. Wrong clocks do not stretch them, as the width follows the bulk of the rows.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = (
-        rows.groupBy(F.expr(key_hash).alias("key_hash"))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hot:
+
+    def is_among(hashes: Iterable[int]) -> Column:
+        return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+    counts = rows.groupBy(F.expr(key_hash)).count()
+    sizes = dict(counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    if not sizes:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})")
+
+    bulk = F.percentile_approx(F.unix_micros(time), [0.05, 0.95], 100)
+    keys_by_width = defaultdict(list)
+    for value, (early, late) in rows.where(is_among(sizes)).groupBy(F.expr(key_hash)).agg(bulk).collect():
+        width = (late - early) // math.isqrt(sizes[value])
+        keys_by_width[max(1 << width.bit_length(), _MIN_BLOCK_MICROS) * MICROSECOND].append(value)
+    return F.coalesce(
+        *[F.when(is_among(hashes), floor_to(time, width)) for width, hashes in keys_by_width.items()]
+    )

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtally.plans.joins import join_summary
 from viewtally.plans.ranking import top_per_group
 from viewtally.plans.reuse import materialize
 
@@ -33,10 +34,10 @@ def pairs_sharing(members: DataFrame, at_least: int, unit: str = "token") -> Dat
     """
     members = materialize(_with_crowd(members).where("crowd > 1").withColumn("unit", F.col(unit)))
     weights = members.groupBy("unit").agg(F.max("crowd").alias("weight"))
-    units = members.select("owner", "unit").distinct().join(weights, "unit")
+    units = join_summary(members.select("owner", "unit").distinct(), weights, "unit")
     commonest = top_per_group(units, ["owner"], [F.desc("weight"), "unit"], at_least - 1)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    prefixes = members.join(commonest, ["owner", "unit"], "left_anti").join(sizes, "owner")
+    prefixes = join_summary(members.join(commonest, ["owner", "unit"], "left_anti"), sizes, "owner")
 
     # Each candidate is checked from its smaller side.
     candidates = _meetings(prefixes, F.struct("size", "owner")).select(
@@ -62,7 +63,7 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
 
     members = materialize(_with_crowd(members))
     sets = _prefix_cuts(members, top, bottom).where(F.col("size") >= min_size)
-    placed = materialize(members.where("crowd > 1").join(sets, "owner"))
+    placed = materialize(join_summary(members.where("crowd > 1"), sets, "owner"))
 
     # Side x has the earlier cut, so only its suffix can hold common tokens that did not meet.
     meetings = _meetings(placed.where("crowd <= cut"), F.struct("cut", "owner", "size", "suffix"))
@@ -91,7 +92,7 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
 
 def _with_crowd(members: DataFrame) -> DataFrame:
     """Add ``crowd``, the number of owners that have the row's token."""
-    return members.join(members.groupBy("token").agg(F.count("*").alias("crowd")), "token")
+    return join_summary(members, members.groupBy("token").agg(F.count("*").alias("crowd")), "token")
 
 
 def _prefix_cuts(members: DataFrame, top: int, bottom: int) -> DataFrame:

@@ -13,6 +13,9 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 lets a union inherit its inputs' partitioning, and fails the job with "Can't zip
+    # RDDs" when adaptive execution changes one of those inputs afterwards.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewtally.functions.times import interval_text
+from viewtally.plans.joins import join_summary
 from viewtally.plans.spans import TimeSpans
 from viewtally.sources.day_table import Layout
 from viewtally.sources.warehouse import Warehouse
@@ -106,4 +107,4 @@ class Journal:
             return expand(fresh)
         nearby = self.table.read_spans(TimeSpans.around(fresh, self._time, reach))
         touched = expand(fresh).select(*group).distinct()
-        return expand(nearby).join(touched, list(group), "left_semi")
+        return join_summary(expand(nearby), touched, group, "left_semi")

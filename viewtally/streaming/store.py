@@ -85,5 +85,4 @@ class MetricsStore(StreamJob):
             self._settled.replace(rows, str(to_micros(target)))
 
     def _fold(self, start: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        videos = touched.select("video_id").distinct()
-        return fold_changes(only_videos(start, videos), only_videos(changes, videos), self.ttl)
+        return fold_changes(only_videos(start, touched), only_videos(changes, touched), self.ttl)

@@ -11,6 +11,7 @@ from viewtally.analytics.reactions import in_match_slots, match_in_slots, views_
 from viewtally.analytics.sessions import merge_stretches, stretches
 from viewtally.defaults import SESSION_GAP, WINDOW_SIZE
 from viewtally.functions.events import is_counted_view, is_identified
+from viewtally.operators.events import only_videos
 from viewtally.plans.reuse import cached
 from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
@@ -106,7 +107,7 @@ class ViewerMilestones(StreamJob):
         arrivals = first_arrivals(batch)
         if self.journal.has_other_loads(load_id):
             fresh = self.journal.record(self._news(arrivals, load_id), load_id)
-            due = self.journal.table.read().join(self._due_videos(fresh), "video_id", "left_semi")
+            due = only_videos(self.journal.table.read(), self._due_videos(fresh))
             audiences = first_arrivals(due)
         else:
             audiences = self.journal.record(arrivals.withColumn("is_new", F.lit(True)), load_id)
