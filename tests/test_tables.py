@@ -1,5 +1,6 @@
 """The two kinds of table: layout, repeated writes and writers that are stopped half way."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from unittest.mock import Mock
@@ -61,9 +62,10 @@ def test_rows_that_do_not_fit_are_refused(spark, warehouse):
     assert videos(table) == []
 
 
-def test_a_new_catalog_finds_existing_files(spark, warehouse):
-    append_events(warehouse.events(), events(spark, event(A, MONDAY)))
-    assert videos(Warehouse(spark, warehouse.root, f"{warehouse.prefix}new_").events()) == [A]
+def test_a_new_catalog_finds_existing_files_even_by_a_relative_path(spark, warehouse, tmp_path):
+    root = str(tmp_path / "it's here")
+    append_events(Warehouse(spark, root, warehouse.prefix).events(), events(spark, event(A, MONDAY)))
+    assert videos(Warehouse(spark, os.path.relpath(root), f"{warehouse.prefix}new_").events()) == [A]
 
 
 def test_the_first_and_last_possible_day_can_be_stored(spark, warehouse):

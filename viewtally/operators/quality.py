@@ -38,12 +38,11 @@ def schema_change_impact(messages: DataFrame, old: Mapping, new: Mapping) -> Dat
     """How many messages get each pair of verdicts under two schemas. Each is parsed once."""
 
     def verdict(schema: Mapping) -> Column:
-        return computed_once(F.coalesce(first_violation(F.col("document"), schema), F.lit("valid")))
+        return F.coalesce(first_violation(F.col("document"), schema), F.lit("valid"))
 
     return (
         with_document(messages)
-        .withColumn("old_verdict", verdict(old))
-        .withColumn("new_verdict", verdict(new))
+        .withColumns({"old_verdict": verdict(old), "new_verdict": verdict(new)})
         .groupBy("old_verdict", "new_verdict")
         .agg(F.count("*").alias("messages"))
     )

@@ -7,6 +7,7 @@ that share n tokens must meet before the last n - 1 of either. The common tokens
 produce most pairs, are thus only looked up for the candidates that the rare ones bring together.
 """
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,11 +41,10 @@ def pairs_sharing(members: DataFrame, at_least: int, unit: str = "token") -> Dat
     prefixes = join_summary(members.join(commonest, ["owner", "unit"], "left_anti"), sizes, "owner")
 
     # Each candidate is checked from its smaller side.
-    candidates = _meetings(prefixes, F.struct("size", "owner")).select(
-        F.col("x.owner").alias("probe"), F.col("y.owner").alias("other")
-    )
+    sides = prefixes.withColumn("side", F.struct("size", "owner"))
+    candidates = _meetings(sides, sides).select("x.owner", "y.owner").toDF("probe", "other")
     return (
-        _common_tokens(candidates.distinct(), members, members)
+        _common_tokens(candidates.distinct(), members)
         .groupBy(F.least("probe", "other").alias("a"), F.greatest("probe", "other").alias("b"))
         .agg(F.count_distinct("unit").alias("shared"))
         .where(F.col("shared") >= at_least)
@@ -62,19 +62,28 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
         return shared * (top + bottom) >= (F.col("x.size") + F.col("y.size")) * top
 
     members = materialize(_with_crowd(members))
-    sets = _prefix_cuts(members, top, bottom).where(F.col("size") >= min_size)
+    # Of a qualifying pair, the smaller set shares a larger part of itself, so its prefix is shorter.
+    shares = {"as_smaller": (2 * top, top + bottom), "as_larger": (top, bottom)}
+    sets = _prefix_cuts(members, shares).where(F.col("size") >= min_size)
     placed = materialize(join_summary(members.where("crowd > 1"), sets, "owner"))
 
-    # Side x has the earlier cut, so only its suffix can hold common tokens that did not meet.
-    meetings = _meetings(placed.where("crowd <= cut"), F.struct("cut", "owner", "size", "suffix"))
+    def prefix(role: str) -> DataFrame:
+        side = F.struct("size", "owner", f"{role}.cut", f"{role}.suffix")
+        return placed.where(f"crowd <= {role}.cut").withColumn("side", side)
+
+    # Common tokens that did not meet lie beyond the earlier cut, in that side's suffix.
+    is_x_cut_first = F.col("x.cut") <= F.col("y.cut")
+    probe = F.when(is_x_cut_first, F.col("x")).otherwise(F.col("y"))
+    other = F.when(is_x_cut_first, F.col("y")).otherwise(F.col("x"))
     candidates = materialize(
-        meetings.where(suffices(F.least("x.size", "y.size")))
+        _meetings(prefix("as_smaller"), prefix("as_larger"))
+        .where(suffices(F.col("x.size")))
         .groupBy("x", "y")
         .agg(F.count("*").alias("shared"))
-        .where(suffices(F.col("shared") + F.col("x.suffix")))
+        .where(suffices(F.col("shared") + probe["suffix"]))
     )
-    probes = candidates.withColumns({"probe": F.col("x.owner"), "other": F.col("y.owner")})
-    in_suffix = _common_tokens(probes, placed.where("crowd > cut"), placed)
+    probes = candidates.withColumns({"probe": probe["owner"], "other": other["owner"]})
+    in_suffix = _common_tokens(probes, placed).where(F.col("crowd") > probe["cut"])
     union_size = F.col("x.size") + F.col("y.size") - F.col("shared")
     return (
         candidates.unionByName(in_suffix.select("x", "y", F.lit(1).alias("shared")))
@@ -95,36 +104,42 @@ def _with_crowd(members: DataFrame) -> DataFrame:
     return join_summary(members, members.groupBy("token").agg(F.count("*").alias("crowd")), "token")
 
 
-def _prefix_cuts(members: DataFrame, top: int, bottom: int) -> DataFrame:
-    """Per owner: its ``size``, the largest crowd in its prefix (``cut``) and the ``suffix`` length.
+def _prefix_cuts(members: DataFrame, shares: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Per owner, its ``size`` and, for each named fraction, where a suffix shorter than that begins.
 
-    The suffix is shorter than ``top / bottom`` of the set. It is found on a histogram of crowds,
-    so no set is ever sorted.
+    That is a struct of the ``suffix`` length and the largest crowd before it, ``cut``. It is found
+    on a histogram of crowds, so no set is ever sorted.
     """
     owner = Window.partitionBy("owner")
     above = F.sum("count").over(owner.orderBy(F.desc("crowd"))) - F.col("count")
+
+    def longest_suffix(top: int, bottom: int) -> Column:
+        is_short = F.col("suffix") * bottom < F.col("size") * top
+        return F.struct(
+            F.min(F.when(is_short, F.col("crowd"))).alias("cut"),
+            F.max(F.when(is_short, F.col("suffix"))).alias("suffix"),
+        )
+
     return (
         members.groupBy("owner", "crowd")
         .count()
         .withColumns({"size": F.sum("count").over(owner), "suffix": above})
-        .where(F.col("suffix") * bottom < F.col("size") * top)
         .groupBy("owner", "size")
-        .agg(F.min("crowd").alias("cut"), F.max("suffix").alias("suffix"))
+        .agg(*[longest_suffix(*share).alias(name) for name, share in shares.items()])
     )
 
 
-def _meetings(prefixes: DataFrame, side: Column) -> DataFrame:
-    """One row ``x < y`` of two values of ``side`` for every prefix token that both have."""
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """For every token that two owners have, their ``side`` structs as ``x`` and ``y``, in that order."""
     tiles = F.ceil(F.col("crowd") / _TILE)
-    left = prefixes.select("token", side.alias("x"), F.pmod(F.xxhash64("owner"), tiles).alias("tile"))
-    right = prefixes.select(
-        "token", side.alias("y"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
-    return left.join(right, ["token", "tile"]).where(F.col("x") < F.col("y")).select("x", "y")
+    left = smaller.select("token", F.pmod(F.xxhash64("owner"), tiles), "side")
+    right = larger.select("token", F.explode(F.sequence(F.lit(0), tiles - 1)), "side")
+    met = left.toDF("token", "tile", "x").join(right.toDF("token", "tile", "y"), ["token", "tile"])
+    return met.where("x < y AND x.owner <> y.owner").select("x", "y")
 
 
-def _common_tokens(pairs: DataFrame, of_probe: DataFrame, of_other: DataFrame) -> DataFrame:
+def _common_tokens(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Each pair once for every token of its ``probe`` that its ``other`` has as well."""
-    others = of_other.select(F.col("owner").alias("other"), "token")
-    probed = pairs.join(of_probe.withColumnRenamed("owner", "probe"), "probe")
+    others = members.select(F.col("owner").alias("other"), "token")
+    probed = pairs.join(members.withColumnRenamed("owner", "probe"), "probe")
     return probed.join(others, ["other", "token"], "left_semi")

@@ -172,13 +172,15 @@ class DayTable:
             if _DYNAMIC_OVERWRITE.lower() not in definition.lower():
                 raise ValueError(f"{self.name} lacks the option {_DYNAMIC_OVERWRITE}")
             return
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        folder = Folder(self.spark, self.location)
+        folder.create()
+        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
             f"USING parquet OPTIONS ({_DYNAMIC_OVERWRITE}) "
             f"PARTITIONED BY ({self.layout.day}, {LOAD}) LOCATION '{location}'"
         )
-        if Folder(self.spark, self.location).children():
+        if folder.children():
             self.spark.catalog.recoverPartitions(self.name)
 
     def _stamp(self, rows: DataFrame, load_id: str) -> DataFrame:

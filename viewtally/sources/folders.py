@@ -12,10 +12,14 @@ class Folder:
     """A path, with the few operations that the tables need."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Absolute, because the catalog would resolve a relative path against its own folder.
+        self.path = self._files.makeQualified(self._new_path(path)).toString()
+
+    def create(self) -> None:
+        """Create the folder if it is absent."""
+        self._files.mkdirs(self._new_path(self.path))
 
     def is_file(self) -> bool:
         """Whether the path names a plain file."""
