@@ -1,5 +1,7 @@
 """Every query with a fixed result against its statement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -26,9 +28,22 @@ SPLITTING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The outcome for each selected query. On so few rows planning dominates, so several run at once."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_matches_sql_on_awkward_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("hot_keys")

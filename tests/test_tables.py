@@ -57,10 +57,13 @@ def test_rows_that_do_not_fit_are_refused(spark, warehouse):
     for bad in (good.drop("user_id"), good.withColumn("x", F.lit(1)), good.withColumn("user_id", F.lit(1))):
         with pytest.raises(ValueError, match="do not fit"):
             append_events(table, bad)
-    with pytest.raises(Exception, match="video_id must not be null"):
-        append_events(table, events(spark, event(A, MONDAY), event(None, MONDAY)))
     assert videos(table) == []
 
+    append_events(table, good, "retried")
+    with pytest.raises(Exception, match="video_id must not be null"):
+        append_events(table, events(spark, event(B, MONDAY), event(None, MONDAY)), "retried")
+    assert videos(table) == [A]
+
 
 def test_a_new_catalog_finds_existing_files_even_by_a_relative_path(spark, warehouse, tmp_path):
     root = str(tmp_path / "it's here")

@@ -2,9 +2,9 @@
 
 ``Window.partitionBy(key).orderBy(time)`` is the cheapest plan for ordinary keys and a bottleneck
 for a viral video or a crawler. :class:`OrderedScan` uses the plain window for ordinary keys. It
-cuts the rows of hot keys into blocks of time, works out what each block inherits from
-those before it (one row per block), and puts that in front of the block as an opening row. The
-same window, now over key and block, then gives exactly the result of the unsplit one.
+cuts the rows of hot keys into blocks of time, works out what each block inherits from those
+before it (one row per block), and puts that in front of the block as an opening row. The same
+window, now over key and block, then gives exactly the result of the unsplit one.
 """
 
 import math
@@ -75,6 +75,8 @@ class _Running:
 class OrderedScan:
     """Scans rows per ``keys`` in the order of ``time``, then ``tiebreak``.
 
+    Rows may tie in that order only if they add nothing to the running values.
+
     The hot keys are looked up once, in ``sized_by``, of which only keys and time are read. It
     may be any cheap frame with about the same rows as those that are scanned later: which keys
     count as hot changes the speed, never the result.

@@ -110,12 +110,14 @@ class DayTable:
         """Add ``rows``, repeats included, and return the id of the load.
 
         With the ``load_id`` of an earlier attempt, the rows replace those of that attempt.
-        Raises if the columns differ from the layout or a required value is null.
+        Raises, and changes nothing, if the columns differ from the layout or a required value is null.
         """
         load_id = load_id or new_load_id()
         stamped = self._stamp(rows, load_id)
-        self._empty({part for part in self.partitions() if part.load_id == load_id})
+        earlier_days = {part.day for part in self.partitions() if part.load_id == load_id}
+        left_over = earlier_days - self.days_of(rows) if earlier_days else set()
         self._overwrite(stamped)
+        self._empty({Partition(day, load_id) for day in left_over})
         return load_id
 
     def replace(self, rows: DataFrame, stale: Column, days: Collection[date]) -> None:
@@ -219,10 +221,11 @@ class DayTable:
     def _empty(self, partitions: set[Partition]) -> None:
         """Overwrite partitions with no rows and take them out of the catalog."""
         nothing = f"SELECT {', '.join('NULL' for _ in self.layout.schema)} WHERE false"
-        for day, load_id in sorted(partitions):
-            spec = f"PARTITION ({self.layout.day} = '{day}', {LOAD} = '{load_id}')"
+        specs = [f"PARTITION ({self.layout.day} = '{day}', {LOAD} = '{load}')" for day, load in partitions]
+        for spec in sorted(specs):
             self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} {nothing}")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
 
 # Jobs read their input from a stored table or from any DataFrame with the same columns.

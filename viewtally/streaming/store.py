@@ -10,6 +10,7 @@ from viewtally.defaults import METRICS_TTL
 from viewtally.functions.times import MICROSECOND, MINUTE, as_utc, from_micros, to_micros, utc_now
 from viewtally.operators.change_log import fold_changes
 from viewtally.operators.events import only_videos
+from viewtally.plans.reuse import materialize
 from viewtally.schemas import METRIC_CHANGES
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.base import Journal, StreamJob
@@ -85,4 +86,6 @@ class MetricsStore(StreamJob):
             self._settled.replace(rows, str(to_micros(target)))
 
     def _fold(self, start: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        return fold_changes(only_videos(start, touched), only_videos(changes, touched), self.ttl)
+        """The rows of the ``touched`` videos. Folding reads its input several times, so narrow it once."""
+        start, changes = (materialize(only_videos(rows, touched)) for rows in (start, changes))
+        return fold_changes(start, changes, self.ttl)
