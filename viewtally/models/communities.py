@@ -14,7 +14,8 @@ def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes:
     Maximises the modularity of the graph of users and videos by Barber's method (2007): every
     video starts alone, then users and videos take turns joining the community in which they have
     the most links beyond chance. That is linear in the views, forms no pairs of videos, and finds
-    the number of communities itself. It stops once a pass gains less than ``min_gain``.
+    the number of communities itself. Once a pass gains less than ``min_gain``, communities that
+    are two halves of one topic are merged, and the search ends when there are none.
 
     ``community_id`` is the community's most viewed video, and ``loyalty`` the share of a video's
     viewers who belong to its community.
@@ -33,7 +34,11 @@ def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes:
         videos = materialize(_best_communities(links, "video_id", users, "user_id", link_count))
         before, modularity = modularity, (videos.agg(F.sum("gain")).first()[0] or 0.0) / link_count
         if modularity - before < min_gain:
-            break
+            mergers = materialize(_mergers(links, users, videos, link_count, min_gain))
+            if mergers.isEmpty():
+                break
+            videos = videos.join(mergers, "community", "left")
+            videos = videos.withColumn("community", F.coalesce("partner", "community")).drop("partner")
 
     communities = videos.groupBy("community").agg(
         F.min_by("video_id", F.struct(-F.col("degree"), "video_id")).alias("community_id"),
@@ -65,3 +70,33 @@ def _best_communities(
         .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
         .select(side, "degree", "best.*")
     )
+
+
+def _mergers(
+    links: DataFrame, users: DataFrame, videos: DataFrame, link_count: int, min_gain: float
+) -> DataFrame:
+    """Pairs of ``community`` and ``partner`` that both gain most, and enough, by merging."""
+    volumes = (
+        users.select("community", F.col("degree").alias("of_users"), F.lit(0).alias("of_videos"))
+        .union(videos.select("community", F.lit(0), "degree"))
+        .groupBy("community")
+        .agg(*[F.sum(name) / link_count for name in ("of_users", "of_videos")])
+    )
+    expected = F.col("users") * F.col("partner_videos") + F.col("partner_users") * F.col("videos")
+    offers = (
+        links.join(users.select("user_id", F.col("community").alias("one")), "user_id")
+        .join(videos.select("video_id", F.col("community").alias("other")), "video_id")
+        .where("one <> other")
+        .groupBy(F.least("one", "other").alias("community"), F.greatest("one", "other").alias("partner"))
+        .count()
+        .join(volumes.toDF("community", "users", "videos"), "community")
+        .join(volumes.toDF("partner", "partner_users", "partner_videos"), "partner")
+        .withColumn("gain", F.col("count") / link_count - expected)
+        .where(F.col("gain") >= min_gain)
+    )
+    favourites = (
+        offers.withColumn("chooser", F.explode(F.array("community", "partner")))
+        .groupBy("chooser")
+        .agg(F.max(F.struct("gain", "community", "partner")).alias("best"))
+    )
+    return favourites.groupBy("best.community", "best.partner").count().where("count = 2").drop("count")
