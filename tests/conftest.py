@@ -25,16 +25,28 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Sample tables that are large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Sample tables with enough held-out rows to measure rare errors."""
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
