@@ -9,16 +9,18 @@ correction covers the strata. Everything that touches documents is a DataFrame e
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.corpus import agreed_labels, broadcast_if_few, row_key, whole_text, without, word_shingles
+from viewtally.llm.corpus import agreed_labels, broadcast_if_few, row_key, whole_text, without
 from viewtally.plans.reuse import computed_once, materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 # Each rule limits a share from 0 to 1: a count over the count of which it is a part.
@@ -87,18 +89,15 @@ def text_counts(docs: DataFrame, control: RiskControl = RiskControl()) -> DataFr
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
         F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
+        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_capitals"),
     )
-    windows = F.transform(
-        word_shingles(words, _REPEAT_WINDOW), lambda window, at: F.struct(window.alias("text"), at.alias("at"))
-    )
-    counted = parts.select("*", computed_once(F.sort_array(windows)).alias("windows")).withColumns(
+    counted = _with_repeat_suspects(parts).withColumns(
         {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _words_in_repeats(F.col("windows")),
+            "n_repeat_words": _words_in_repeats(F.col("suspects")),
         }
     )
     too_repetitive = 100 * F.col("n_repeat_words") > control.max_repeat_percent * F.col("n_words")
@@ -107,11 +106,36 @@ def text_counts(docs: DataFrame, control: RiskControl = RiskControl()) -> DataFr
     )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that equal a neighbour in the sorted ``windows``."""
+def _like_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose ``key`` is not theirs alone."""
+    return F.filter(ordered, lambda each, at: key(each).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+
+
+def _with_repeat_suspects(rows: DataFrame) -> DataFrame:
+    """Add the sorted ``suspects``: the text and start of each window that shares its hash with another.
+
+    All windows are sorted as plain numbers, half hash and half start, and only these few as texts.
+    """
+    words = F.col("words")
+
+    def number(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *[words[at + n] for n in range(1, _REPEAT_WINDOW)]), 32).bitwiseOR(at)
+
+    def window(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *[words[at + n] for n in range(_REPEAT_WINDOW)]).alias("text"), at.alias("at"))
+
+    starts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
+    suspects = F.transform(_like_a_neighbour(F.col("numbers"), lambda packed: F.shiftright(packed, 32)), window)
+    return (
+        rows.withColumn("numbers", F.transform(starts, number))
+        .withColumn("numbers", computed_once(F.sort_array("numbers")))
+        .withColumn("suspects", computed_once(F.sort_array(suspects)))
+    )
+
 
-    def is_repeated(window: Column, at: Column) -> Column:
-        return (window.text == F.get(windows, at - 1).text) | (window.text == F.get(windows, at + 1).text)
+def _words_in_repeats(suspects: Column) -> Column:
+    """How many words lie in windows that occur more than once."""
 
     def coverage(words: Column, end: Column) -> Column:
         return F.struct(words.alias("words"), end.alias("end"))
@@ -120,7 +144,7 @@ def _words_in_repeats(windows: Column) -> Column:
         end = start + _REPEAT_WINDOW
         return coverage(covered.words + end - F.greatest(start, covered.end), end)
 
-    starts = F.sort_array(F.filter(windows, is_repeated).at)
+    starts = F.sort_array(_like_a_neighbour(suspects, lambda window: window.text).at)
     return F.aggregate(starts, coverage(F.lit(0), F.lit(0)), extend).words
 
 
