@@ -10,15 +10,16 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.corpus import literal_rows, whole_text, word_shingles
+from viewtally.llm.corpus import literal_rows, whole_text
 from viewtally.plans.reuse import computed_once, materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TOKEN_WORDS = 2
+# Java matches a class of single characters by one lookup, many times faster than several ranges.
+_WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The templates are broadcast, so their total size is checked against this bound.
 MAX_TEMPLATE_TOKENS = 200_000
 
@@ -108,17 +109,19 @@ def scan_licenses(
 
 
 def _template_tokens(text: str) -> set[str]:
-    words = re.findall(_WORD, text.lower())
-    return {" ".join(words[at : at + _TOKEN_WORDS]) for at in range(len(words) - _TOKEN_WORDS + 1)}
+    return set(map(" ".join, pairwise(re.findall(_WORD, text.lower()))))
 
 
 def _scan(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str], block_separator: str) -> DataFrame:
     """The one pass over the texts. A block keeps only the tokens that can add to an overlap."""
 
     def template_tokens(words: Column) -> Column:
-        tokens = word_shingles(words, _TOKEN_WORDS)
-        return F.array_distinct(F.filter(tokens, lambda token: token.isin(vocabulary)))
+        def pair(word: Column, at: Column) -> Column:
+            return F.when(word.isin(first_words), F.concat(word, F.lit(" "), F.get(words, at + 1)))
 
+        return F.array_distinct(F.filter(F.transform(words, pair), lambda token: token.isin(vocabulary)))
+
+    first_words = sorted({token.partition(" ")[0] for token in vocabulary})
     texts = F.split(F.lower(whole_text()), block_separator)
     blocks = F.transform(texts, lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
     none = F.array().cast("array<struct<word:int,label:string>>")
