@@ -1,6 +1,5 @@
 """Planted benchmark items, and the Hamming search against comparing every window."""
 
-import math
 import random
 from collections import Counter
 
@@ -23,7 +22,7 @@ ITEMS = "item_id long, text string"
 
 def simhash(words):
     hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words], np.uint64)
-    return 2 * (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0) > len(words)
+    return 2 * (hashes[:, None] >> np.arange(4, 64, dtype=np.uint64) & 1).sum(axis=0) > len(words)
 
 
 def test_copies_of_every_length_are_found_at_every_alignment(spark):
@@ -60,6 +59,7 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
 
 def test_verification_weighs_shingles_and_rejects_look_alikes(spark):
     rng = random.Random(8)
+    # Unweighted, this instruction alone would pass for any of the items that begin with it.
     instruction = invented_words(rng, 30)
     items = [instruction + invented_words(rng, 6) for _ in range(40)] + [invented_words(rng, 60)]
     edited, shuffled = items[-1][:30] + ["changed"] + items[-1][31:], rng.sample(items[-1][:48], 48)
@@ -70,8 +70,6 @@ def test_verification_weighs_shingles_and_rejects_look_alikes(spark):
     flags = flag_contaminated(docs, benchmark).collect()
     assert Counter(row.doc_id for row in flags) == Counter(doc_id for doc_id, _ in rows)
     assert {row.doc_id: row.similarity for row in flags if row.contaminated} == {2: pytest.approx(51 / 56), None: 1}
-    # Unweighted, the instruction alone would pass for any of the items that begin with it.
-    assert 26 / 32 > 0.8 > 26 / (26 + 6 * math.log(42) / math.log(1 + 41 / 40))
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(set(rows) - {rows[1], rows[3]})

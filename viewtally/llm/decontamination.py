@@ -4,10 +4,10 @@
   the item covers, wherever it starts. A chunk is 1, 2, 4, 8 or 16 words, and documents are
   fingerprinted at every chunk border in every shape. An item is fingerprinted at all its offsets, so
   one window of a verbatim copy is always at distance 0. The widest shape has 96 words.
-* **Fingerprints.** A bit is set if most of the window's word hashes have it. The 64 tallies are
-  packed as bytes into eight numbers, and those of a chunk are the sums of its two halves.
+* **Fingerprints.** A bit is set if most of the window's word hashes have it. The 60 tallies are
+  packed into as few numbers as hold them, and those of a chunk are the sums of its two halves.
 * **Search.** Two fingerprints within the radius differ by at most a quarter of it in one of their
-  four 16-bit blocks (Norouzi et al., 2012). The index lists all such variants of the items' blocks,
+  four 15-bit blocks (Norouzi et al., 2012). The index lists all such variants of the items' blocks,
   so an equi-join finds every fingerprint within the radius.
 * **Verification.** A hit aligns the item with a passage of its own size. The similarity is the
   weighted share of the item's shingles in that passage. Shingles that many items have, such as a
@@ -15,6 +15,7 @@
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -24,11 +25,10 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.corpus import row_key, whole_text, without, word_shingles
 from viewtally.plans.joins import join_summary
-from viewtally.plans.reuse import materialize
+from viewtally.plans.reuse import computed_once, materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_LANES, _BLOCKS, _BLOCK_BITS = range(8), 4, 16
-_EVERY_BYTE = 0x0101010101010101
+_WORD = r"\p{javaLetterOrDigit}+"
+_LANES, _BLOCKS, _BLOCK_BITS = range(8), 4, 15
 _WIDEST_CHUNK, _MOST_CHUNKS = 16, 6
 
 
@@ -106,8 +106,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
 
 
 def _words() -> Column:
-    # Going through upper case also folds letters like the German sharp s.
-    return F.regexp_extract_all(F.lower(F.upper(whole_text())), F.lit(_WORD), 0)
+    # The sharp s is the one common letter that does not survive a trip through upper case.
+    return F.regexp_extract_all(F.replace(F.lower(whole_text()), F.lit("ß"), F.lit("ss")), F.lit(_WORD), 0)
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -136,15 +136,30 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def _word_hash(word: Column) -> Column:
+    """60 bits of hash. The four zeros on top keep sums of packed tallies from overflowing."""
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - _BLOCKS * _BLOCK_BITS)
+
+
+def _tally_bits(stride: int) -> int:
+    """The bits that a tally of so many words takes. All tallies fill as many numbers, the lanes."""
+    return next(bits for bits in (1, 2, 4, 8) if stride < 2**bits)
+
+
+def _in_every_field(value: int, field_bits: int) -> int:
+    """A signed 64-bit number that has ``value`` in each of its fields."""
+    return int.from_bytes(((2**64 - 1) // (2**field_bits - 1) * value).to_bytes(8), signed=True)
+
+
 def _votes(word_hash: Column, lane: int) -> Column:
     """Bit ``lane`` of each of the hash's bytes, as eight one-byte tallies."""
-    return F.shiftrightunsigned(word_hash, lane).bitwiseAND(_EVERY_BYTE)
+    return F.shiftrightunsigned(word_hash, lane).bitwiseAND(_in_every_field(1, 8))
 
 
-def _fingerprint(tallies: list[Column]) -> Column:
+def _fingerprint(tally: Callable[[int], Column], lanes: range = _LANES) -> Column:
     """The bits whose tallies exceed half the window's width. The bias makes those carry into bit 6."""
-    bias = (63 - F.shiftright(F.col("stride") * F.col("chunks"), 1)) * _EVERY_BYTE
-    bits = [F.shiftleft(_votes(tally + bias, 6), lane) for lane, tally in enumerate(tallies)]
+    bias = (63 - F.shiftright(F.col("stride") * F.col("chunks"), 1)) * _in_every_field(1, 8)
+    bits = [F.shiftleft(_votes(tally(lane) + bias, 6), lane) for lane in lanes]
     return reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
@@ -193,13 +208,12 @@ def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) ->
 def _item_windows(items: DataFrame) -> DataFrame:
     width = F.col("stride") * F.col("chunks")
     windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
-    hashes = F.transform(F.slice("words", F.col("offset") + 1, width), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.slice("words", F.col("offset") + 1, width), _word_hash)
 
     def tally(lane: int) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total + _votes(each, lane))
 
-    fingerprint = _fingerprint([tally(lane) for lane in _LANES])
-    return windows.select("item", "offset", "length", _shape(), fingerprint.alias("wanted"))
+    return windows.select("item", "offset", "length", _shape(), _fingerprint(tally).alias("wanted"))
 
 
 def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
@@ -209,7 +223,9 @@ def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFra
         F.struct(
             F.lit(stride).alias("stride"),
             F.lit(chunks).alias("chunks"),
-            *[F.col(f"tally_{stride}_{lane}").alias(f"lane_{lane}") for lane in _LANES],
+            F.lit(bits := _tally_bits(stride)).alias("bits"),
+            F.lit(_in_every_field(2**bits - 1, 8)).cast("long").alias("mask"),
+            *[F.col(f"tally_{stride}_{lane % bits}").alias(f"lane_{lane}") for lane in _LANES],
         )
         for stride, chunks in shapes
     ]
@@ -217,36 +233,38 @@ def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFra
     fewest, most = (pick(count for _, count in shapes) for pick in (min, max))
 
     def tally(lane: int) -> Column:
-        terms = [F.get(f"lane_{lane}", at + step) for step in range(most)]
+        """One lane of a window's tallies, widened to bytes."""
+        terms = [F.expr(f"shiftrightunsigned(get(lane_{lane}, at + {n}), {lane} & -bits) & mask") for n in range(most)]
         optional = [F.when(chunks > step, terms[step]).otherwise(0) for step in range(fewest, most)]
         return reduce(add, terms[:fewest] + optional)
 
-    fingerprint = _fingerprint([tally(lane) for lane in _LANES]).alias("fingerprint")
     return (
         tallied.select("key", "words", F.inline(F.array(*grids)))
         .where(F.size("lane_0") >= chunks)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("lane_0") - chunks)))
-        .select("key", "words", (at * F.col("stride")).alias("start"), _shape(), fingerprint)
+        # In one step, the generated method would be too large for the JVM to compile.
+        .withColumn("half", computed_once(_fingerprint(tally, _LANES[:4])))
+        .withColumn("fingerprint", computed_once(_fingerprint(tally, _LANES[4:]).bitwiseOR(F.col("half"))))
+        .select("key", "words", (at * F.col("stride")).alias("start"), _shape(), "fingerprint")
     )
 
 
 def _with_chunk_tallies(rows: DataFrame, widest: int) -> DataFrame:
-    """Add ``tally_<stride>_<lane>``, one element per whole chunk. The optimizer drops unused ones."""
-    hashes = F.col("hashes")
-
-    def single(lane: int) -> Column:
-        return F.transform(hashes, lambda word_hash: _votes(word_hash, lane))
+    """Add ``tally_<stride>_<lane>``, with one element per whole chunk, for all strides up to ``widest``."""
 
     def doubled(stride: int, lane: int) -> Column:
-        if stride == 2:
-            return F.transform("evens", lambda at: _votes(hashes[at], lane) + _votes(hashes[at + 1], lane))
-        halves = F.col(f"tally_{stride // 2}_{lane}")
-        return F.transform("evens", lambda at: halves[at] + halves[at + 1])
+        half_bits, bits = _tally_bits(stride // 2), _tally_bits(stride)
+        halves = F.col(f"tally_{stride // 2}_{lane % half_bits}")
+
+        def widened(half: Column) -> Column:
+            mask = _in_every_field(2**half_bits - 1, bits)
+            return half if half_bits == bits else F.shiftrightunsigned(half, lane & -half_bits).bitwiseAND(mask)
+
+        return F.transform("evens", lambda at: widened(halves[at]) + widened(halves[at + 1]))
 
-    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    rows = rows.withColumns({f"tally_1_{lane}": single(lane) for lane in _LANES})
+    rows = rows.withColumn("tally_1_0", F.transform("words", _word_hash))
     for stride in (1 << power for power in range(1, widest.bit_length())):
-        count = (F.size(hashes) / stride).cast("int")
+        count = (F.size("words") / stride).cast("int")
         rows = rows.withColumn("evens", F.slice(F.sequence(F.lit(0), 2 * count, F.lit(2)), 1, count))
-        rows = rows.withColumns({f"tally_{stride}_{lane}": doubled(stride, lane) for lane in _LANES})
+        rows = rows.withColumns({f"tally_{stride}_{n}": doubled(stride, n) for n in range(_tally_bits(stride))})
     return rows
