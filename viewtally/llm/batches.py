@@ -1,7 +1,7 @@
 """Arrow and NumPy helpers for the operators that run Python inside their tasks."""
 
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -133,12 +133,12 @@ class ChunkEncoder:
     """Encodes texts by cutting them into word-like chunks, each distinct one encoded only once.
 
     ``cuts[a, b]`` says whether a text may be cut between the bytes ``a`` and ``b`` without changing
-    its ids. ``encode_chunks`` gives the ids of each of a list of strings.
+    its ids. ``encode_chunk`` gives the ids of one chunk.
     """
 
-    def __init__(self, cuts: np.ndarray, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, cuts: np.ndarray, encode_chunk: Callable[[str], list[int]]):
         self._cuts = np.ascontiguousarray(cuts.T).ravel()
-        self._encode_chunks = encode_chunks
+        self._encode_chunk = encode_chunk
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -158,8 +158,8 @@ class ChunkEncoder:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
         packed = list(map(self._cache.get, chunks))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(new, self._encode_chunks([chunks[at].decode() for at in new]), strict=True):
-            packed[at] = self._cache[chunks[at]] = array("i", ids).tobytes()
-            self._cached_bytes += len(chunks[at]) + 4 * len(ids) + _ENTRY_OVERHEAD
+        for at in [at for at, ids in enumerate(packed) if ids is None]:
+            chunk = chunks[at]
+            packed[at] = self._cache[chunk] = ids = array("i", self._encode_chunk(chunk.decode())).tobytes()
+            self._cached_bytes += len(chunk) + len(ids) + _ENTRY_OVERHEAD
         return pa.array(packed, pa.large_binary())

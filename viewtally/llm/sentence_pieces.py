@@ -166,7 +166,7 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         scores = {piece: file.get_score(piece_id) for piece, piece_id in self._ids.items()}
         self._automaton = PieceAutomaton(scores, by_merges=kinds[-1] == _BPE)
-        self._encoder = ChunkEncoder(self._uncrossed_byte_pairs(), lambda chunks: map(self._chunk_ids, chunks))
+        self._encoder = ChunkEncoder(self._uncrossed_byte_pairs(), self._chunk_ids)
 
     def _uncrossed_byte_pairs(self) -> np.ndarray:
         """The borders between characters that no piece spans, and which every path thus visits."""

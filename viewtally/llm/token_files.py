@@ -8,6 +8,7 @@ and a retried task leaves nothing half done:
 * ``code``: one row with the code length of every id and the block size. It is written last.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,6 +34,8 @@ from viewtally.llm.huffman import HuffmanCode, code_lengths
 
 # Exercises every kind of cut, to see whether a tokenizer works word by word.
 _PROBE = "It's a test,  of\ncuts:\n\n don't\tsplit...badly; e.g. U.S.A!?   (élan) 12.5 x#$ y%& z* \r\n"
+# The Latin, Greek and Cyrillic letters, but for the one whose lower case has a combining mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x530)]))).replace("İ", "")
 
 
 def write_token_files(
@@ -93,25 +96,39 @@ def text_encoder(definition: str) -> ChunkEncoder:
     """An encoder for a tokenizer's JSON.
 
     A tokenizer that drops white space and splits off punctuation is asked about each distinct word
-    only once. Any other gets whole texts.
+    only once, and a word of plain letters goes straight to its model. Any other gets whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize, spellings = tokenizer.model.tokenize, {ord(each): _spelling(tokenizer, each) for each in _LETTERS}
+    plain_word = re.compile(f" ?([{_LETTERS}]+)").fullmatch
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_word(chunk: str) -> list[int]:
+        word = plain_word(chunk)
+        return [token.id for token in tokenize(word[1].translate(spellings))] if word else encode_text(chunk)
 
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(b" \n")] = cuts[list(b"\n"), :] = True
     cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,!?;:#$%&*"))] = True
-    for added in tokenizer.get_added_tokens_decoder().values():
-        spelling = list(added.content.encode())
-        cuts[spelling[:-1], spelling[1:]] = False
-    by_words = ChunkEncoder(cuts, encode_chunks)
-    if encode_chunks([_PROBE, " \n"]) == [by_words.encode(pa.array([_PROBE]))[0].tolist(), []]:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, _LETTERS, _LETTERS[::-1], *_LETTERS, *added])
+    by_words = ChunkEncoder(cuts, encode_word)
+    if by_words.encode(pa.array([probe]))[0].tolist() == encode_text(probe):
         return by_words
-    return ChunkEncoder(np.zeros_like(cuts), encode_chunks)
+    return ChunkEncoder(np.zeros_like(cuts), encode_text)
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """What the tokenizer's model gets to see of a letter."""
+    if tokenizer.normalizer is not None:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer is not None:
+        letter = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
