@@ -24,18 +24,19 @@ def derive_columns(
     compute: Callable[..., Sequence[pa.Array | np.ndarray]],
     fields: str,
     keep: Sequence[str] = ("doc_id",),
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """The columns ``keep``, then the ``fields`` that ``compute`` derives from the ``sources``.
 
-    ``compute`` gets one Arrow array per source, for a run of rows that is bounded by the length of
-    the first source, and returns one array of as many rows per field.
+    ``compute`` gets one Arrow array per source, for a run of rows with about ``slice_size`` bytes
+    or ids in the first source, and returns one array of as many rows per field.
     """
     schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(fields)])
     names, kept = schema.names, len(keep)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(kept)):
+            for start, end in slices(batch.column(kept), slice_size):
                 columns = batch.slice(start, end - start).columns
                 yield pa.record_batch([*columns[:kept], *compute(*columns[kept:])], names=names)
 
@@ -43,11 +44,11 @@ def derive_columns(
     return inputs.toDF(*[f"c{n}" for n in range(len(inputs.columns))]).mapInArrow(derive, schema)
 
 
-def slices(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """The starts and ends of runs of rows that each hold about :data:`SLICE_SIZE` bytes or ids."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[tuple[int, int]]:
+    """The starts and ends of runs of rows that each hold about ``size`` bytes or ids."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_SIZE, prepend=-1))
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     return pairwise([*starts.tolist(), len(values)])
 
 

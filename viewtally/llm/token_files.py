@@ -11,6 +11,7 @@ and a retried task leaves nothing half done:
 import re
 import string
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from viewtally.llm.batches import (
-    SLICE_SIZE,
     ChunkEncoder,
     PerWorker,
     binary_array,
@@ -32,10 +32,13 @@ from viewtally.llm.batches import (
 from viewtally.llm.corpus import literal_rows, scratch_path, split_bytes, whole_text
 from viewtally.llm.huffman import HuffmanCode, code_lengths
 
+# Large slices of text have fewer distinct words per byte; small ones of ids stay in the CPU's cache.
+_TEXT_SLICE, _CODING_SLICE = 6 << 20, 192 << 10
 # Exercises every kind of cut, to see whether a tokenizer works word by word.
 _PROBE = "It's a test,  of\ncuts:\n\n don't\tsplit...badly; e.g. U.S.A!?   (élan) 12.5 x#$ y%& z* \r\n"
 # The Latin, Greek and Cyrillic letters, but for the one whose lower case has a combining mark.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x530)]))).replace("İ", "")
+_MARKS = ".,!?;:#$%&*"
 
 
 def write_token_files(
@@ -102,18 +105,21 @@ def text_encoder(definition: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenize, spellings = tokenizer.model.tokenize, {ord(each): _spelling(tokenizer, each) for each in _LETTERS}
-    plain_word = re.compile(f" ?([{_LETTERS}]+)").fullmatch
+    plain_word = re.compile(f" ?([{_LETTERS}]+)([{_MARKS}]{{0,4}})").fullmatch
 
     def encode_text(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
+    encode_marks = cache(encode_text)
+
     def encode_word(chunk: str) -> list[int]:
-        word = plain_word(chunk)
-        return [token.id for token in tokenize(word[1].translate(spellings))] if word else encode_text(chunk)
+        if word := plain_word(chunk):
+            return [token.id for token in tokenize(word[1].translate(spellings))] + encode_marks(word[2])
+        return encode_text(chunk)
 
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(b" \n")] = cuts[list(b"\n"), :] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,!?;:#$%&*"))] = True
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(_MARKS.encode()))] = True
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, _LETTERS, _LETTERS[::-1], *_LETTERS, *added])
     by_words = ChunkEncoder(cuts, encode_word)
@@ -139,7 +145,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         return [np.diff(offsets) + 1, binary_array(ended, offsets + np.arange(len(offsets)))]
 
-    return derive_columns(docs, [F.make_valid_utf8(whole_text())], tokenize, "n_tokens long, ids binary")
+    texts = F.make_valid_utf8(whole_text())
+    return derive_columns(docs, [texts], tokenize, "n_tokens long, ids binary", slice_size=_TEXT_SLICE)
 
 
 def _id_counts(tokens: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
@@ -149,8 +156,8 @@ def _id_counts(tokens: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
         counts = np.zeros(n_ids, np.int64)
         for batch in batches:
             ids = raw_bytes(batch["ids"])[0].view(id_type)
-            for start in range(0, len(ids), SLICE_SIZE):
-                counts += np.bincount(ids[start : start + SLICE_SIZE], minlength=n_ids)
+            for start in range(0, len(ids), _CODING_SLICE):
+                counts += np.bincount(ids[start : start + _CODING_SLICE], minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = tokens.select("ids").mapInArrow(histogram, "id long, n long").groupBy("id").sum("n").toArrow()
@@ -186,7 +193,7 @@ def _coded_files(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, n_file
     so_far = Window.partitionBy("file").orderBy("doc_id", "bits").rowsBetween(Window.unboundedPreceding, 0)
     fields = "file int, checkpoints array<long>, bits binary"
     return (
-        derive_columns(tokens, ["ids", place], encode, fields, ["doc_id", "n_tokens"])
+        derive_columns(tokens, ["ids", place], encode, fields, ["doc_id", "n_tokens"], _CODING_SLICE)
         .join(F.broadcast(earlier_files), "file", "left")
         .repartitionById(len(bounds) + 1, "file")
         .withColumn("start", F.col("earlier") + F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
