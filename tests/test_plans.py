@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import at, literal
 from viewtally.functions.times import DAY, HOUR, MINUTE, SECOND
 from viewtally.plans import graphs, intervals, overlap, ranking
-from viewtally.plans.ordered import HOT_KEY_ROWS_SETTING, OrderedScan
+from viewtally.plans.ordered import HOT_KEY_ROWS_SETTING, OrderedScan, hot_key_blocks
 from viewtally.plans.spans import TimeSpans
 
 START = at("00:00", "1970-01-01")
@@ -158,3 +158,14 @@ def test_time_spans_hold_everything_within_reach(spark):
     probes = literal(spark, "t timestamp", [(t,) for t in [*near, at("00:00", "5000-01-01")]])
     assert_same_rows(probes.where(spans.may_overlap("t", "t")), [(t,) for t in near])
     assert spans.days() == {moment.date() for moment in near}
+
+
+@pytest.mark.parametrize(
+    "seconds",
+    ["if(id % 100 < 7, 0, 1700000000) + id", "1700000000 + if(id % 10 = 0, id * 100, id % 60)", "1700000000"],
+    ids=["wrong clocks", "burst", "one instant"],
+)
+def test_the_blocks_of_a_hot_key_are_small_however_its_times_lie(spark, seconds):
+    rows = spark.range(200_000).selectExpr("'hot' AS key", f"timestamp_seconds({seconds}) AS at", "id")
+    sizes = rows.groupBy(hot_key_blocks(rows, ["key"], ["at", "id"])).count()
+    assert sizes.agg(F.max("count")).first()[0] < 6000

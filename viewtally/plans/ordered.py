@@ -2,26 +2,25 @@
 
 ``Window.partitionBy(key).orderBy(time)`` is the cheapest plan for ordinary keys and a bottleneck
 for a viral video or a crawler. :class:`OrderedScan` uses the plain window for ordinary keys. It
-cuts the rows of hot keys into blocks of time, works out what each block inherits from those
+cuts the rows of hot keys into blocks of similar size, works out what each block inherits from those
 before it (one row per block), and puts that in front of the block as an opening row. The same
 window, now over key and block, then gives exactly the result of the unsplit one.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MICROSECOND, floor_to
-
 HOT_KEY_ROWS_SETTING = "spark.viewtally.hotKeyRows"
 HOT_KEY_ROWS = 20_000
 # Only the largest keys are split, so any other key holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-_MIN_BLOCK_MICROS = 1024
+# About so many blocks at most, for all hot keys together.
+_MAX_BLOCKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -77,9 +76,10 @@ class OrderedScan:
 
     Rows may tie in that order only if they add nothing to the running values.
 
-    The hot keys are looked up once, in ``sized_by``, of which only keys and time are read. It
+    The hot keys are looked up once, in ``sized_by``, of which only keys and order are read. It
     may be any cheap frame with about the same rows as those that are scanned later: which keys
-    count as hot changes the speed, never the result.
+    count as hot changes the speed, never the result. If it lacks the tiebreak, the rows of one
+    instant stay together.
     """
 
     def __init__(
@@ -87,7 +87,8 @@ class OrderedScan:
     ):
         self._keys = list(keys)
         self._order = [time, *tiebreak]
-        self._block = _hot_key_blocks(sized_by, self._keys, time)
+        known_order = list(takewhile(sized_by.columns.__contains__, self._order))
+        self._block = hot_key_blocks(sized_by, self._keys, known_order)
 
     def running(
         self,
@@ -159,28 +160,31 @@ def _frame(partition: Sequence[str], order: Sequence[Column], upto: int = 0) ->
     return window.rowsBetween(Window.unboundedPreceding, upto)
 
 
-def _hot_key_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> Column | None:
-    """The block of time of a hot key's row, and null for other rows; None if no key is hot.
+def hot_key_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """The block of a hot key's row, and null for other rows; None if no key is hot.
 
-    A key with n rows gets about the square root of n blocks, which keeps both the blocks and the
-    list of them small. Wrong clocks do not stretch them, as the width follows the bulk of the rows.
+    The cuts are a uniform sample of the hot rows themselves, so blocks have similar row counts
+    however the times are distributed. The largest key, of n rows, gets about the square root of n
+    blocks, which keeps both the blocks and the list of them small.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
-
-    def is_among(hashes: Iterable[int]) -> Column:
-        return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
-
     counts = rows.groupBy(F.expr(key_hash)).count()
     sizes = dict(counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
     if not sizes:
         return None
 
-    bulk = F.percentile_approx(F.unix_micros(time), [0.05, 0.95], 100)
-    keys_by_width = defaultdict(list)
-    for value, (early, late) in rows.where(is_among(sizes)).groupBy(F.expr(key_hash)).agg(bulk).collect():
-        width = (late - early) // math.isqrt(sizes[value])
-        keys_by_width[max(1 << width.bit_length(), _MIN_BLOCK_MICROS) * MICROSECOND].append(value)
-    return F.coalesce(
-        *[F.when(is_among(hashes), floor_to(time, width)) for width, hashes in keys_by_width.items()]
-    )
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sizes)})")
+    place = F.struct(F.expr(key_hash).alias("_key"), F.unix_micros(order[0]).alias("_micros"), *order[1:])
+    block_rows = max(math.isqrt(max(sizes.values())), sum(sizes.values()) // _MAX_BLOCKS)
+    is_cut = F.pmod(F.xxhash64(place), F.lit(block_rows)) == 0
+    sample = rows.where(is_hot & is_cut).agg(F.collect_set(place).alias("cuts"))
+    (listed,) = sample.select(F.to_json("cuts")).first()
+    # The optimizer folds this into one constant, which every row searches by bisection.
+    cuts = F.sort_array(F.from_json(F.lit(listed), sample.schema["cuts"].dataType))
+    steps = F.lit([1 << bit for bit in reversed(range(listed.count("{").bit_length() + 1))])
+
+    def step_ahead(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.when(is_hot, F.aggregate(steps, F.lit(0), step_ahead))
