@@ -12,6 +12,7 @@ from tests.rows import at, event, frame, write_tables
 from viewtally.functions.times import DAY, HOUR, SECOND, instant
 from viewtally.models import communities, forecast, likes, recommend, segments, suspicion, watch_time
 from viewtally.operators.history import daily_totals
+from viewtally.models.recommend import related_videos
 from viewtally.queries import models as model_queries
 from viewtally.queries.catalog import all_queries
 from viewtally.queries.instants import FORECAST_START, MODEL_SPLIT
@@ -157,3 +158,9 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, name):
     rows = local(MODELS[name](spark, data_dir))
     assert len(rows) <= 1
     assert np.isfinite(rows.select_dtypes("number")).all(axis=None)
+
+
+def test_a_long_history_relates_each_video_to_its_neighbours_in_time(spark):
+    history = spark.range(25_000).selectExpr("'u' AS user_id", "id AS video_id", "timestamp_seconds(id) AS found_at")
+    distances = related_videos(history, 5, None).selectExpr("abs(video_id - related) AS apart").groupBy("apart").count()
+    assert dict(distances.collect()) == {apart: 2 * (25_000 - apart) for apart in range(1, 6)}

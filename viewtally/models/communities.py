@@ -8,14 +8,18 @@ from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 
-def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes: int = 30) -> DataFrame:
+def audience_communities(
+    events: DataFrame, min_gain: float = 5e-4, min_merge_gain: float = 0.02, max_passes: int = 500
+) -> DataFrame:
     """The community of every video that an identified user viewed.
 
     Maximises the modularity of the graph of users and videos by Barber's method (2007): every
     video starts alone, then users and videos take turns joining the community in which they have
     the most links beyond chance. That is linear in the views, forms no pairs of videos, and finds
     the number of communities itself. Once a pass gains less than ``min_gain``, communities that
-    are two halves of one topic are merged, and the search ends when there are none.
+    are two halves of one topic are merged, and the search ends when there are none. A merger must
+    gain ``min_merge_gain`` of the pair's own links, so the size of the catalogue plays no role. If
+    ``max_passes`` do not suffice, that is an error.
 
     ``community_id`` is the community's most viewed video, and ``loyalty`` the share of a video's
     viewers who belong to its community.
@@ -34,11 +38,13 @@ def audience_communities(events: DataFrame, min_gain: float = 5e-4, max_passes:
         videos = materialize(_best_communities(links, "video_id", users, "user_id", link_count))
         before, modularity = modularity, (videos.agg(F.sum("gain")).first()[0] or 0.0) / link_count
         if modularity - before < min_gain:
-            mergers = materialize(_mergers(links, users, videos, link_count, min_gain))
+            mergers = materialize(_mergers(links, users, videos, link_count, min_merge_gain))
             if mergers.isEmpty():
                 break
             videos = videos.join(mergers, "community", "left")
             videos = videos.withColumn("community", F.coalesce("partner", "community")).drop("partner")
+    else:
+        raise RuntimeError(f"no convergence within {max_passes} passes")
 
     communities = videos.groupBy("community").agg(
         F.min_by("video_id", F.struct(-F.col("degree"), "video_id")).alias("community_id"),
@@ -92,7 +98,8 @@ def _mergers(
         .join(volumes.toDF("community", "users", "videos"), "community")
         .join(volumes.toDF("partner", "partner_users", "partner_videos"), "partner")
         .withColumn("gain", F.col("count") / link_count - expected)
-        .where(F.col("gain") >= min_gain)
+        .where(F.col("gain") >= min_gain * (F.col("videos") + F.col("partner_videos")))
+        .where("videos > 0 AND partner_videos > 0")
     )
     favourites = (
         offers.withColumn("chooser", F.explode(F.array("community", "partner")))
