@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import DAY, as_utc, instant
 from viewtally.operators.events import distinct_events
-from viewtally.sources.day_table import LOAD, DayTable, new_load_id
+from viewtally.sources.day_table import DayTable
 from viewtally.sources.warehouse import Warehouse
 
 
@@ -50,12 +50,12 @@ def delete_expired(table: DayTable, as_of: datetime, retention_days: int) -> int
 def consolidate(table: DayTable, before: date) -> set[date]:
     """Merge the many small loads of each day ``before`` a date into one, and return those days.
 
-    The merged loads can no longer be replaced by id, so run this when no load is unfinished.
+    Late loads are still accepted for those days. A merged load that comes again is ignored there.
     """
     table.recover()
     loads = Counter(partition.day for partition in table.partitions())
     days = {day for day, count in loads.items() if count > 1 and day < before}
-    table.rewrite(days, lambda rows: rows.withColumn(LOAD, F.lit(new_load_id())))
+    table.merge_loads(days)
     return days
 
 

@@ -53,7 +53,8 @@ def refresh_hours(events: Rows, hourly: DayTable, arrivals: DataFrame) -> list[d
     hour = F.unix_micros(floor_to("event_timestamp", HOUR))
     touched = sorted(micros for (micros,) in arrivals.select(hour).distinct().collect())
     spans = TimeSpans(tuple((start, start + HOUR // MICROSECOND - 1) for start in touched))
-    candidates = events.read_spans(spans) if isinstance(events, DayTable) else events
+    nearby = spans.may_overlap("event_timestamp", "event_timestamp")
+    candidates = events.read_spans(spans) if isinstance(events, DayTable) else events.where(nearby)
     rows = hourly_metrics(candidates.where(hour.isin(touched)))
     hourly.replace(rows, F.unix_micros("hour_start").isin(touched), spans.days())
     return [from_micros(start) for start in touched]

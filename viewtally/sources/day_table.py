@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -21,6 +22,7 @@ LOAD = "load_id"
 
 # An option of the table rather than a setting of the session, which other threads could change.
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
+_STATIC_OVERWRITE = "'partitionOverwriteMode' = 'static'"
 _APPLIED = "_APPLIED"
 
 
@@ -70,6 +72,7 @@ class DayTable:
         self.layout = layout
         self._schema = StructType(list(layout.schema)).add(layout.day, DATE).add(LOAD, STRING)
         self._staging = CommitFolder(spark, f"{location}/_staged")
+        self._merged = CommitFolder(spark, f"{location}/_merged")
         self._create_if_absent()
 
     def read(self) -> DataFrame:
@@ -97,9 +100,10 @@ class DayTable:
         """The rows of one load."""
         return self.read().where(F.col(LOAD) == load_id)
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that the catalog knows. No data is read."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, load_id: str | None = None) -> set[Partition]:
+        """The partitions that the catalog knows, or just those of one load. No data is read."""
+        of_load = f"PARTITION ({LOAD} = '{load_id}')" if load_id else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {of_load}").collect()
         return {Partition.parse(spec) for (spec,) in listed}
 
     def days(self) -> set[date]:
@@ -114,12 +118,22 @@ class DayTable:
         """
         load_id = load_id or new_load_id()
         stamped = self._stamp(rows, load_id)
-        earlier_days = {part.day for part in self.partitions() if part.load_id == load_id}
+        earlier_days = {part.day for part in self.partitions(load_id)}
         left_over = earlier_days - self.days_of(rows) if earlier_days else set()
-        self._overwrite(stamped)
+        self._overwrite(self._unmerged(stamped))
         self._empty({Partition(day, load_id) for day in left_over})
         return load_id
 
+    def append_loads(self, rows: DataFrame, load_id: Column) -> None:
+        """Add many loads in one write, for a backfill. Each replaces itself in the days it has rows for."""
+        self._overwrite(self._unmerged(self._stamp(rows, new_load_id()).withColumn(LOAD, load_id)))
+
+    def merge_loads(self, days: Collection[date]) -> None:
+        """Make one load of each of ``days``. A merged load that is delivered again adds nothing there."""
+        if days:
+            self._merged.commit(new_load_id(), self.read_days(days).select(self.layout.day, LOAD).distinct())
+            self.rewrite(days, lambda rows: rows.withColumn(LOAD, F.lit(new_load_id())))
+
     def replace(self, rows: DataFrame, stale: Column, days: Collection[date]) -> None:
         """Put ``rows`` in the place of the rows of ``days`` that match ``stale``.
 
@@ -174,16 +188,26 @@ class DayTable:
             if _DYNAMIC_OVERWRITE.lower() not in definition.lower():
                 raise ValueError(f"{self.name} lacks the option {_DYNAMIC_OVERWRITE}")
             return
+        self._define(self.name, _DYNAMIC_OVERWRITE)
+        if Folder(self.spark, self.location).children():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _define(self, name: str, options: str) -> None:
         folder = Folder(self.spark, self.location)
         folder.create()
         location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
-            f"USING parquet OPTIONS ({_DYNAMIC_OVERWRITE}) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._schema.toDDL()}) USING parquet OPTIONS ({options}) "
             f"PARTITIONED BY ({self.layout.day}, {LOAD}) LOCATION '{location}'"
         )
-        if folder.children():
-            self.spark.catalog.recoverPartitions(self.name)
+
+    def _unmerged(self, stamped: DataFrame) -> DataFrame:
+        """The rows whose load has not been merged into their day already."""
+        ledgers = [f"{self._merged.path}/{name}" for name in self._merged.committed()]
+        if not ledgers:
+            return stamped
+        merged = self.spark.read.schema(self._schema[-2:]).parquet(*ledgers)
+        return stamped.join(merged, merged.columns, "left_anti").select(*stamped.columns)
 
     def _stamp(self, rows: DataFrame, load_id: str) -> DataFrame:
         """``rows`` in the table's column order, with the partition columns."""
@@ -214,18 +238,31 @@ class DayTable:
         staged = self.spark.read.schema(self._schema).parquet(f"{self._staging.path}/{stage}")
         replaced = set(map(Partition.parse, self._staging.note(stage).split()))
         refilled = {Partition(*row) for row in staged.select(self.layout.day, LOAD).distinct().collect()}
-        self._overwrite(staged)
         self._empty(replaced - refilled)
+        self._overwrite(staged)
         self._staging.mark(stage, _APPLIED)
 
     def _empty(self, partitions: set[Partition]) -> None:
-        """Overwrite partitions with no rows and take them out of the catalog."""
-        nothing = f"SELECT {', '.join('NULL' for _ in self.layout.schema)} WHERE false"
-        specs = [f"PARTITION ({self.layout.day} = '{day}', {LOAD} = '{load}')" for day, load in partitions]
-        for spec in sorted(specs):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} {nothing}")
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+        """Overwrite partitions with no rows and take them out of the catalog.
+
+        A day that loses all its loads takes one statement, however many there are. That needs the
+        static overwrite mode, and so a second catalog entry for the table.
+        """
+        if not partitions:
+            return
+        day_is = f"PARTITION ({self.layout.day} ="
+        nothing = f"SELECT {', '.join('NULL' for _ in self.layout.schema)}"
+        specs = {part: f"{day_is} '{part.day}', {LOAD} = '{part.load_id}')" for part in sorted(partitions)}
+        loads = Counter(part.day for part in partitions)
+        whole_days = {day for day in loads if loads[day] > 1} - {part.day for part in self.partitions() - partitions}
+        if whole_days:
+            self._define(f"{self.name}_by_day", _STATIC_OVERWRITE)
+        for day in sorted(whole_days):
+            self.spark.sql(f"INSERT OVERWRITE {self.name}_by_day {day_is} '{day}', {LOAD}) {nothing}, NULL WHERE false")
+        for part, spec in specs.items():
+            if part.day not in whole_days:
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs.values())}")
 
 
 # Jobs read their input from a stored table or from any DataFrame with the same columns.

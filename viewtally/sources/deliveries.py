@@ -9,6 +9,7 @@ from viewtally.schemas import STRING, record
 from viewtally.sources.inputs import stream_files
 
 _OFFSET_BITS = 48
+_BYTES = "ISO-8859-1"
 
 
 def stream_lines(
@@ -16,13 +17,17 @@ def stream_lines(
 ) -> DataFrame:
     """A stream of messages from text files with one payload per line.
 
-    A line arrives when its file was written. Equal lines of one file get the same id, and so count
-    as one message that was delivered more than once.
+    A line arrives when its file was written, and its id comes from the file's path and its line
+    number, so equal lines are separate messages. To number its lines, a task reads a file whole.
     """
-    return stream_files(spark, path, record(value=STRING), "text", options).select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+    files = stream_files(spark, path, record(value=STRING), "text", {**(options or {}), "wholetext": "true"})
+    # One character per byte keeps the bytes of a line that is not UTF-8.
+    content = F.regexp_replace(F.decode(F.col("value").cast("binary"), _BYTES), r"\r?\n\z", "")
+    lines = files.where("value != ''").select("_metadata", F.posexplode(F.split(content, r"\r?\n")).alias("number", "line"))
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "number").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
-        F.col("value").cast("binary").alias("payload"),
+        F.encode("line", _BYTES).alias("payload"),
     )
 
 

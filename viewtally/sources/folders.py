@@ -1,9 +1,12 @@
 """Folders on whatever file system Spark is configured for: HDFS, an object store or local disk."""
 
 from contextlib import closing
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.functions.times import from_micros, to_micros
+
 _COMMITTED = "_COMMITTED"
 _NOTE = "_NOTE"
 
@@ -52,6 +55,19 @@ class Folder:
         return [status.getPath() for status in found or []]
 
 
+class Horizon(Folder):
+    """A stored instant that only moves forward, from the beginning of time."""
+
+    def get(self) -> datetime:
+        """Where the horizon stands."""
+        return from_micros(max(map(int, self.marked(_COMMITTED)), default=to_micros(datetime.min)))
+
+    def move_to(self, moment: datetime) -> None:
+        """Move the horizon, unless it is there or beyond already."""
+        if to_micros(moment) > to_micros(self.get()):
+            self.mark(str(to_micros(moment)), _COMMITTED)
+
+
 class CommitFolder(Folder):
     """A folder of Parquet data sets, each of which becomes visible all at once or not at all."""
 

@@ -36,14 +36,17 @@ def stream_files(
 ) -> DataFrame:
     """Read the files that appear under ``path`` as a stream.
 
-    ``options`` go to Spark's file source. Without any, a backlog is taken 100 GB at a time.
+    ``options`` go to Spark's file source. Unless they limit it, a backlog is taken 100 GB at a time.
     """
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
     reader = configure(spark).readStream.schema(schema).format(file_format)
-    return reader.options(**(options or {"maxBytesPerTrigger": str(100 * 10**9)})).load(path)
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(100 * 10**9))
+    return reader.options(**options).load(path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -93,7 +93,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        version = self._next_version()
+        version = self.next_version()
         self._commit(self._stamp(rows, version), version, 0, commit_id)
 
     def upsert(
@@ -103,7 +103,7 @@ class KeyedTable:
 
         A key may occur only once in the two frames together.
         """
-        version = self._next_version()
+        version = self.next_version()
         rows = self._stamp(rows, version)
         if deletes is not None:
             rows = rows.unionByName(self._stamp(deletes, version, deleted=True))
@@ -144,7 +144,7 @@ class KeyedTable:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _next_version(self) -> int:
+    def next_version(self) -> int:
         """A number above that of every folder, finished or not."""
         numbers = (name.partition(".")[0] for name in self._folder.children())
         return max((int(number) for number in numbers if number.isdigit()), default=0) + 1
