@@ -71,18 +71,34 @@ def load_batches(
     ledger: KeyedTable,
     schema: Mapping = EVENT_SCHEMA,
 ) -> None:
-    """Load the batches that ``ledger`` does not list yet, and enter a report on each there.
+    """Load the batches that are new or have a new body, and enter a report on each in ``ledger``.
 
+    A corrected batch replaces the events and rejects of its earlier body; an older copy is ignored.
     The ledger is written last, and a run is numbered after the ledger's last commit. A run that
     was stopped therefore gets the same number again and overwrites what it left behind.
     """
     require_storable(schema)
     run = int(ledger.last_commit() or 0) + 1
-    pending = bulk.latest_batches(batches).join(ledger.read(), "batch_id", "left_anti")
+    load_id = f"batches-{run}"
+    offered = bulk.latest_batches(batches).withColumn("digest", F.sha2("body", 256)).alias("new")
+    is_settled = F.expr("new.batch_id = old.batch_id AND (new.digest <=> old.digest OR new.stored_at < old.stored_at)")
+    pending = materialize(offered.join(ledger.read().alias("old"), is_settled, "left_anti"))
+    if run > 1:
+        replaced = materialize(ledger.read().join(pending, "batch_id", "left_semi"))
+        _withdraw(events, replaced.select(LOAD, bulk.batch_tag()))
+        _withdraw(rejects, replaced.select(LOAD, "batch_id"))
     with cached(bulk.check_batches(pending, schema)) as checked:
-        events.append(bulk.batch_events(checked), f"batches-{run}")
-        rejects.append(bulk.batch_rejects(checked), f"batches-{run}")
-        ledger.upsert(bulk.batch_report(checked), str(run))
+        events.append(bulk.batch_events(checked), load_id)
+        rejects.append(bulk.batch_rejects(checked), load_id)
+        reports = bulk.batch_report(checked).join(pending.drop("body"), "batch_id")
+        ledger.upsert(reports.withColumn(LOAD, F.lit(load_id)), str(run))
+
+
+def _withdraw(table: DayTable, keys: DataFrame) -> None:
+    """Remove the rows that match ``keys``. Only the days that hold some are rewritten."""
+    if not keys.isEmpty():
+        days = table.days_of(table.read().join(keys, keys.columns, "left_semi"))
+        table.rewrite(days, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
 
 def repair_quarantine(

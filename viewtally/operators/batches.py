@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.json_values import elements
@@ -49,12 +49,17 @@ def check_batches(batches: DataFrame, schema: Mapping = EVENT_SCHEMA) -> DataFra
     )
 
 
+def batch_tag() -> Column:
+    """The negative ``message_id`` that all events of a batch carry, so that they can be replaced."""
+    return F.xxhash64("batch_id").bitwiseOR(-(2**63)).alias("message_id")
+
+
 def batch_events(checked: DataFrame) -> DataFrame:
     """The valid elements as rows of the events table."""
     return checked.where(F.col("position").isNotNull() & F.col("error").isNull()).select(
         *EVENT_FIELDS,
         F.col("stored_at").alias("received_at"),
-        F.lit(None).cast("bigint").alias("message_id"),
+        batch_tag(),
     )
 
 

@@ -122,4 +122,8 @@ def assign_event_time(messages: DataFrame, time_field: str = "event_timestamp")
 
 def _typed_member(parent: Column, name: str, json_type: str) -> Column:
     value = member(parent, name)
-    return F.when(has_type(value, json_type), value.try_cast(_SQL_TYPES[json_type])).alias(name)
+    fits = has_type(value, json_type)
+    if json_type == "integer":
+        # The cast would turn the double 2 ** 63 into the largest integer instead of refusing it.
+        fits &= (value.try_cast("double") < 2.0**63) | (F.schema_of_variant(value) != "DOUBLE")
+    return F.when(fits, value.try_cast(_SQL_TYPES[json_type])).alias(name)

@@ -101,7 +101,7 @@ def load_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     batches, ledger = read_input(spark, data_dir, "event_batches"), warehouse.batch_ledger()
     ingest.load_batches(batches, warehouse.events(), warehouse.batch_rejects(), ledger)
-    return ledger.read()
+    return ledger.read().select("batch_id", "readable", "valid_events", "rejected_events", "first_error")
 
 
 def replay_messages_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from viewtally.schemas import BIGINT, BINARY, BOOLEAN, DATE, DOUBLE, INT, STRING
 from viewtally.sources.day_table import DayTable, Layout
 from viewtally.sources.keyed_table import KeyedTable
 
-# ``message_id`` is null for events that did not come through the broker.
+# ``message_id`` is negative for the events of a bulk batch, and null for those loaded directly.
 EVENTS = Layout(
     record(**schemas.EVENT_FIELDS, received_at=TIMESTAMP, message_id=BIGINT),
     time="event_timestamp",
@@ -46,6 +46,9 @@ BATCH_LEDGER = record(
     valid_events=BIGINT,
     rejected_events=BIGINT,
     first_error=STRING,
+    stored_at=TIMESTAMP,
+    digest=STRING,
+    load_id=STRING,
 )
 
 # One row per video and hour.
@@ -172,6 +175,11 @@ class Warehouse:
         """The current metrics of every video, each row with its expiry."""
         return self.keyed_table(name, schemas.METRICS_SNAPSHOT, ["video_id"])
 
+    def window_metrics(self, name: str = "window_metrics") -> KeyedTable:
+        """The metrics per video and sliding window."""
+        schema = record(video_id=STRING, window_end=TIMESTAMP, **schemas.METRICS)
+        return self.keyed_table(name, schema, ["window_end", "video_id"])
+
     def audience_sketches(self, name: str = "audience_sketches") -> DayTable:
         """One summary of bounded size of each video's viewers per day."""
         return self.day_table(name, AUDIENCE_SKETCHES)
