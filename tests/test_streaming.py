@@ -15,8 +15,8 @@ from viewtally.queries.instants import LOG_END
 from viewtally.queries.statements import statement
 from viewtally.sources.inputs import INPUT_SCHEMAS, stream_files
 from viewtally.streaming import ingest, totals, viewers, windows
+from viewtally.streaming.closed_windows import ClosedWindowCounts
 from viewtally.streaming.store import MetricsStore
-from viewtally.streaming.watermarked import ClosedWindowCounts
 
 TABLES = awkward_tables()
 TEN = at("10:00")
@@ -89,7 +89,7 @@ def assert_holds(result, name, data_dir):
 def test_order_cuts_and_replays_change_nothing(spark, warehouse, tmp_path, awkward_dir, name):
     make_job, table = JOBS[name]
     job = Feed(spark, tmp_path, table).run_roughly(lambda: make_job(warehouse), TABLES[table])
-    assert_holds(job.table.read(), name, awkward_dir)
+    assert_holds(getattr(job, "table", job).read(), name, awkward_dir)
 
 
 def test_every_message_is_stored_or_quarantined_once(spark, warehouse, tmp_path, awkward_dir):
@@ -109,7 +109,7 @@ def test_copies_are_recognised_across_restarts(spark, warehouse, tmp_path, awkwa
 def test_sketches_merge_across_batches(spark, warehouse, tmp_path, awkward_dir):
     feed = Feed(spark, tmp_path, "raw_events")
     job = feed.run_roughly(lambda: windows.LiveViewers(warehouse), TABLES["raw_events"], pieces=2)
-    assert_same_rows(job.table.read(), window_queries.approx_live_viewers(spark, awkward_dir))
+    assert_same_rows(job.table.read().drop("sketch"), window_queries.approx_live_viewers(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("order", ["seq", "op_ts"])
@@ -138,18 +138,27 @@ def test_windows_are_published_as_the_clock_closes_them(spark, warehouse, tmp_pa
     assert_same_rows(published("10:03:00", "09:00:00"), [(at("10:06"), 1)])
 
 
-def test_a_watermark_emits_each_window_once_and_ignores_wrong_clocks(spark, warehouse, tmp_path):
-    feed, job = Feed(spark, tmp_path, "raw_events"), ClosedWindowCounts(warehouse)
-    wrong_clock = event(A, at("00:00", "2036-01-01"), received_at=TEN)
+def test_a_window_is_emitted_once_and_what_misses_it_is_kept(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "raw_events")
+
+    def run(now, *times):
+        if times:
+            feed.add([event(A, at(time)) for time in times])
+        return ClosedWindowCounts(warehouse, clock=lambda: at(now)).catch_up(feed.source)
+
+    def counts(table):
+        return table.read().select(F.minute("window_end"), "events")
+
+    assert_same_rows(counts(run("10:01:59", "10:00:10", "10:01:10").table), [])
+    assert_same_rows(counts(run("10:03:00", "10:00:40").table), [(1, 2), (2, 3)])
+    assert_same_rows(counts(run("10:03:30", "10:00:20").missed), [(1, 1), (2, 1)])
+    assert_same_rows(counts(run("10:30:00").table), [(1, 2), (2, 3), (3, 4), (4, 4), (5, 4), (6, 1)])
 
-    def emitted(*times):
-        job.catch_up(feed.add([wrong_clock, *[event(A, at(time)) for time in times]]))
-        return job.table.read().select(F.minute("window_end"), "events")
 
-    first = [(1, 2), (2, 3), (3, 3), (4, 3), (5, 3), (6, 1)]
-    assert_same_rows(emitted("10:00:10", "10:01:10"), [])
-    assert_same_rows(emitted("10:00:40", "10:10:00"), first)
-    assert_same_rows(emitted("10:00:20", "10:20:00"), first + [(end, 1) for end in range(11, 16)])
+def test_closed_open_and_missed_counts_add_up_for_any_batch_cuts(spark, warehouse, tmp_path):
+    make_job, events = at_noon(ClosedWindowCounts), TABLES["raw_events"]
+    job = Feed(spark, tmp_path, "raw_events").run_roughly(lambda: make_job(warehouse), events)
+    assert job.read().agg(F.sum("events")).first()[0] == 5 * len(events)
 
 
 def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):

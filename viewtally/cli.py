@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from viewtally import defaults, schemas
 from viewtally.functions.times import as_utc, instant, utc_now
-from viewtally.jobs import event_tables, ingest, rollups
+from viewtally.jobs import event_tables, ingest, restatements, rollups
 from viewtally.jobs.monitor import monitor_service
-from viewtally.jobs.store import purge_expired, read_through
+from viewtally.jobs.store import purge_expired
 from viewtally.operators.history import historical_metrics
 from viewtally.operators.metrics import recent_metrics
 from viewtally.operators.monitoring import AlertPolicy
@@ -27,8 +27,9 @@ from viewtally.sources.inputs import read_files, stream_files
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming import ingest as intake
 from viewtally.streaming import totals, viewers, windows
+from viewtally.streaming.closed_windows import ClosedWindowCounts
+from viewtally.streaming.realtime import RealtimeServing, both_streams
 from viewtally.streaming.store import MetricsStore
-from viewtally.streaming.watermarked import ClosedWindowCounts
 
 # Every streaming job, with the schema of the stream that it reads.
 STREAM_JOBS = {
@@ -52,7 +53,7 @@ STREAM_JOBS = {
 }
 
 # The jobs whose results depend only on journal rows of about the same time.
-TRIMMABLE_JOBS = ("window-groups", "live-metrics", "trending", "live-viewers", "hourly", "view-likes")
+TRIMMABLE_JOBS = ("live-metrics", "trending", "hourly", "view-likes")
 
 
 def _moment(text: str) -> datetime:
@@ -73,6 +74,7 @@ _PARAMETERS = {
     "job": {"choices": STREAM_JOBS},
     "data_dir": {"help": "folder of input tables"},
     "source": {"help": "Parquet file or folder to read"},
+    "changes": {"help": "Parquet file or folder of sets and increments"},
     "lines": {"action": "store_true", "help": "the source is text with one payload per line"},
     "load_id": {"help": "a repeated load with the same id replaces the earlier one"},
     "store": {"help": "name of the metrics store"},
@@ -124,7 +126,7 @@ class Commands:
         event_tables.append_events(self._warehouse.events(), events, load_id)
 
     def load_batches(self, source: str, schema: dict = schemas.EVENT_SCHEMA) -> None:
-        """Validate and store the bulk batches that have not been loaded yet."""
+        """Validate and store the bulk batches that are new or corrected."""
         warehouse = self._warehouse
         tables = warehouse.events(), warehouse.batch_rejects(), warehouse.batch_ledger()
         ingest.load_batches(read_files(self._spark, source, schemas.EVENT_BATCHES), *tables, schema)
@@ -145,12 +147,26 @@ class Commands:
         deleted = event_tables.delete_expired(events, as_of or utc_now(), retention_days)
         print(f"deleted {deleted} events")
 
+    def archive(self, retention_days: int, as_of: datetime | None = None) -> DataFrame:
+        """Add the missing hourly history for expiring events, then delete those events."""
+        tables = self._warehouse.events(), self._warehouse.hourly_history()
+        return restatements.archive_expiring(*tables, as_of or utc_now(), retention_days)
+
+    def erase(self, source: str) -> DataFrame:
+        """Erase the events of the listed user ids, and restate their hours."""
+        tables = self._warehouse.events(), self._warehouse.hourly_metrics()
+        return restatements.erase_users(*tables, self._spark.read.parquet(source))
+
+    def correct(self, size: timedelta = defaults.WINDOW_SIZE) -> DataFrame:
+        """Recompute the sliding windows that missed late events."""
+        events, table = self._warehouse.events().read(), self._warehouse.window_metrics()
+        return restatements.correct_windows(events, table, SlidingWindows(size))
+
     def trim(self, job: str, retention_days: int, as_of: datetime | None = None) -> None:
         """Delete the old part of a streaming job's journal."""
         if job not in TRIMMABLE_JOBS:
             raise SystemExit(f"only these jobs have a journal to trim: {', '.join(TRIMMABLE_JOBS)}")
-        journal = STREAM_JOBS[job][0](self._warehouse).journal.table
-        deleted = event_tables.delete_expired(journal, as_of or utc_now(), retention_days)
+        deleted = STREAM_JOBS[job][0](self._warehouse).journal.trim(as_of or utc_now(), retention_days)
         print(f"deleted {deleted} journal rows")
 
     def consolidate(self, as_of: datetime | None = None) -> None:
@@ -209,8 +225,32 @@ class Commands:
 
     def lookup(self, video_ids: list[str] | None = None, as_of: datetime | None = None) -> DataFrame:
         """Read current metrics, computing and storing those that are missing."""
-        store, events = self._warehouse.metrics_store(), self._warehouse.events()
-        return read_through(store, events, as_of or utc_now(), video_ids)
+        return MetricsStore(self._warehouse).lookup(self._warehouse.events(), as_of or utc_now(), video_ids)
+
+    def apply(
+        self, source: str, load_id: str, store: str = "metrics_store", ttl: timedelta = defaults.METRICS_TTL
+    ) -> DataFrame:
+        """Apply a batch of sets and increments to the metrics store."""
+        changes = read_files(self._spark, source, schemas.METRIC_CHANGES)
+        return MetricsStore(self._warehouse, ttl, name=store).apply(changes, load_id)
+
+    def buffered(self, video_ids: list[str], as_of: datetime | None = None) -> DataFrame:
+        """Read the buffered recent events of some videos, in time order."""
+        return intake.RecentEventBuffer(self._warehouse).events_of(video_ids, as_of or utc_now())
+
+    def realtime(
+        self,
+        source: str,
+        changes: str,
+        store: str = "metrics_store",
+        every: timedelta | None = None,
+        size: timedelta = defaults.WINDOW_SIZE,
+        ttl: timedelta = defaults.METRICS_TTL,
+    ) -> None:
+        """Stream the windows of messages, and sets and increments, into one metrics store."""
+        messages = stream_files(self._spark, source, schemas.EVENT_MESSAGES)
+        rows = both_streams(messages, stream_files(self._spark, changes, schemas.METRIC_CHANGES))
+        RealtimeServing(self._warehouse, SlidingWindows(size), ttl, store=store).run(rows, every)
 
     def trending(
         self,
@@ -262,7 +302,7 @@ class Commands:
 
         spark = self._spark
         rows = stream_lines(spark, source) if lines else stream_files(spark, source, source_schema)
-        job_class(self._warehouse, **given).start(rows, every).awaitTermination()
+        job_class(self._warehouse, **given).run(rows, every)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,6 @@
 """Batch writes to the store of current metrics. Each is one atomic commit."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,17 @@ def read_through(
     video_ids: VideoIds = None,
     lookback: timedelta = WINDOW_SIZE,
     ttl: timedelta = METRICS_TTL,
+    write: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Each video's live row, or else its metrics from recent events, which are then stored.
 
-    ``source`` says which it was: ``store`` or ``events``.
+    ``source`` says which it was: ``store`` or ``events``. For a store that a stream maintains, use
+    ``MetricsStore.lookup``, which passes a ``write`` that goes through the stream's journal.
     """
     before = store.read()
     recent = only_videos(rows_between(events, "event_timestamp", as_of - lookback, as_of), video_ids)
     computed = materialize(fallback_rows(before, recent, as_of, lookback, ttl))
-    store.upsert(computed)
+    (write or store.upsert)(computed)
     return (
         live_rows(before, as_of, video_ids)
         .withColumn("source", F.lit("store"))
@@ -39,9 +42,9 @@ def read_through(
     )
 
 
-def upsert_metrics(store: KeyedTable, changes: DataFrame) -> DataFrame:
+def upsert_metrics(store: KeyedTable, changes: DataFrame, default_ttl: timedelta = METRICS_TTL) -> DataFrame:
     """Merge a backlog of sets into the store and return every row with its ``action``."""
-    merged = materialize(merge_updates(store.read(), changes))
+    merged = materialize(merge_updates(store.read(), changes, default_ttl))
     store.upsert(merged.where(F.col("action") != "kept").drop("action"))
     return merged
 

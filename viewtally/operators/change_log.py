@@ -34,13 +34,34 @@ SET, INCR, EXPIRE, READ = "set", "incr", "expire", "read"
 _EXPIRING, _CHANGING, _READING = range(3)
 
 
-def merge_updates(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def as_sets(metrics: DataFrame, at: Column, ttl: timedelta, seq: int) -> DataFrame:
+    """Rows of ``video_id`` and the seven metrics as the changes that set them."""
+    return metrics.select(
+        F.lit(seq).cast("bigint").alias("seq"),
+        "video_id",
+        at.alias("op_ts"),
+        F.lit(SET).alias("op"),
+        F.lit(ttl // SECOND).alias("ttl_seconds"),
+        *METRICS,
+    )
+
+
+def change_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per video, how many ``changes`` write something, and whether the first one finds a live row."""
+    counts = _change_entries(changes, METRICS_TTL).groupBy("video_id").agg(F.min("at").alias("at"), F.count("*").alias("changes"))
+    found = F.col("stored") & F.coalesce(F.col("expires_at") > F.col("at"), F.lit(True))
+    return counts.join(snapshot.withColumn("stored", F.lit(True)), "video_id", "left").select(
+        "video_id", F.when(found, "updated").otherwise("inserted").alias("action"), "changes"
+    )
+
+
+def merge_updates(snapshot: DataFrame, changes: DataFrame, default_ttl: timedelta = METRICS_TTL) -> DataFrame:
     """Merge the sets into the snapshot, the last one winning per metric, regardless of expiry.
 
     Adds ``action``: ``inserted``, ``updated`` or ``kept``. Updated rows get the expiry of their
     last set.
     """
-    sets = _change_entries(changes, METRICS_TTL).where(_is(SET))
+    sets = _change_entries(changes, default_ttl).where(_is(SET))
     from_snapshot = F.col("turn.seq").isNull()
     action = (
         F.when(F.bool_and(from_snapshot), "kept")

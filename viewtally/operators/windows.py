@@ -5,7 +5,7 @@ and not by a watermark over other events. Results therefore do not depend on row
 cuts, and one device whose clock says 2036 cannot close everybody's windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL, WINDOW_GRACE, WINDOW_SIZE, WINDOW_SLIDE
+from viewtally.functions.events import flat_event_columns
 from viewtally.functions.times import floor_moment, floor_to, instant, seconds_between, ticks
+from viewtally.operators.messages import check_messages
 from viewtally.operators.metrics import (
     TALLY_COLUMNS,
     as_tallies,
@@ -21,8 +23,9 @@ from viewtally.operators.metrics import (
     with_store_names,
 )
 from viewtally.plans.joins import join_summary
+from viewtally.plans.ordered import OrderedScan
 from viewtally.plans.reuse import materialize
-from viewtally.schemas import METRICS, TIMESTAMP
+from viewtally.schemas import EVENT_SCHEMA, METRICS, TIMESTAMP
 
 # The columns that name the run of consecutive windows to which a row belongs, by their starts.
 SPAN_COLUMNS = {"first_start": TIMESTAMP, "last_start": TIMESTAMP}
@@ -51,6 +54,15 @@ class SlidingWindows:
         spans = {"first_start": self._first_open(), "last_start": self._last()}
         return events.withColumns(spans).where(F.col("first_start") <= F.col("last_start"))
 
+    def assign_all(self, events: DataFrame) -> DataFrame:
+        """Add the span of all windows that hold each event's time, however late it arrived."""
+        first = self._first_after(F.col("event_timestamp"))
+        return events.withColumns({"first_start": first, "last_start": self._last()}).where("first_start <= last_start")
+
+    def is_missed(self) -> Column:
+        """Whether an event arrived after the window with this ``window_end`` had closed."""
+        return F.col("received_at") >= F.col("window_end") + self.grace
+
     def expand(self, spans: DataFrame) -> DataFrame:
         """One copy of each row per window of its span, with ``window_end``."""
         starts = ticks(F.col("first_start"), F.col("last_start"), self.slide)
@@ -109,9 +121,11 @@ def group_members(members: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS)
     )
 
 
-def window_groups(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """The messages of every video and non-empty window."""
-    return group_members(windows.expand(windows.assign(events)), windows)
+def window_members(events: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """One row per video, window and message in it, which takes no shuffle however hot a video is."""
+    start = (F.col("window_end") - windows.size).alias("window_start")
+    members = windows.expand(windows.assign(events))
+    return members.select("video_id", start, "window_end", "event_timestamp", "message_id")
 
 
 def newest_closed_metrics(
@@ -178,3 +192,16 @@ def list_entries(buffer: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("last_event"),
         ordered["payload"].alias("payloads"),
     )
+
+
+def decode_entries(buffer: DataFrame, videos: DataFrame, schema: Mapping = EVENT_SCHEMA) -> DataFrame:
+    """The buffered events of ``videos``, with their ``position`` from 1 by event time, then text.
+
+    A video without events gets one row with position 0 and nulls.
+    """
+    wanted = videos.select("video_id").dropna().distinct()
+    entries = materialize(join_summary(buffer, wanted, "video_id", "left_semi"))
+    scan = OrderedScan(entries, ["video_id"], "event_timestamp", ["payload"])
+    numbered = scan.running(entries.withColumn("position", F.lit(1)), totals=["position"])
+    events = check_messages(numbered, schema).select("position", *flat_event_columns())
+    return join_summary(events, wanted, "video_id", "right").fillna(0, "position")

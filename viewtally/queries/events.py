@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.events import flat_event_columns
-from viewtally.jobs import event_tables
+from viewtally.functions.events import flat_event_columns, is_identified, is_like
+from viewtally.functions.times import HOUR, as_utc, instant
+from viewtally.jobs import event_tables, restatements
 from viewtally.operators import events
 from viewtally.operators.messages import check_messages, valid_events
+from viewtally.operators.metrics import hourly_metrics
+from viewtally.plans.joins import join_summary
 from viewtally.queries.instants import CLEANUP_TIME, SNAPSHOT_TIME
-from viewtally.sources.day_table import DayTable
+from viewtally.sources.day_table import LOAD, DayTable
 from viewtally.sources.inputs import read_input
 from viewtally.sources.warehouse import Warehouse
 
@@ -83,6 +86,41 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.arrival_lag_report(read_input(spark, data_dir, "raw_events"))
 
 
+def consolidate_event_loads(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME - 12 * HOUR
+) -> DataFrame:
+    """Store a load per hour of arrival, merging finished days at ``as_of``; return rows and load counts."""
+    table = Warehouse.scratch(spark).events()
+    arrivals = read_input(spark, data_dir, "raw_events").withColumn("message_id", F.lit(None).cast("bigint"))
+    load_id, is_early = F.date_format("received_at", "yyyyMMdd'T'HH"), F.col("received_at") < instant(as_of)
+    table.append_loads(arrivals.where(is_early), load_id)
+    event_tables.consolidate(table, as_utc(as_of).date())
+    table.append_loads(arrivals.where(~is_early), load_id)
+    stored = table.read()
+    loads = stored.groupBy("event_date").agg(F.count_distinct(LOAD).alias("day_loads"))
+    counted = join_summary(stored, loads, "event_date")
+    return counted.select("event_date", "day_loads", *flat_event_columns(), "received_at")
+
+
+def archive_expiring_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLEANUP_TIME, retention_days: int = 7
+) -> DataFrame:
+    """On copies of both tables, hand expiring events over to the hourly history and delete them."""
+    warehouse = Warehouse.scratch(spark)
+    history = warehouse.hourly_history()
+    history.append(read_input(spark, data_dir, "hourly_history"))
+    return restatements.archive_expiring(stored_copy(warehouse, data_dir), history, as_of, retention_days)
+
+
+def erase_user_events(spark: SparkSession, data_dir: str, min_likes: int = 10) -> DataFrame:
+    """On a copy, erase the accounts that liked one video ``min_likes`` times, and restate their hours."""
+    warehouse = Warehouse.scratch(spark)
+    table, hourly = stored_copy(warehouse, data_dir), warehouse.hourly_metrics()
+    hourly.append(hourly_metrics(table.read()))
+    likes = table.read().where(is_like() & is_identified()).groupBy("user_id", "video_id").count()
+    return restatements.erase_users(table, hourly, likes.where(F.col("count") >= min_likes))
+
+
 def _extent() -> list[Column]:
     return [
         F.count("*").alias("events"),

@@ -1,13 +1,12 @@
 -- uses: flat_events
--- All input is one micro-batch, over which the watermark moves from the epoch to a minute before the newest event.
-WITH plausible AS (SELECT * FROM flat_events WHERE event_timestamp <= received_at + INTERVAL 60 SECOND)
 SELECT
     video_id,
     date_trunc('minute', event_timestamp) + to_minutes(step) AS window_end,
     count(*) AS events,
     count(*) FILTER (event_type = 'view') AS plays,
     count(*) FILTER (event_type = 'like') AS likes,
-    coalesce(sum(watch_time) FILTER (event_type = 'view'), 0) AS watch_time
-FROM plausible, generate_series(1, 5) AS steps (step)
-WHERE window_end > '1970-01-01' AND window_end + INTERVAL 60 SECOND <= (SELECT max(event_timestamp) FROM plausible)
+    coalesce(sum(watch_time) FILTER (event_type = 'view'), 0) AS watch_time,
+    CASE WHEN received_at >= window_end + INTERVAL 60 SECOND THEN 'missed'
+         WHEN window_end + INTERVAL 60 SECOND <= '2024-03-15' THEN 'closed' ELSE 'open' END AS state
+FROM flat_events, generate_series(1, 5) AS steps (step)
 GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.defaults import TRENDING_LIMIT
-from viewtally.functions.times import MINUTE, instant
+from viewtally.functions.times import HOUR, MINUTE, instant
 from viewtally.jobs import store as store_jobs
 from viewtally.operators import change_log, store
 from viewtally.operators.events import VideoIds
@@ -14,6 +14,7 @@ from viewtally.queries.instants import LOG_END, SNAPSHOT_TIME
 from viewtally.sources.inputs import read_input, stream_input
 from viewtally.sources.keyed_table import KeyedTable
 from viewtally.sources.warehouse import Warehouse
+from viewtally.streaming.realtime import RealtimeServing, both_streams
 from viewtally.streaming.store import MetricsStore
 
 
@@ -96,6 +97,29 @@ def trending_over_time(
     return change_log.trending_over_time(snapshot, changes, SNAPSHOT_TIME + every, end, every)
 
 
+def apply_metric_changes(spark: SparkSession, data_dir: str, split: datetime = SNAPSHOT_TIME + 6 * HOUR) -> DataFrame:
+    """Apply the changes to a copy of the store in two batch runs, and return the rows each wrote."""
+    warehouse, changes = Warehouse.scratch(spark), _changes(spark, data_dir)
+    _stored_copy(warehouse, data_dir)
+    job, run_of = MetricsStore(warehouse), F.when(F.col("op_ts") <= instant(split), 1).otherwise(2)
+    first, second = (
+        job.apply(changes.where(run_of == run), f"run-{run}").select(F.lit(run).alias("run"), "*") for run in (1, 2)
+    )
+    return first.union(second)
+
+
+def realtime_serving_job(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+    """Stream live windows and changes into one store; return its live rows and their trending rank."""
+    warehouse = Warehouse.scratch(spark)
+    table = _stored_copy(warehouse, data_dir)
+    changes = stream_input(spark, data_dir, "metric_changes").where(F.col("op_ts") <= instant(as_of))
+    source = both_streams(stream_input(spark, data_dir, "event_messages"), changes)
+    RealtimeServing(warehouse, clock=lambda: as_of).catch_up(source)
+    ranks = store.trending_videos(table.read(), as_of).select("video_id", F.col("rank").alias("trending_rank"))
+    live = store.live_rows(table.read(), as_of).select("video_id", "views", "likes", "engagement_rate", "expires_at")
+    return live.join(ranks, "video_id", "left")
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metrics_snapshot")
 

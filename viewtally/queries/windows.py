@@ -4,25 +4,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.functions.times import MINUTE
+from viewtally.jobs.restatements import correct_windows, publish_windows
 from viewtally.operators import windows
 from viewtally.operators.messages import check_messages, valid_events
-from viewtally.queries.instants import LOG_END
+from viewtally.queries.instants import LOG_END, SNAPSHOT_TIME
 from viewtally.sources.inputs import read_input, stream_input
 from viewtally.sources.warehouse import Warehouse
+from viewtally.streaming.closed_windows import ClosedWindowCounts
 from viewtally.streaming.ingest import DivertLateEvents, RecentEventBuffer
-from viewtally.streaming.watermarked import ClosedWindowCounts
 from viewtally.streaming.windows import LiveMetrics, LiveViewers, WindowGroups, WindowTrending
 
 
 def sliding_window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid messages per video and sliding window, computed in one batch for a backfill."""
-    return windows.window_groups(valid_events(_checked_messages(spark, data_dir)))
+    """One row per valid message and sliding window of its video, computed in one batch for a backfill."""
+    return windows.window_members(valid_events(_checked_messages(spark, data_dir)))
 
 
 def stream_window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the message stream by video and sliding window, and return the stored groups."""
     source = stream_input(spark, data_dir, "event_messages")
-    return WindowGroups(Warehouse.scratch(spark)).catch_up(source).table.read()
+    return WindowGroups(Warehouse.scratch(spark)).catch_up(source).read()
 
 
 def live_metrics(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
@@ -63,17 +65,30 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit final counts per video and window as a watermark passes, and return those emitted."""
+def stream_closed_windows(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Emit final counts per video and window; return them with the open and the missed counts."""
     source = stream_input(spark, data_dir, "raw_events")
-    table = ClosedWindowCounts(Warehouse.scratch(spark)).catch_up(source).table
-    return table.read().select(*table.layout.schema.names)
+    return ClosedWindowCounts(Warehouse.scratch(spark), clock=lambda: as_of).catch_up(source).read()
+
+
+def correct_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the windows as they were published, correct those that missed events, and compare."""
+    events, table = read_input(spark, data_dir, "raw_events"), Warehouse.scratch(spark).window_metrics()
+    publish_windows(events, table)
+    return correct_windows(events, table)
+
+
+def read_video_buffers(spark: SparkSession, data_dir: str, stored_at: datetime = LOG_END) -> DataFrame:
+    """Store the buffer of recent events, and read it two minutes later for every requested video."""
+    job = RecentEventBuffer(Warehouse.scratch(spark), clock=lambda: stored_at)
+    requested = read_input(spark, data_dir, "request_log").where("endpoint = 'current'")
+    return job.catch_up(stream_input(spark, data_dir, "event_messages")).events_of(requested, stored_at + 2 * MINUTE)
 
 
 def approx_live_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the viewers per video and sliding window on the stream, and return the estimates."""
     source = stream_input(spark, data_dir, "raw_events")
-    return LiveViewers(Warehouse.scratch(spark)).catch_up(source).table.read()
+    return LiveViewers(Warehouse.scratch(spark)).catch_up(source).table.read().drop("sketch")
 
 
 def _checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:

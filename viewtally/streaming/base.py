@@ -1,18 +1,22 @@
 """What all streaming jobs share: checkpointed micro-batches and a journal of past input."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from viewtally.functions.times import interval_text
+from viewtally.functions.times import DAY, as_utc, instant, interval_text
+from viewtally.jobs.event_tables import delete_expired
 from viewtally.plans.joins import join_summary
 from viewtally.plans.spans import TimeSpans
-from viewtally.sources.day_table import Layout
+from viewtally.sources.day_table import DayTable, Layout
+from viewtally.sources.folders import Horizon
 from viewtally.sources.warehouse import Warehouse
 
 
@@ -28,6 +32,8 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = name
         self.checkpoint = warehouse.checkpoint(name)
+        self._writing = threading.Lock()
+        self._had_input = False
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the stream itself."""
@@ -37,6 +43,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, load_id: str) -> None:
         """Apply one micro-batch of prepared rows. Doing so twice must equal doing it once."""
 
+    def advance(self) -> None:
+        """Do what the clock alone makes due. :meth:`run` calls this whenever no input has come."""
+
     def start(self, source: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start on any streaming frame, resuming from the checkpoint if there is one.
 
@@ -52,15 +61,27 @@ class StreamJob(ABC):
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=interval_text(every)).start()
 
+    def run(self, source: DataFrame, every: timedelta | None = None) -> Self:
+        """Like :meth:`start`, but wait for the job, and let time pass for it while input pauses."""
+        query, has_ended = self.start(source, every), False
+        while not has_ended:
+            has_ended = query.awaitTermination(every and every.total_seconds()) is not False
+            with self._writing:
+                if not self._had_input:
+                    self.advance()
+                self._had_input = False
+        return self
+
     def catch_up(self, source: DataFrame) -> Self:
         """Process all input that is there now, and wait for that."""
-        self.start(source).awaitTermination()
-        return self
+        return self.run(source)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a new checkpoint never reuses old load ids.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"{query_id}-{batch_id}")
+        with self._writing:
+            self.process(batch, f"{query_id}-{batch_id}")
+            self._had_input = True
 
 
 class Journal:
@@ -69,8 +90,8 @@ class Journal:
     Jobs whose state grows with the audience keep it here and not in Spark's state store. That
     store could only forget by a watermark, which drops rows that come out of order. A journal
     costs the executors nothing between batches and is read only around the times that a batch
-    touches. Where groups are local in time, the ordinary retention job can trim it to the days
-    from which input may still come.
+    touches. Where groups are local in time, it can be trimmed to the days from which input may
+    still come.
     """
 
     def __init__(
@@ -79,15 +100,37 @@ class Journal:
         layout = Layout(schema, time=time, day="journal_date", sort_by=(time, *keys))
         self.table = warehouse.day_table(f"{job}_journal", layout)
         self._time = time
-
-    def record(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store the rows of a micro-batch and return them as read back."""
+        self._warehouse, self._job = warehouse, job
+        self._trimmed = Horizon(warehouse.spark, f"{self.table.location}/_trimmed")
+
+    @property
+    def overdue(self) -> DayTable:
+        """The rows that came after the rest of their group had been trimmed."""
+        return self._warehouse.day_table(f"{self._job}_overdue", self.table.layout)
+
+    def trim(self, as_of: datetime, retention_days: int) -> int:
+        """Delete the rows older than ``retention_days``, which makes their groups final."""
+        if retention_days < 0:
+            raise ValueError(f"retention must not be negative: {retention_days}")
+        self._trimmed.move_to(as_of - retention_days * DAY)
+        return delete_expired(self.table, as_of, retention_days)
+
+    def record(self, rows: DataFrame, load_id: str, reach: timedelta = timedelta(0)) -> DataFrame:
+        """Store the rows of a micro-batch and return them as read back.
+
+        Rows within ``reach`` of what was trimmed go to :attr:`overdue` instead, because their
+        groups could only be rebuilt in part.
+        """
+        if (horizon := self._trimmed.get()) > as_utc(datetime.min):
+            is_overdue = F.col(self._time) < instant(horizon + reach)
+            self.overdue.append(rows.where(is_overdue), load_id)
+            rows = rows.where(~is_overdue)
         self.table.append(rows, load_id)
         return self.table.read_load(load_id)
 
-    def has_other_loads(self, load_id: str) -> bool:
+    def has_other_loads(self, *load_ids: str) -> bool:
         """Whether any other micro-batch has left rows. Asks the catalog only."""
-        return any(partition.load_id != load_id for partition in self.table.partitions())
+        return any(partition.load_id not in load_ids for partition in self.table.partitions())
 
     def record_and_complete(
         self,
@@ -102,7 +145,7 @@ class Journal:
         ``expand`` gives journal rows their ``group`` columns, copying them if they belong to
         several groups. Rows of one group lie at most ``reach`` apart in time.
         """
-        fresh = self.record(rows, load_id)
+        fresh = self.record(rows, load_id, reach)
         if not self.has_other_loads(load_id):
             return expand(fresh)
         nearby = self.table.read_spans(TimeSpans.around(fresh, self._time, reach))

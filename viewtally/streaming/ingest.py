@@ -1,7 +1,7 @@
 """Streaming jobs that take in messages and events and store them row by row."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from viewtally.operators.windows import (
     DEFAULT_WINDOWS,
     SlidingWindows,
     buffer_entries,
+    decode_entries,
     late_events,
     recent_entries,
 )
@@ -165,7 +166,7 @@ class DivertLateEvents(StreamJob):
 class RecentEventBuffer(StreamJob):
     """Keeps the distinct valid payloads of the last window length in ``table``.
 
-    Every batch rewrites the buffer, which evicts the old entries of idle videos as well.
+    Every batch and every pause in the input rewrites the buffer without what has become too old.
     """
 
     def __init__(
@@ -188,3 +189,14 @@ class RecentEventBuffer(StreamJob):
     def process(self, batch: DataFrame, load_id: str) -> None:
         entries = self.table.read().unionByName(batch)
         self.table.replace(recent_entries(entries, self.clock(), self.size), load_id)
+
+    def advance(self) -> None:
+        if not self.table.read().isEmpty():
+            self.table.replace(recent_entries(self.table.read(), self.clock(), self.size))
+
+    def events_of(self, videos: str | Collection[str] | DataFrame, as_of: datetime) -> DataFrame:
+        """The decoded events of some videos that are still recent at ``as_of``, in time order."""
+        if not isinstance(videos, DataFrame):
+            ids = F.lit([videos] if isinstance(videos, str) else list(videos)).cast("array<string>")
+            videos = self.table.spark.range(1).select(F.explode(ids).alias("video_id"))
+        return decode_entries(recent_entries(self.table.read(), as_of, self.size), videos, self.schema)

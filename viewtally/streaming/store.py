@@ -1,17 +1,19 @@
 """Keeping the store of current metrics up to date from a stream of sets and increments."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL
-from viewtally.functions.times import MICROSECOND, MINUTE, as_utc, from_micros, to_micros, utc_now
-from viewtally.operators.change_log import fold_changes
-from viewtally.operators.events import only_videos
+from viewtally.functions.times import MICROSECOND, MINUTE, as_utc, from_micros, instant, to_micros, utc_now
+from viewtally.jobs.store import read_through
+from viewtally.operators.change_log import as_sets, change_summary, fold_changes
+from viewtally.operators.events import VideoIds, only_videos
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import METRIC_CHANGES
+from viewtally.sources.day_table import LOAD, Rows, new_load_id
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.base import Journal, StreamJob
 
@@ -25,8 +27,9 @@ class MetricsStore(StreamJob):
     change that is older still has its video replayed from the very start. Either way the result
     depends on the journal alone, so a replayed batch cannot apply an increment twice.
 
-    ``ttl`` is the lifetime that a set gives if it names none itself. Once the job has started, all
-    writes must come through its stream, and its journal must be kept whole.
+    ``ttl`` is the lifetime that a set gives if it names none itself. The journal must be kept whole,
+    and other jobs write through it as well, with :meth:`write`, :meth:`apply` and :meth:`lookup`.
+    Expired rows may be purged from ``table`` at any time.
     """
 
     def __init__(
@@ -48,15 +51,36 @@ class MetricsStore(StreamJob):
         self._settled = warehouse.metrics_store(f"{name}_settled")
 
     def process(self, batch: DataFrame, load_id: str) -> None:
+        self.write({load_id: batch})
+
+    def apply(self, changes: DataFrame, load_id: str) -> DataFrame:
+        """Write a batch of changes, and return the rows it wrote with ``action`` and ``changes``."""
+        summary = materialize(change_summary(self.table.read(), changes))
+        self.write({load_id: changes})
+        return materialize(summary.join(self.table.read(), "video_id"))
+
+    def lookup(self, events: Rows, as_of: datetime, video_ids: VideoIds = None) -> DataFrame:
+        """Each video's live row, or else its metrics from recent events, which are then set."""
+
+        def write_sets(rows: DataFrame) -> None:
+            if not rows.isEmpty():
+                self.write({new_load_id(): as_sets(rows, instant(as_of), self.ttl, seq=-1)})
+
+        return read_through(self.table, events, as_of, video_ids, ttl=self.ttl, write=write_sets)
+
+    def write(self, loads: Mapping[str, DataFrame]) -> None:
+        """Apply loads of changes. A load that is written again replaces itself."""
         if self._origin.is_unwritten():
             self._origin.replace(self.table.read())
-        fresh = self.journal.record(batch, load_id)
-        if self.journal.has_other_loads(load_id):
+        for load_id, changes in loads.items():
+            self.journal.table.append(changes, load_id)
+        fresh = self.journal.table.read().where(F.col(LOAD).isin(*loads))
+        if self.journal.has_other_loads(*loads):
             self._replay_stragglers(fresh)
             self._settle(fresh)
         settled, boundary = self._settled_rows()
         recent = self.journal.table.read_between(boundary, datetime.max)
-        self.table.upsert(self._fold(settled, recent, fresh), load_id)
+        self.table.upsert(self._fold(settled, recent, fresh))
 
     def _settled_rows(self) -> tuple[DataFrame, datetime]:
         """The settled store, and the first instant whose changes it does not hold."""

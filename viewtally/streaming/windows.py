@@ -1,7 +1,7 @@
 """Streaming jobs over sliding windows.
 
-Each journals its input once per span of windows rather than once per window, recomputes the
-windows that a micro-batch touches, and upserts them.
+Input is aggregated once per span of windows rather than once per window, and only the windows that
+a micro-batch touches are written again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,13 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 from viewtally.analytics.sketches import estimated_viewers, viewer_sketch
 from viewtally.analytics.trends import top_by_engagement, viewer_likes, window_engagement
 from viewtally.defaults import METRICS_TTL, TRENDING_LIMIT
 from viewtally.functions.events import is_counted_view
 from viewtally.functions.times import from_micros, utc_now
+from viewtally.operators.events import VideoIds, only_videos
 from viewtally.operators.messages import check_messages, valid_events
 from viewtally.operators.metrics import TALLY_COLUMNS, as_tallies, merge_tallies
 from viewtally.operators.windows import (
@@ -26,6 +27,8 @@ from viewtally.operators.windows import (
     group_members,
     newest_closed_metrics,
 )
+from viewtally.plans.reuse import materialize
+from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import (
     BIGINT,
     BINARY,
@@ -40,13 +43,6 @@ from viewtally.schemas import (
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.base import Journal, StreamJob
 
-WINDOW_GROUPS = record(
-    video_id=STRING,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    events=BIGINT,
-    message_ids=ArrayType(BIGINT),
-)
 LIVE_METRICS = record(video_id=STRING, window_end=TIMESTAMP, **METRICS, expires_at=TIMESTAMP)
 TRENDING = record(
     window_end=TIMESTAMP,
@@ -56,7 +52,7 @@ TRENDING = record(
     likes=BIGINT,
     engagement_rate=DOUBLE,
 )
-LIVE_VIEWERS = record(video_id=STRING, window_end=TIMESTAMP, viewers=BIGINT)
+LIVE_VIEWERS = record(video_id=STRING, window_end=TIMESTAMP, viewers=BIGINT, sketch=BINARY)
 
 _SPAN_KEYS = ["video_id", *SPAN_COLUMNS]
 
@@ -74,14 +70,12 @@ class _WindowJob(StreamJob):
         schema = record(video_id=STRING, **SPAN_COLUMNS, **journaled)
         self.journal = Journal(warehouse, name, schema, "last_start", ["video_id"])
 
-    def _touched_windows(self, spans: DataFrame, load_id: str, group: Sequence[str]) -> DataFrame:
-        return self.journal.record_and_complete(
-            spans, load_id, group, self.windows.expand, self.windows.size
-        )
-
 
 class WindowGroups(_WindowJob):
-    """Messages in; the ids of the valid ones per video and window in ``table``."""
+    """Messages in; the ids of the valid ones per video and window from :meth:`read`.
+
+    A batch only appends its messages, so the list of a hot video is never rewritten.
+    """
 
     def __init__(
         self,
@@ -93,22 +87,26 @@ class WindowGroups(_WindowJob):
         journaled = {"event_timestamp": TIMESTAMP, "message_id": BIGINT}
         super().__init__(warehouse, name, windows, journaled)
         self.schema = schema
-        self.table = warehouse.keyed_table(name, WINDOW_GROUPS, ["window_end", "video_id"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         spans = self.windows.assign(valid_events(check_messages(source, self.schema)))
         return spans.select(*_SPAN_KEYS, "event_timestamp", "message_id")
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        members = self._touched_windows(batch, load_id, self.table.keys)
-        self.table.upsert(group_members(members, self.windows), load_id)
+        self.journal.table.append(batch, load_id)
+
+    def read(self, video_ids: VideoIds = None) -> DataFrame:
+        """The stored messages of all videos or of some, listed per window."""
+        members = self.windows.expand(only_videos(self.journal.table.read(), video_ids))
+        return group_members(members, self.windows)
 
 
 class LiveMetrics(_WindowJob):
     """The real-time path. Messages in; each video's newest closed window in ``table``.
 
     ``clock`` tells which windows are closed. The table has the columns of the metrics store plus
-    ``window_end``, so every reader of the store works on it.
+    ``window_end``, so every reader of the store works on it. To share one store with sets,
+    increments and lookups, run ``RealtimeServing`` instead.
     """
 
     def __init__(
@@ -131,13 +129,18 @@ class LiveMetrics(_WindowJob):
         return as_tallies(spans).select(*_SPAN_KEYS, *TALLY_COLUMNS)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
+        self._publish(self.journal.record(merge_tallies(batch, _SPAN_KEYS), load_id, self.windows.size))
+
+    def advance(self) -> None:
+        self._publish(self.journal.table.read().limit(0))
+
+    def _publish(self, fresh: DataFrame) -> None:
         now = self.clock()
-        fresh = self.journal.record(merge_tallies(batch, _SPAN_KEYS), load_id)
         newest = newest_closed_metrics(self._unsettled(fresh, now), now, self.windows, self.ttl)
         published = self.table.read().select("video_id", F.col("window_end").alias("published"))
         is_not_older = F.coalesce(F.col("window_end") >= F.col("published"), F.lit(True))
         rows = newest.join(published, "video_id", "left").where(is_not_older).drop("published")
-        self.table.upsert(rows, load_id)
+        self.table.upsert(rows)
 
     def _unsettled(self, fresh: DataFrame, now: datetime) -> DataFrame:
         """The tallies of all windows that ``fresh`` changes or that closed since the last batch."""
@@ -182,10 +185,11 @@ class WindowTrending(_WindowJob):
         self.table.upsert(lists.withColumnRenamed("unique_views", "views"), load_id)
 
 
-class LiveViewers(_WindowJob):
+class LiveViewers(StreamJob):
     """Events in; an estimate of the distinct viewers per video and window in ``table``.
 
-    Only HyperLogLog sketches are kept, whose size is bounded however large the audience is.
+    The state is one HyperLogLog sketch per row, whose size is bounded however large the audience
+    is. Adding a batch to a sketch twice changes nothing.
     """
 
     def __init__(
@@ -194,14 +198,19 @@ class LiveViewers(_WindowJob):
         windows: SlidingWindows = DEFAULT_WINDOWS,
         name: str = "live_viewers",
     ):
-        super().__init__(warehouse, name, windows, {"sketch": BINARY})
+        super().__init__(warehouse, name)
+        self.windows = windows
         self.table = warehouse.keyed_table(name, LIVE_VIEWERS, ["window_end", "video_id"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return self.windows.assign(source.where(is_counted_view())).select(*_SPAN_KEYS, "user_id")
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        per_span = batch.groupBy(*_SPAN_KEYS).agg(viewer_sketch().alias("sketch"))
-        sketches = self._touched_windows(per_span, load_id, self.table.keys)
-        viewers = estimated_viewers(F.hll_union_agg("sketch")).alias("viewers")
-        self.table.upsert(sketches.groupBy(*self.table.keys).agg(viewers), load_id)
+        keys = self.table.keys
+        per_span = materialize(batch.groupBy(*_SPAN_KEYS).agg(viewer_sketch().alias("sketch")))
+        sketches = self.windows.expand(per_span)
+        if not self.table.is_unwritten():
+            nearby = self.table.read(TimeSpans.around(sketches, "window_end").may_overlap("window_end", "window_end"))
+            sketches = sketches.unionByName(nearby.join(sketches, keys, "left_semi").drop("viewers"))
+        merged = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+        self.table.upsert(merged.withColumn("viewers", estimated_viewers(F.col("sketch"))), load_id)
