@@ -50,8 +50,8 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
         for start in range(0, len(text) - 15, 4)
         for offset in range(4)
     ]
-    items = benchmark_items(table(spark, [(1, " ".join(item))], ITEMS))
-    search = LeakSearch(slack_words=0, index_rows=150)
+    search = LeakSearch(threshold=0, slack_words=0, index_rows=150)
+    items = benchmark_items(table(spark, [(1, " ".join(item))], ITEMS), search)
     found = candidate_windows(documents(spark, [(1, " ".join(text))]), items, search)
     assert {7, 8} <= {distance for distance, _ in distances}
     assert set(in_any_order(found.select("distance", "opening"))) == {each for each in distances if each[0] <= 7}

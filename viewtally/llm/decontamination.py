@@ -79,10 +79,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     def spaced(words: Column) -> Column:
         return F.concat(F.lit(" "), words, F.lit(" "))
 
-    def weight_of(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle.weight)
-
-    items = benchmark_items(benchmark)
+    items = benchmark_items(benchmark, search)
     passages = (
         candidate_windows(docs, items, search)
         .groupBy("key", "item", spaced(F.col("passage")).alias("passage"))
@@ -92,9 +89,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     first_place = F.array_min(F.transform("found", lambda shingle: F.position(spaced(shingle.text), "passage")))
     words_before = F.regexp_count(F.left("passage", first_place - 1), F.lit(" "))
     return (
-        join_summary(passages, _shingle_weights(items, search.shingle_words), "item")
+        join_summary(passages, items.select("item", "item_id", "shingles"), "item")
         .withColumn("found", found)
-        .withColumn("similarity", F.round(weight_of(F.col("found")) / weight_of(F.col("shingles")), 9))
+        .withColumn("similarity", F.round(_weight_of("found") / _weight_of("shingles"), 9))
         .withColumn("first_word", F.col("opening") + words_before)
         .groupBy("key", "item_id")
         .agg(
@@ -110,10 +107,18 @@ def _words() -> Column:
     return F.regexp_extract_all(F.replace(F.lower(whole_text()), F.lit("ß"), F.lit("ss")), F.lit(_WORD), 0)
 
 
-def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items with their words and their window shape: ``chunks`` of ``stride`` words."""
+def _weight_of(shingles: str) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle.weight)
+
+
+def benchmark_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The distinct items with their words, shingles and window shape: ``chunks`` of ``stride`` words.
+
+    Reaching the threshold takes some of the shingles, even of the heaviest ones, and so some of the
+    words. A passage that lacks more than ``spare_words`` of them need not be verified.
+    """
     fitting = F.expr("shiftleft(1, greatest(length(bin(length + 1)) - 3, 0))")
-    return materialize(
+    items = materialize(
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
@@ -121,17 +126,21 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
         .withColumn("stride", F.least(fitting, F.lit(_WIDEST_CHUNK)))
         .withColumn("chunks", F.least(F.expr("int((length + 1) DIV stride) - 1"), F.lit(_MOST_CHUNKS)))
     )
+    least_shingles = F.floor(search.threshold * _weight_of("shingles") / F.array_max("shingles.weight"))
+    least_words = F.when(least_shingles > 0, least_shingles + search.shingle_words - 1).otherwise(0)
+    weighted = items.join(_shingle_weights(items, search.shingle_words), "item")
+    return materialize(weighted.withColumn("spare_words", F.greatest(F.col("length") - least_words, F.lit(0))))
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's distinct shingles, weighted by their inverse frequency among the items."""
     whole, runs = F.array(F.array_join("words", " ")), word_shingles(F.col("words"), shingle_words)
     texts = F.array_distinct(F.when(F.col("length") < shingle_words, whole).otherwise(runs))
-    shingles = items.select("item", "item_id", F.explode(texts).alias("text"))
+    shingles = items.select("item", F.explode(texts).alias("text"))
     weights = shingles.groupBy("text").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     return (
         join_summary(shingles, weights, "text")
-        .groupBy("item", "item_id")
+        .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("text", "weight"))).alias("shingles"))
     )
 
@@ -178,28 +187,32 @@ def _shape() -> Column:
 
 
 def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Every window of a document within the radius of an item's, with the passage from word ``opening``."""
+    """The windows within the radius of an item's, whose passage from word ``opening`` has enough of its words."""
     flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= search.radius // _BLOCKS]
     windows = materialize(_item_windows(items))
     parts = max(math.ceil(windows.count() * _BLOCKS * len(flips) / search.index_rows), 1)
     shapes = sorted(map(tuple, items.select("stride", "chunks").distinct().collect())) or [(2, 1)]
     probes = _document_windows(docs, shapes).withColumn("block", F.explode(_block_keys("fingerprint")))
     opening = F.greatest(F.col("start") - F.col("offset") - search.slack_words, F.lit(0))
-    passage = F.array_join(F.slice("words", opening + 1, F.col("length") + 2 * search.slack_words), " ")
+    passage = F.slice("words", opening + 1, F.col("length") + 2 * search.slack_words)
 
     def search_part(part: int) -> DataFrame:
+        is_in_part = F.pmod("item", F.lit(parts)) == part
+        wordings = items.where(is_in_part).select("item", "length", "spare_words", F.col("words").alias("wording"))
         index = (
-            windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
+            windows.where(is_in_part)
             .withColumn("exact", F.explode(_block_keys("wanted")))
             .withColumn("flip", F.explode(F.lit(flips)))
-            .select(F.expr("exact ^ flip AS block"), "wanted", "item", "offset", "length")
+            .select(F.expr("exact ^ flip AS block"), "wanted", "item", "offset")
         )
         # Finishing a part before the next keeps only one index in use at a time.
         return materialize(
             probes.join(F.broadcast(index), "block")
             .withColumn("distance", F.expr("bit_count(fingerprint ^ wanted)"))
             .where(F.col("distance") <= search.radius)
-            .select("key", "item", "distance", opening.alias("opening"), passage.alias("passage"))
+            .join(F.broadcast(wordings), "item")
+            .where(F.size(F.array_except("wording", passage)) <= F.col("spare_words"))
+            .select("key", "item", "distance", opening.alias("opening"), F.array_join(passage, " ").alias("passage"))
         )
 
     return reduce(lambda some, more: some.union(more), map(search_part, range(parts)))
@@ -213,7 +226,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     def tally(lane: int) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total + _votes(each, lane))
 
-    return windows.select("item", "offset", "length", _shape(), _fingerprint(tally).alias("wanted"))
+    return windows.select("item", "offset", _shape(), _fingerprint(tally).alias("wanted"))
 
 
 def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
