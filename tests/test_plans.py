@@ -151,6 +151,13 @@ def test_flow_converges_on_a_cycle_that_barely_leaks(spark):
     assert_same_rows(solved, enumerate(np.linalg.solve(np.eye(14) - matrix, np.ones(14)).tolist()))
 
 
+def test_a_long_chain_takes_a_logarithmic_number_of_passes(spark):
+    nodes = spark.range(10_000).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("node - 1 AS source", "node AS target", "1d AS weight")
+    solved = graphs.solve_flow(nodes, graphs.shorten_chains(edges, max_passes=14), max_passes=1)
+    assert solved.where("value = node + 1").count() == 10_000
+
+
 def test_time_spans_hold_everything_within_reach(spark):
     marks = [START + day * day * DAY for day in range(40)] + [at("23:59:59", "9999-12-31")]
     spans = TimeSpans.around(literal(spark, "t timestamp", [(mark,) for mark in marks]), "t", HOUR)

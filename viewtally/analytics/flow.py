@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.analytics.sessions import view_steps
 from viewtally.defaults import SESSION_GAP
-from viewtally.plans.graphs import solve_flow
+from viewtally.plans.graphs import shorten_chains, solve_flow
 from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
@@ -40,7 +40,7 @@ def follow_on_views(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         F.col("from_video").alias("target"),
         (F.col("count") / F.col("views")).alias("weight"),
     )
-    values = solve_flow(views.select("node"), edges).withColumnRenamed("node", "source")
+    values = solve_flow(views.select("node"), shorten_chains(edges)).withColumnRenamed("node", "source")
     # One more plain step makes the value exactly 1 where no move leads on.
     onward = (
         edges.join(values, "source")

@@ -62,18 +62,20 @@ def solve_flow(
     Weights must be non-negative and leak, so that ``1 + M1 + MM1 + ...`` converges. A pass pushes
     the residual through the edges a few times and then adds the mix of those terms that leaves
     the least residual, as restarted GMRES does, which matters when a cycle leaks very little.
-    Only the terms' inner products leave the cluster. Since the right-hand side is all ones, a
+    Only the terms' inner products leave the cluster. Since the right-hand side is at least 1, a
     residual below ``tolerance`` bounds the relative error of every single value by it.
+
+    Edges from :func:`shorten_chains` may be given in place of the original ones.
     """
+    edges = edges if "skipped" in edges.columns else edges.withColumn("skipped", F.lit(0.0))
     # A weightless loop on every node carries its earlier columns through the next aggregation.
     loops = nodes.select(
         F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight")
     )
-    links = materialize(
-        loops.withColumn("carry", F.lit(1.0)).unionByName(edges.withColumn("carry", F.lit(0.0)))
-    )
-    state = links.where("carry = 1").select(
-        F.col("source").alias("node"), F.lit(0.0).alias("value"), F.lit(1.0).alias("term0")
+    loops, edges = loops.withColumn("carry", F.lit(1.0)), edges.withColumn("carry", F.lit(0.0))
+    links = materialize(loops.unionByName(edges, allowMissingColumns=True))
+    state = links.groupBy(F.col("target").alias("node")).agg(
+        F.lit(0.0).alias("value"), F.sum(F.coalesce("skipped", "carry")).alias("term0")
     )
     for _ in range(max_passes):
         terms = materialize(_propagate(state, links))
@@ -88,6 +90,29 @@ def solve_flow(
     raise RuntimeError(f"no convergence within {max_passes} passes")
 
 
+def shorten_chains(edges: DataFrame, max_passes: int = 64) -> DataFrame:
+    """Edges with the same solution under :func:`solve_flow`, but no long chain that hardly leaks.
+
+    A node with a single source takes over the edge of that source, if it has a single one too, and
+    keeps what the nodes in between add as ``skipped``. Each pass doubles the reach of such edges.
+    """
+    sources = edges.groupBy("target").agg(F.count("*").alias("sources"))
+    edges = materialize(join_summary(edges.withColumn("skipped", F.lit(0.0)), sources, "target"))
+    single = edges.where("sources = 1").select("target", "source", "weight", "skipped")
+    for _ in range(max_passes):
+        onward = single.where("source != target").toDF("source", "next_source", "next_weight", "next_skipped")
+        joined = materialize(join_summary(single, onward, "source", "left"))
+        if joined.where("weight * next_weight >= 0.5").isEmpty():
+            break
+        single = joined.selectExpr(
+            "target",
+            "coalesce(next_source, source) AS source",
+            "weight * coalesce(next_weight, 1) AS weight",
+            "skipped + coalesce(weight * (1 + next_skipped), 0) AS skipped",
+        )
+    return single.unionByName(edges.where("sources > 1").drop("sources"))
+
+
 def _propagate(state: DataFrame, links: DataFrame) -> DataFrame:
     """Extend ``term0`` to ``term1``, ``term2`` and so on, each the one before times the matrix."""
     for step in range(_STEPS_PER_PASS):
