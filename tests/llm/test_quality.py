@@ -54,7 +54,8 @@ def test_the_binomial_bound_is_exact(spark):
 
     sizes = [1, 85, 86, 130, 1000, 16_000]
     trials = table(spark, [(n,) for n in sizes], "n long")
-    assert dict(trials.select("n", allowed_failures(F.col("n"), 0.05, 1 / 80)).collect()) == {n: exact(n) for n in sizes}
+    found = trials.select("n", allowed_failures(F.col("n"), 0.05, 1 / 80))
+    assert dict(found.collect()) == {n: exact(n) for n in sizes}
 
 
 def test_each_stratum_gets_the_cutoffs_that_its_holdout_supports(spark):
