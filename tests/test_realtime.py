@@ -1,11 +1,15 @@
 """One metrics store for all writers, time that passes without input, and trimmed journals."""
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plain, run_sql
 from tests.rows import A, B, at, event, frame, message, payload
-from tests.test_streaming import Feed
-from viewtally.functions.times import DAY, MINUTE
+from tests.test_streaming import TABLES, Feed
+from viewtally.functions.times import DAY, HOUR, MINUTE, SECOND
 from viewtally.jobs.store import purge_expired
 from viewtally.operators.store import current_metrics, trending_videos
+from viewtally.queries.instants import LOG_END
+from viewtally.queries.statements import statement
+from viewtally.queries.store import apply_metric_changes, realtime_serving_job
+from viewtally.schemas import COUNTERS, METRICS
 from viewtally.streaming.ingest import RecentEventBuffer
 from viewtally.streaming.realtime import RealtimeServing, both_streams
 from viewtally.streaming.store import MetricsStore
@@ -23,8 +27,54 @@ def change(seq, time, op, video=A, **metrics):
     return {"seq": seq, "video_id": video, "op_ts": at(time), "op": op, **metrics}
 
 
+def replay(rows, changes):
+    """Apply changes one by one to ``rows``; per video, whether each one that wrote found a row."""
+    found = {}
+    for each in sorted(changes, key=lambda each: (plain(each["op_ts"]), each["seq"])):
+        names = {"set": METRICS, "incr": COUNTERS}.get(each["op"], ())
+        if values := {name: each[name] for name in names if each.get(name) is not None}:
+            video, now = each["video_id"], plain(each["op_ts"])
+            found.setdefault(video, []).append(video in rows and is_live_at(rows[video], now))
+            row = rows[video] if found[video][-1] else {}
+            if each["op"] == "set":
+                rows[video] = row | values | {"expires_at": now + (each.get("ttl_seconds") or 3600) * SECOND}
+            else:
+                rows[video] = row | {name: (row.get(name) or 0) + value for name, value in values.items()}
+    return found
+
+
+def is_live_at(row, now):
+    return row.get("expires_at") is None or plain(row["expires_at"]) > plain(now)
+
+
+def test_batch_runs_equal_a_replay(spark, awkward_dir):
+    rows, expected = {row["video_id"]: row for row in TABLES["metrics_snapshot"]}, []
+    for run in (1, 2):
+        due = [each for each in TABLES["metric_changes"] if (each["op_ts"] <= LOG_END - 6 * HOUR) == (run == 1)]
+        for video, found in replay(rows, due).items():
+            stored = map(rows[video].get, [*METRICS, "expires_at"])
+            expected.append((run, video, "updated" if found[0] else "inserted", len(found), *stored))
+    assert_same_rows(apply_metric_changes(spark, awkward_dir), expected)
+
+
+def test_the_real_time_store_equals_a_replay(spark, awkward_dir):
+    rows = {row["video_id"]: row for row in TABLES["metrics_snapshot"]}
+    names, windows = run_sql(statement("closed_window_sets"), awkward_dir)
+    changes = [each for each in TABLES["metric_changes"] if each["op_ts"] <= LOG_END]
+    replay(rows, changes + [dict(zip(names, window), op="set", seq=-(2**63)) for window in windows])
+    live = [
+        (video, row.get("views") or 0, row.get("likes") or 0, row.get("engagement_rate") or 0.0, row.get("expires_at"))
+        for video, row in rows.items()
+        if is_live_at(row, LOG_END)
+    ]
+    ranked = enumerate(sorted(live, key=lambda row: (-row[3], row[0])), 1)
+    expected = [(*row, rank if rank <= 10 else None) for rank, row in ranked]
+    assert_same_rows(realtime_serving_job(spark, awkward_dir), expected)
+
+
 def test_windows_lookups_and_increments_share_one_store(spark, warehouse, tmp_path_factory):
-    messages, changes = (Feed(spark, tmp_path_factory.mktemp(name), name) for name in ("event_messages", "metric_changes"))
+    messages = Feed(spark, tmp_path_factory.mktemp("messages"), "event_messages")
+    changes = Feed(spark, tmp_path_factory.mktemp("changes"), "metric_changes")
 
     def run(now):
         job = RealtimeServing(warehouse, clock=lambda: at(now))

@@ -60,7 +60,8 @@ def erase_users(events: DayTable, hourly: DayTable, users: DataFrame) -> DataFra
     def of_others(rows: DataFrame) -> DataFrame:
         return rows.join(users, "user_id", "left_anti")
 
-    restated = materialize(hourly_metrics(_in_hours(of_others(events.read_days(days)).select("*", hour_start()), hours)))
+    remaining = of_others(events.read_days(days)).select("*", hour_start())
+    restated = materialize(hourly_metrics(_in_hours(remaining, hours)))
     placed = restated.withColumns({hourly.layout.day: F.to_date("hour_start"), LOAD: F.lit("restated")})
     hourly.rewrite(days, lambda rows: rows.join(hours, _HOUR_KEYS, "left_anti").unionByName(placed))
     events.rewrite(days, of_others)

@@ -48,7 +48,8 @@ def as_sets(metrics: DataFrame, at: Column, ttl: timedelta, seq: int) -> DataFra
 
 def change_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Per video, how many ``changes`` write something, and whether the first one finds a live row."""
-    counts = _change_entries(changes, METRICS_TTL).groupBy("video_id").agg(F.min("at").alias("at"), F.count("*").alias("changes"))
+    entries = _change_entries(changes, METRICS_TTL)
+    counts = entries.groupBy("video_id").agg(F.min("at").alias("at"), F.count("*").alias("changes"))
     found = F.col("stored") & F.coalesce(F.col("expires_at") > F.col("at"), F.lit(True))
     return counts.join(snapshot.withColumn("stored", F.lit(True)), "video_id", "left").select(
         "video_id", F.when(found, "updated").otherwise("inserted").alias("action"), "changes"

@@ -23,7 +23,8 @@ def stream_lines(
     files = stream_files(spark, path, record(value=STRING), "text", {**(options or {}), "wholetext": "true"})
     # One character per byte keeps the bytes of a line that is not UTF-8.
     content = F.regexp_replace(F.decode(F.col("value").cast("binary"), _BYTES), r"\r?\n\z", "")
-    lines = files.where("value != ''").select("_metadata", F.posexplode(F.split(content, r"\r?\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split(content, r"\r?\n")).alias("number", "line")
+    lines = files.where("value != ''").select("_metadata", numbered)
     return lines.select(
         F.xxhash64("_metadata.file_path", "number").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),

@@ -55,7 +55,8 @@ class RealtimeServing(StreamJob):
         with cached(batch):
             tallies = as_tallies(self.windows.assign(batch.where("change IS NULL")))
             fresh = self.journal.record(merge_tallies(tallies, _SPAN_KEYS), load_id, self.windows.size)
-            (first,) = fresh.select(F.unix_micros(F.least(F.min("first_start"), instant(self._unpublished.get())))).first()
+            earliest_due = F.least(F.min("first_start"), instant(self._unpublished.get()))
+            (first,) = fresh.select(F.unix_micros(earliest_due)).first()
             self._publish(from_micros(first), {load_id: batch.where("change IS NOT NULL").select("change.*")})
 
     def advance(self) -> None:
