@@ -1,10 +1,14 @@
 """One metrics store for all writers, time that passes without input, and trimmed journals."""
 
+import random
+
+import pytest
+
 from tests.comparing import assert_same_rows, plain, run_sql
 from tests.rows import A, B, at, event, frame, message, payload
 from tests.test_streaming import TABLES, Feed
 from viewtally.functions.times import DAY, HOUR, MINUTE, SECOND
-from viewtally.jobs.store import purge_expired
+from viewtally.jobs.store import purge_expired, serve_requests
 from viewtally.operators.store import current_metrics, trending_videos
 from viewtally.queries.instants import LOG_END
 from viewtally.queries.statements import statement
@@ -72,6 +76,41 @@ def test_the_real_time_store_equals_a_replay(spark, awkward_dir):
     assert_same_rows(realtime_serving_job(spark, awkward_dir), expected)
 
 
+@pytest.mark.usefixtures("hot_keys")
+def test_requests_read_through_at_their_own_time(spark, warehouse):
+    rng = random.Random(0)
+
+    def draw(count):
+        return [(n, rng.choice([A, B, "c"]), TEN + rng.randrange(600) * MINUTE) for n in range(count)]
+
+    events = [event(video, ts, user=str(n % 3), received_at=ts + n % 8 * MINUTE) for n, video, ts in draw(500)]
+    requests = [{"request_id": n, "video_id": video if n else None, "request_ts": ts} for n, video, ts in draw(600)]
+    changes = [
+        {"seq": n, "video_id": video, "op_ts": ts, "op": "incr" if n % 3 else "set", "ttl_seconds": 120, "views": 10}
+        for n, video, ts in draw(30)
+    ]
+    store = warehouse.metrics_store()
+    rows, expected = {A: {"video_id": A, "views": 7, "expires_at": at("10:20")}}, []
+    store.replace(frame(spark, "metrics_snapshot", rows.values()))
+    for now in (TEN + minute * MINUTE for minute in range(600)):
+        replay(rows, [each for each in changes if each["op_ts"] == now])
+        recent = [each for each in events if each["received_at"] <= now <= each["event_timestamp"] + 5 * MINUTE]
+        for number, video, _ in (each.values() for each in requests if each["request_ts"] == now):
+            if video in rows and is_live_at(rows[video], now):
+                expected.append((number, "store", rows[video]["views"]))
+            elif views := len({each["user_id"] for each in recent if each["video_id"] == video}):
+                rows[video] = {"views": views, "expires_at": now + HOUR}
+                expected.append((number, "events", views))
+            else:
+                expected.append((number, "none", None))
+
+    inputs = {"request_log": requests, "metric_changes": changes, "raw_events": events}
+    answers = serve_requests(store, *[frame(spark, name, each) for name, each in inputs.items()])
+    assert_same_rows(answers.select("request_id", "source", "views"), expected)
+    stored = [(video, row["views"], row.get("expires_at")) for video, row in rows.items()]
+    assert_same_rows(store.read().select("video_id", "views", "expires_at"), stored)
+
+
 def test_windows_lookups_and_increments_share_one_store(spark, warehouse, tmp_path_factory):
     messages = Feed(spark, tmp_path_factory.mktemp("messages"), "event_messages")
     changes = Feed(spark, tmp_path_factory.mktemp("changes"), "metric_changes")

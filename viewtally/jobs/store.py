@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL, WINDOW_SIZE
-from viewtally.operators.change_log import merge_updates
+from viewtally.operators.change_log import answer_requests, as_sets, fold_changes, merge_updates
 from viewtally.operators.events import VideoIds, only_videos
+from viewtally.operators.fallback import fallback_answers
 from viewtally.operators.store import fallback_rows, is_live, live_rows
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import METRICS
@@ -42,6 +43,29 @@ def read_through(
     )
 
 
+def serve_requests(
+    store: KeyedTable,
+    requests: DataFrame,
+    changes: DataFrame,
+    events: DataFrame,
+    lookback: timedelta = WINDOW_SIZE,
+    ttl: timedelta = METRICS_TTL,
+) -> DataFrame:
+    """Replay changes and requests on the store, each request reading through at its own time.
+
+    Returns every request with its metrics and their ``source``: ``store``, ``events`` or ``none``.
+    """
+    before = store.read()
+    computed = materialize(fallback_answers(requests, before, changes, events, lookback, ttl))
+    writes = changes.unionByName(as_sets(computed, F.col("request_ts"), ttl, seq=2**63 - 1))
+    others = answer_requests(requests, before, writes, ttl).join(computed, "request_id", "left_anti")
+    source = F.when(F.col("found"), "store").when(~F.col("found"), "none").otherwise("events").alias("source")
+    answers = others.unionByName(computed, allowMissingColumns=True).select("request_id", "video_id", source, *METRICS)
+    answers = materialize(answers)
+    store.replace(fold_changes(before, writes, ttl))
+    return answers
+
+
 def upsert_metrics(store: KeyedTable, changes: DataFrame, default_ttl: timedelta = METRICS_TTL) -> DataFrame:
     """Merge a backlog of sets into the store and return every row with its ``action``."""
     merged = materialize(merge_updates(store.read(), changes, default_ttl))

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from viewtally.defaults import METRICS_TTL, TRENDING_LIMIT
 from viewtally.functions.times import SECOND, ceil_to, hour_start, instant, ticks
 from viewtally.operators.store import TRENDING_COLUMNS, trending_order
+from viewtally.plans.graphs import reachable
 from viewtally.plans.joins import join_summary
 from viewtally.plans.ordered import OrderedScan
 from viewtally.plans.ranking import top_per_group
+from viewtally.plans.reuse import materialize
 from viewtally.schemas import COUNTERS, METRICS, RATIOS
 
 SET, INCR, EXPIRE, READ = "set", "incr", "expire", "read"
@@ -154,6 +156,38 @@ def answer_requests(
     )
 
 
+def filling_requests(requests: DataFrame, snapshot: DataFrame, changes: DataFrame, ttl: timedelta) -> DataFrame:
+    """The requests that find no row, given that each of those stores one for ``ttl``.
+
+    Whatever comes first once a row is gone starts the next one. If that is a request, and no set
+    follows within its lifetime, the same happens when its own row expires. So the requests in
+    question form chains, which begin at the log's own expiries and at the beginning of time.
+    """
+    entries = _entries(snapshot, changes, ttl)
+    request_id, at, expiring = F.col("request_id"), F.col("request_ts"), _turn(_EXPIRING)
+
+    def entry(rows: DataFrame, time: Column, turn: Column, op: str) -> DataFrame:
+        return rows.withColumns({"at": time, "turn": turn, "op": F.lit(op)}).drop("request_ts")
+
+    added = (
+        entry(requests, at, _turn(_READING, request_id), READ)
+        .union(entry(requests, at + ttl, expiring, EXPIRE))
+        .unionByName(entry(requests.select("video_id").distinct(), instant(datetime.min), expiring, EXPIRE), True)
+    )
+    scan = _per_video(entries.unionByName(added, allowMissingColumns=True))
+    timeline = _timeline(entries, scan).unionByName(added, allowMissingColumns=True).select(added.columns)
+    marks = {"sets": _is(SET).cast("int"), "starter": F.when(~_is(EXPIRE), F.struct(request_id))}
+    marked = materialize(scan.running(timeline.withColumns(marks), totals=["sets"]))
+    rebirths = materialize(
+        scan.following(marked, "starter")
+        .where(_is(EXPIRE) & F.col("starter.request_id").isNotNull())
+        .select(request_id.alias("node"), "sets", F.col("starter.request_id").alias("successor"))
+    )
+    undisturbed = rebirths.join(marked.where(_is(READ)).select(request_id.alias("node"), "sets"), ["node", "sets"])
+    firsts = rebirths.where("node IS NULL").select(F.col("successor").alias("node"))
+    return requests.join(reachable(firsts, undisturbed).toDF("request_id"), "request_id", "left_semi")
+
+
 def hit_rate(
     requests: DataFrame,
     snapshot: DataFrame,

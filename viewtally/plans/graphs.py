@@ -54,6 +54,19 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_node.where("down = 1 AND n > 1").isEmpty()
 
 
+def reachable(starts: DataFrame, successors: DataFrame) -> DataFrame:
+    """Every ``node`` on the paths from ``starts``, where a node has one ``successor`` at most.
+
+    The paths must end. Each pass doubles the distance covered.
+    """
+    reached, jumps = starts.select("node"), materialize(successors.select("node", "successor"))
+    while not jumps.isEmpty():
+        reached = materialize(reached.union(reached.join(jumps, "node").select("successor")).distinct())
+        onward = jumps.join(jumps.toDF("successor", "further"), "successor")
+        jumps = materialize(onward.select("node", F.col("further").alias("successor")))
+    return reached
+
+
 def solve_flow(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
 ) -> DataFrame:

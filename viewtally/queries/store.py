@@ -10,6 +10,7 @@ from viewtally.functions.times import HOUR, MINUTE, instant
 from viewtally.jobs import store as store_jobs
 from viewtally.operators import change_log, store
 from viewtally.operators.events import VideoIds
+from viewtally.operators.messages import check_messages, valid_events
 from viewtally.queries.instants import LOG_END, SNAPSHOT_TIME
 from viewtally.sources.inputs import read_input, stream_input
 from viewtally.sources.keyed_table import KeyedTable
@@ -120,6 +121,14 @@ def realtime_serving_job(spark: SparkSession, data_dir: str, as_of: datetime = L
     return live.join(ranks, "video_id", "left")
 
 
+def serve_recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged request from a copy of the store or, on a miss, from the events before it."""
+    arrived = valid_events(check_messages(read_input(spark, data_dir, "event_messages"))).drop("message_id")
+    events = read_input(spark, data_dir, "raw_events").unionByName(arrived)
+    table = _stored_copy(Warehouse.scratch(spark), data_dir)
+    return store_jobs.serve_requests(table, _requests(spark, data_dir), _changes(spark, data_dir), events)
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metrics_snapshot")
 
