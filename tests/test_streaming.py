@@ -181,7 +181,7 @@ def test_a_late_event_merges_two_sessions(spark, warehouse, tmp_path):
     assert_same_rows(job.table.read(), [("u", TEN, at("11:00"), 3), ("u", at("11:30:01"), at("11:30:01"), 1)])
 
 
-def test_milestones_move_forward_and_back(spark, warehouse, tmp_path):
+def test_milestones_move_forward_and_back(spark, warehouse, tmp_path, monkeypatch):
     feed, job = Feed(spark, tmp_path, "raw_events"), viewers.ViewerMilestones(warehouse)
 
     def after(users, seconds=lambda user: user):
@@ -191,6 +191,10 @@ def test_milestones_move_forward_and_back(spark, warehouse, tmp_path):
     assert_same_rows(after(range(1, 100)), [(10, TEN + 10 * SECOND)])
     assert_same_rows(after(range(90, 120)), [(10, TEN + 10 * SECOND), (100, TEN + 100 * SECOND)])
     assert_same_rows(after([119], lambda _: 0), [(10, TEN + 9 * SECOND), (100, TEN + 99 * SECOND)])
+    # Growth between two milestones ranks no audience.
+    monkeypatch.delattr(viewers, "first_arrivals")
+    assert after(range(100, 200)).count() == 2
+    assert_same_rows(job.sizes.read(), [(A, 199)])
 
 
 def test_a_failing_handler_gets_its_messages_again_after_a_restart(spark, warehouse, tmp_path):

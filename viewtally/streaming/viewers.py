@@ -12,10 +12,9 @@ from viewtally.analytics.sessions import merge_stretches, stretches
 from viewtally.defaults import SESSION_GAP, WINDOW_SIZE
 from viewtally.functions.events import is_counted_view, is_identified
 from viewtally.operators.events import only_videos
-from viewtally.plans.reuse import cached
+from viewtally.plans.reuse import cached, materialize
 from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
-from viewtally.sources.day_table import LOAD
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.base import Journal, StreamJob
 
@@ -89,46 +88,43 @@ class ViewerSessions(StreamJob):
 class ViewerMilestones(StreamJob):
     """Events in; when each video reached 10, 100, 1,000 and more viewers in ``table``.
 
-    The journal holds a viewer when they join an audience and again if they turn out to have
-    joined earlier. An audience is ranked only when it passes a milestone or gains someone from
-    before its last one.
+    Spark's state store keeps each viewer's first arrival, so large audiences call for its RocksDB
+    provider. The journal gets a viewer when they join an audience and again if they turn out to have
+    joined earlier. It is read only when an audience passes a milestone or gains someone from before
+    its last one.
     """
 
+    output_mode = "update"
+
     def __init__(self, warehouse: Warehouse, name: str = "viewer_milestones"):
         super().__init__(warehouse, name)
         joins = record(video_id=STRING, user_id=STRING, received_at=TIMESTAMP, is_new=BOOLEAN)
         self.journal = Journal(warehouse, name, joins, "received_at", ["video_id"])
+        self.sizes = warehouse.keyed_table(f"{name}_sizes", record(video_id=STRING, size=BIGINT), ["video_id"])
         self.table = warehouse.keyed_table(name, MILESTONES, ["video_id", "milestone"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.where(is_counted_view()).select("video_id", "user_id", "received_at")
-
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        arrivals = first_arrivals(batch)
-        if self.journal.has_other_loads(load_id):
-            fresh = self.journal.record(self._news(arrivals, load_id), load_id)
-            due = only_videos(self.journal.table.read(), self._due_videos(fresh))
-            audiences = first_arrivals(due)
-        else:
-            audiences = self.journal.record(arrivals.withColumn("is_new", F.lit(True)), load_id)
-        self.table.upsert(milestones(audiences), load_id)
-
-    def _news(self, arrivals: DataFrame, load_id: str) -> DataFrame:
-        """The arrivals of viewers who are unknown, or known only from a later time."""
-        viewer = ["video_id", "user_id"]
-        earlier = self.journal.table.read().where(F.col(LOAD) != load_id)
-        known = first_arrivals(earlier.join(arrivals, viewer, "left_semi"))
-        return (
-            arrivals.join(known.withColumnRenamed("received_at", "known_since"), viewer, "left")
-            .withColumn("is_new", F.col("known_since").isNull())
-            .where(F.col("is_new") | (F.col("received_at") < F.col("known_since")))
-            .drop("known_since")
+        # On a stream, the current time names the micro-batch, and stays the same in a replay.
+        views = source.where(is_counted_view()).withColumn("batch", F.current_timestamp())
+        return views.groupBy("video_id", "user_id").agg(
+            F.min("received_at").alias("received_at"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+            (F.min(F.struct("received_at", "batch"))["batch"] == F.max("batch")).alias("is_news"),
         )
 
-    def _due_videos(self, fresh: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        fresh = self.journal.record(materialize(batch.where("is_news").drop("is_news")), load_id)
+        earliest = F.min("received_at").alias("earliest")
+        growth = fresh.groupBy("video_id").agg(F.count_if("is_new").alias("new"), earliest)
+        if not self.sizes.has_commit(load_id):
+            grown = growth.join(self.sizes.read(), "video_id", "left")
+            self.sizes.upsert(grown.selectExpr("video_id", "coalesce(size, 0) + new AS size"), load_id)
+        due = materialize(self._due_videos(growth))
+        if not due.isEmpty():
+            self.table.upsert(milestones(first_arrivals(only_videos(self.journal.table.read(), due))), load_id)
+
+    def _due_videos(self, growth: DataFrame) -> DataFrame:
         """The videos whose milestones may have changed."""
-        earliest = fresh.groupBy("video_id").agg(F.min("received_at").alias("earliest"))
-        sizes = self.journal.table.read().groupBy("video_id").agg(F.count_if("is_new").alias("size"))
         reached = (
             self.table.read()
             .groupBy("video_id")
@@ -136,7 +132,7 @@ class ViewerMilestones(StreamJob):
         )
         has_passed_one = highest_milestone(F.col("size")) > F.coalesce("milestone", F.lit(0))
         return (
-            earliest.join(sizes, "video_id")
+            growth.join(self.sizes.read(), "video_id")
             .join(reached, "video_id", "left")
             .where(has_passed_one | (F.col("earliest") < F.col("reached_at")))
         )
