@@ -84,7 +84,7 @@ def test_fallback_uses_the_standard_definition(spark, events):
 
 
 def test_every_punctual_event_is_in_five_windows(events):
-    groups = windows.window_groups(events.withColumn("message_id", F.lit(0)))
+    groups = windows.group_members(windows.window_members(events.withColumn("message_id", F.lit(0))))
     counts = groups.groupBy("video_id").agg(F.count("*"), F.sum("events"))
     assert_same_rows(counts, [(A, 16, 45), (B, 7, 15), (C, 5, 5)])
 
