@@ -79,9 +79,9 @@ class CommitFolder(Folder):
         """The sorted names of the complete data sets."""
         return self.marked(_COMMITTED)
 
-    def commit(self, name: str, rows: DataFrame, note: str | None = None) -> None:
+    def commit(self, name: str, rows: DataFrame, note: str | None = None, compression: str | None = None) -> None:
         """Write ``rows``, and a note on them, to the new subfolder ``name``. Fails if that exists."""
-        rows.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{name}", compression=compression)
         if note is not None:
             self.mark(name, _NOTE, note)
         self.mark(name, _COMMITTED)
