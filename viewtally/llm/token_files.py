@@ -31,6 +31,7 @@ from viewtally.llm.batches import (
 )
 from viewtally.llm.corpus import literal_rows, scratch_path, split_bytes, whole_text
 from viewtally.llm.huffman import HuffmanCode, code_lengths
+from viewtally.sources.folders import CommitFolder
 
 # Large slices of text have fewer distinct words per byte; small ones of ids stay in the CPU's cache.
 _TEXT_SLICE, _CODING_SLICE = 6 << 20, 192 << 10
@@ -62,15 +63,16 @@ def write_token_files(
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
-    staging = scratch_path(spark, "token-ids")
-    _tokenized(docs, definition, end_id, id_type).write.parquet(staging, compression="zstd")
-    tokens = spark.read.parquet(staging)
+    staging = CommitFolder(spark, scratch_path(spark, "token-ids"))
+    staging.commit("plain", _tokenized(docs, definition, end_id, id_type), compression="zstd")
+    tokens = spark.read.parquet(f"{staging.path}/plain")
     counts = _id_counts(tokens, n_ids, id_type)
     code = HuffmanCode(code_lengths(counts, max_code_bits), block_ids)
     n_files = int(counts.sum()) // (ids_per_file or split_bytes(spark)) + 1
     _coded_files(tokens, id_type, code, n_files).write.parquet(f"{path}/documents", compression="none")
     header = literal_rows(spark, [(code.lengths.tobytes(), block_ids)], "lengths binary, block_ids int")
     header.write.parquet(f"{path}/code")
+    staging.discard_if_own("plain")
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
