@@ -67,10 +67,11 @@ def write_token_files(
     staging.commit("plain", _tokenized(docs, definition, end_id, id_type), compression="zstd")
     tokens = spark.read.parquet(f"{staging.path}/plain")
     counts = _id_counts(tokens, n_ids, id_type)
-    code = HuffmanCode(code_lengths(counts, max_code_bits), block_ids)
+    lengths = code_lengths(counts, max_code_bits)
+    code = PerWorker(spark, HuffmanCode, lengths, block_ids)
     n_files = int(counts.sum()) // (ids_per_file or split_bytes(spark)) + 1
     _coded_files(tokens, id_type, code, n_files).write.parquet(f"{path}/documents", compression="none")
-    header = literal_rows(spark, [(code.lengths.tobytes(), block_ids)], "lengths binary, block_ids int")
+    header = literal_rows(spark, [(lengths.tobytes(), block_ids)], "lengths binary, block_ids int")
     header.write.parquet(f"{path}/code")
     staging.discard_if_own("plain")
 
@@ -168,7 +169,7 @@ def _id_counts(tokens: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
     return counts
 
 
-def _coded_files(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, n_files: int) -> DataFrame:
+def _coded_files(tokens: DataFrame, id_type: np.dtype, code: PerWorker, n_files: int) -> DataFrame:
     """Code the documents, deal them to files by ranges of ids, and add each one's ``start``.
 
     Ranges and their totals come from the narrow columns alone, so only coded bits are shuffled.
@@ -182,7 +183,7 @@ def _coded_files(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, n_file
 
     def encode(packed: pa.Array, places: pa.Array) -> list:
         data, offsets = raw_bytes(packed)
-        bits, ends, checkpoints, block_offsets = code.encode(data.view(id_type), offsets // id_type.itemsize)
+        bits, ends, checkpoints, block_offsets = code.get().encode(data.view(id_type), offsets // id_type.itemsize)
         return [file_of(places), list_array(checkpoints, block_offsets), binary_array(bits, ends)]
 
     # One row per file.
