@@ -60,6 +60,27 @@ def test_co_viewing_is_exact_wherever_heavy_users_begin(spark, tmp_path, heavy_u
     assert_matches_sql(found, "co_viewed_videos", data_dir)
 
 
+def test_co_viewing_is_exact_when_many_crawlers_each_saw_a_part(spark, tmp_path):
+    rng = random.Random(3)
+    videos = [f"video-{number:03d}" for number in range(150)]
+    seen = {f"crawler-{n}": rng.sample(videos, 90 if n < 6 else 9) for n in range(80)}
+    seen |= {f"user-{n}": rng.sample(videos, 3) for n in range(60)}
+    rows = [event(video, TEN, user=user) for user, own in seen.items() for video in own]
+    data_dir = write_tables(tmp_path, {"raw_events": rows})
+    found = similarity.co_viewed_videos(read_input(spark, data_dir, "raw_events"), 10, heavy_user_videos=5)
+    assert_matches_sql(found, "co_viewed_videos", data_dir)
+
+
+def test_rings_of_accounts_that_each_like_a_random_part(spark, tmp_path):
+    rng = random.Random(4)
+    liked = {f"dense-{n}": rng.sample(range(20), 10) for n in range(120)}
+    liked |= {f"sparse-{n}": rng.sample(range(20, 50), 4) for n in range(200)}
+    liked |= {"tireless": range(45, 200), "sleepless": range(50, 200)}
+    rows = [event(f"video-{video}", TEN, "like", user) for user, own in liked.items() for video in own]
+    data_dir = write_tables(tmp_path, {"raw_events": rows})
+    assert_matches_sql(abuse.like_rings(read_input(spark, data_dir, "raw_events")), "like_rings", data_dir)
+
+
 def test_rings_of_farms_chains_and_bystanders(spark, tmp_path):
     def likes(user, videos, minute=0):
         return [event(f"video-{video}", TEN + minute * MINUTE, "like", user) for video in videos]

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -112,10 +113,11 @@ def members_of(spark, sets):
     return literal(spark, "owner int, token int", rows)
 
 
-def test_pairs_sharing_equal_all_pairs(spark, sets):
+@pytest.mark.parametrize("small_set", [10, 128])
+def test_pairs_sharing_equal_all_pairs(spark, sets, small_set):
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(sets, 2))
     expected = [pair for pair in shared if pair[2] >= 6]
-    assert_same_rows(overlap.pairs_sharing(members_of(spark, sets), 6), expected)
+    assert_same_rows(overlap.pairs_sharing(members_of(spark, sets), 6, small_set=small_set), expected)
 
 
 @pytest.mark.parametrize("threshold, min_size", [(0.3, 10), (0.6, 1), (1.0, 2)])
@@ -130,6 +132,16 @@ def test_similar_pairs_equal_all_pairs(spark, sets, threshold, min_size):
     assert_same_rows(overlap.similar_pairs(members_of(spark, sets), threshold, min_size), expected)
 
 
+def test_bands_miss_few_pairs_and_only_those_without_a_rare_token(spark, sets):
+    crowds = Counter(token for tokens in sets.values() for token in tokens)
+    common = {(a, b): sets[a] & sets[b] for a, b in itertools.combinations(sets, 2)}
+    pairs = {(a, b, len(both), len(both) / len(sets[a] | sets[b])) for (a, b), both in common.items()}
+    expected = {pair for pair in pairs if pair[3] >= 0.5}
+    found = set(map(tuple, overlap.similar_pairs(members_of(spark, sets), 0.5, max_crowd=60).collect()))
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+    assert all(crowds[token] > 60 for a, b, *_ in expected - found for token in common[a, b])
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(8).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *[(450, leaf) for leaf in range(400, 450)], (901, 900)]

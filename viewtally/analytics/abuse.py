@@ -11,7 +11,8 @@ from viewtally.functions.times import MINUTE, floor_to
 from viewtally.plans.graphs import connected_components
 from viewtally.plans.intervals import peak_overlap
 from viewtally.plans.joins import join_summary
-from viewtally.plans.overlap import fingerprints, pairs_sharing
+from viewtally.plans.overlap import fingerprints, in_both_directions, pairs_sharing
+from viewtally.plans.ranking import numbered
 from viewtally.plans.reuse import materialize
 
 
@@ -46,7 +47,8 @@ def like_rings(events: DataFrame, min_videos: int = 3) -> DataFrame:
 
     Two users are linked if that happened on ``min_videos`` videos, and a ring is a connected
     group of links, named after its lowest user id. Accounts run by one script have identical
-    likes; they are handled as one team, so a farm of a million costs no pairs at all.
+    likes; they are handled as one team, so a farm of a million costs no pairs at all. The links
+    between teams are counted as they are found, and only enough are stored to connect the rings.
     """
     moment = F.struct("video_id", floor_to("event_timestamp", MINUTE).alias("minute"))
     likes = (
@@ -61,30 +63,39 @@ def like_rings(events: DataFrame, min_videos: int = 3) -> DataFrame:
     )
 
     users = materialize(fingerprints(suspects))
-    teams = materialize(
-        users.groupBy("fingerprint").agg(F.min("owner").alias("team"), F.count("*").alias("size"))
-    )
-    captains = suspects.join(teams.select(F.col("team").alias("owner")), "owner", "left_semi")
-    linked = materialize(pairs_sharing(captains, min_videos, unit="token.video_id"))
-
-    outside_links = (
-        linked.select("a", "b")
-        .union(linked.select("b", "a"))
-        .join(teams.withColumnRenamed("team", "b"), "b")
-        .groupBy(F.col("a").alias("team"))
-        .agg(F.sum("size").alias("outside_links"))
+    teams = users.groupBy("fingerprint").agg(F.min("owner").alias("owner"), F.count("*").alias("size"))
+    teams = numbered(teams, "fingerprint").withColumnRenamed("number", "team")
+    team_likes = suspects.join(teams, "owner")
+    owners = team_likes.select(F.struct("team", "size").alias("owner"), "token")
+    # Teams are numbered at random, so in a dense ring few are the lowest around anyone: its hubs.
+    linked = materialize(
+        in_both_directions(pairs_sharing(owners, min_videos, unit="token.video_id"))
+        .groupBy("a.team")
+        .agg(F.sum("b.size").alias("outside_links"), F.min(F.least("a.team", "b.team")).alias("hub"))
     )
+    spanning = linked.selectExpr("team AS a", "hub AS b").union(_links_between_hubs(team_likes, linked, min_videos))
     placed = (
-        teams.join(connected_components(linked).toDF("team", "ring_id"), "team", "left")
-        .join(outside_links, "team", "left")
-        .select(
-            "fingerprint",
-            "size",
-            F.coalesce("ring_id", "team").alias("ring_id"),
-            (F.col("size") - 1 + F.coalesce("outside_links", F.lit(0))).alias("links"),
-        )
+        teams.join(connected_components(spanning).toDF("team", "ring"), "team", "left")
+        .join(linked, "team", "left")
+        .withColumn("ring", F.coalesce("ring", "team"))
+        .withColumn("links", F.col("size") - 1 + F.coalesce("outside_links", F.lit(0)))
         .where("links > 0")
     )
-    rings = placed.groupBy("ring_id").agg(F.sum("size").alias("ring_size"))
-    members = users.join(join_summary(placed, rings, "ring_id"), "fingerprint")
+    rings = placed.groupBy("ring").agg(F.min("owner").alias("ring_id"), F.sum("size").alias("ring_size"))
+    members = users.join(join_summary(placed.drop("owner"), rings, "ring"), "fingerprint")
     return members.select(F.col("owner").alias("user_id"), "ring_id", "ring_size", "links")
+
+
+def _links_between_hubs(likes: DataFrame, linked: DataFrame, min_videos: int) -> DataFrame:
+    """The hubs ``a`` and ``b`` of every link whose teams have different ones.
+
+    Such a link consists of moments at which several hubs were present, so the others are left out.
+    """
+    likes = join_summary(likes, linked, "team")
+    mixed = likes.groupBy("token").agg((F.min("hub") != F.max("hub")).alias("is_mixed")).where("is_mixed")
+    owner = F.struct("hub", "team").alias("owner")
+    owners = materialize(join_summary(likes, mixed, "token", "left_semi").select(owner, "token"))
+    if owners.isEmpty():
+        return owners.selectExpr("owner.hub AS a", "owner.hub AS b")
+    links = pairs_sharing(owners, min_videos, unit="token.video_id")
+    return links.where("a.hub <> b.hub").selectExpr("a.hub AS a", "b.hub AS b")

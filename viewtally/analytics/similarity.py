@@ -1,12 +1,12 @@
-"""Which videos share their audience. All results are exact, and every viewer counts."""
+"""Which videos share their audience. All counts are exact, and every viewer is in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.analytics.audience import audiences
 from viewtally.plans.joins import join_summary
-from viewtally.plans.overlap import fingerprints, pairs_sharing, similar_pairs
-from viewtally.plans.ranking import top_per_group
+from viewtally.plans.overlap import fingerprints, in_both_directions, pairs_sharing, similar_pairs
+from viewtally.plans.ranking import numbered, top_per_group
 from viewtally.plans.reuse import materialize
 
 # A user who viewed more videos than this is "heavy": their videos are never paired up.
@@ -16,9 +16,18 @@ MIN_SHARED_VIEWERS = 2
 _PAIR = ["video_id", "viewers", "other_video_id", "other_viewers"]
 
 
-def similar_audiences(events: DataFrame, threshold: float = 0.3, min_viewers: int = 10) -> DataFrame:
-    """All pairs of videos with enough viewers whose audiences reach a Jaccard ``threshold``."""
-    pairs = similar_pairs(audiences(events).toDF("owner", "token"), threshold, min_viewers)
+def similar_audiences(
+    events: DataFrame,
+    threshold: float = 0.3,
+    min_viewers: int = 10,
+    heavy_user_videos: int | None = HEAVY_USER_VIDEOS,
+) -> DataFrame:
+    """The pairs of videos with enough viewers whose audiences reach a Jaccard ``threshold``.
+
+    Pairs that share heavy users only are searched by MinHash, which misses up to one in a hundred.
+    With ``heavy_user_videos=None`` nothing is missed, at the price of pairing up crawled videos.
+    """
+    pairs = similar_pairs(audiences(events).toDF("owner", "token"), threshold, min_viewers, heavy_user_videos)
     return pairs.toDF("video_a", "video_b", "shared_viewers", "similarity")
 
 
@@ -29,24 +38,32 @@ def co_viewed_videos(
 
     A pair needs two shared viewers. Ordinary users propose the pairs, at a bounded cost per view.
     A crawler that saw the whole catalogue would propose every pair there is, so heavy users are
-    only counted into proposed pairs, and the pairs that nobody else shares are searched
-    separately. ``heavy_user_videos`` moves work between the two ways and never changes the result.
+    only counted into proposed pairs, as bitmaps. The pairs that nobody else shares are searched
+    separately, and dropped on the spot unless they could beat the last entry of a list.
+    ``heavy_user_videos`` moves work between the two ways and never changes the result.
     """
     members = materialize(audiences(events))
-    activity = members.groupBy("user_id").agg((F.count("*") > heavy_user_videos).alias("is_heavy"))
-    members = join_summary(members, activity, "user_id")
+    activity = members.groupBy("user_id").agg(F.count("*").alias("activity"))
+    members = join_summary(members, activity, "user_id").withColumn("is_heavy", F.col("activity") > heavy_user_videos)
     videos = materialize(
         members.groupBy("video_id").agg(
             F.count("*").alias("viewers"), F.count_if("is_heavy").alias("heavy_viewers")
         )
     )
-    heavy = materialize(members.where("is_heavy").select("video_id", "user_id"))
-    proposed = _proposed_pairs(join_summary(members.where("NOT is_heavy"), videos, "video_id"), heavy)
-    best = _most_similar(_both_ways(proposed), limit)
-
+    heavy = materialize(members.where("is_heavy").select("video_id", "user_id", "activity"))
+    bitmaps = materialize(_bitmaps(heavy))
     crawled = videos.where(F.col("heavy_viewers") >= MIN_SHARED_VIEWERS)
-    if not crawled.isEmpty():
-        offers = _heavy_only_pairs(crawled, heavy, limit)
+    is_crawled = not crawled.isEmpty()
+
+    proposals = _viewed_together(join_summary(members.where("NOT is_heavy"), videos, "video_id"))
+    if is_crawled:
+        proposals = proposals.union(_crawled_alike(crawled, bitmaps, 2 * limit))
+    best = _most_similar(_both_ways(_shared_viewers(proposals, bitmaps)), limit)
+    if is_crawled:
+        best = materialize(best)
+        bars = best.where(F.col("rank") == limit).select("video_id", F.col("similarity").alias("bar"))
+        crawled = crawled.join(bars, "video_id", "left").fillna(0.0, "bar")
+        offers = _heavy_only_pairs(crawled, heavy.drop("activity"), limit)
         # An offer leaves out ordinary viewers, so where a pair has both counts, the higher is true.
         merged = offers.unionByName(best.select(*offers.columns)).groupBy(*_PAIR)
         best = _most_similar(merged.agg(F.max("shared_viewers").alias("shared_viewers")), limit)
@@ -66,37 +83,68 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared_viewers")
 
 
-def _proposed_pairs(ordinary: DataFrame, heavy: DataFrame) -> DataFrame:
-    """The full ``shared_viewers`` of every pair that an ordinary user viewed, in one direction."""
-    # Sorting puts the video with fewer heavy viewers first, from where they are looked up.
-    seen = F.sort_array(F.collect_list(F.struct("heavy_viewers", "video_id", "viewers")))
-    pairs = (
+def _bitmaps(heavy: DataFrame) -> DataFrame:
+    """Each video's heavy viewers as ``bits``, 64 users to a ``word``, the most active ones first."""
+    users = numbered(heavy.select("user_id", "activity").distinct(), F.desc("activity"), "user_id")
+    return (
+        join_summary(heavy, users.drop("activity"), "user_id")
+        .groupBy("video_id", F.shiftright("number", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
+    )
+
+
+def _video() -> Column:
+    """Sorts the video with fewer heavy viewers first, from where they are looked up."""
+    return F.struct("heavy_viewers", "video_id", "viewers")
+
+
+def _viewed_together(ordinary: DataFrame) -> DataFrame:
+    """The videos ``a < b``, with one of their ``votes`` for each ordinary user who viewed both."""
+    return (
         ordinary.groupBy("user_id")
-        .agg(seen.alias("seen"))
+        .agg(F.sort_array(F.collect_list(_video())).alias("seen"))
         .select("seen", F.posexplode("seen").alias("place", "b"))
-        .select(F.explode(F.slice("seen", 1, F.col("place"))).alias("a"), "b")
-        .groupBy(F.col("a.video_id").alias("video_id"), F.col("b.video_id").alias("other_video_id"))
+        .select(F.explode(F.slice("seen", 1, F.col("place"))).alias("a"), "b", F.lit(1).alias("votes"))
+    )
+
+
+def _crawled_alike(crawled: DataFrame, bitmaps: DataFrame, reach: int) -> DataFrame:
+    """Each crawled video with the next few in the order of their bitmaps, without ``votes``.
+
+    These likely partners fill the lists early, which sets a high bar for all the others.
+    """
+    leading = bitmaps.groupBy("video_id").agg(F.min(F.struct("word", "bits")).alias("leading"))
+    videos = numbered(crawled.join(leading, "video_id"), "leading", "viewers", "video_id")
+    ahead = F.explode(F.sequence(F.col("number") + 1, F.col("number") + reach)).alias("number")
+    return (
+        videos.select(_video().alias("x"), ahead)
+        .join(videos.select(_video().alias("y"), "number"), "number")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "0 AS votes")
+    )
+
+
+def _shared_viewers(proposals: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The full ``shared_viewers`` of every proposed pair, in one direction."""
+    pairs = (
+        proposals.groupBy(F.col("a.video_id").alias("video_id"), F.col("b.video_id").alias("other_video_id"))
         .agg(
             F.max("a.viewers").alias("viewers"),
             F.max("b.viewers").alias("other_viewers"),
             F.max("a.heavy_viewers").alias("heavy_viewers"),
-            F.count("*").alias("shared_viewers"),
+            F.sum("votes").alias("votes"),
         )
-        .where(F.col("shared_viewers") + F.col("heavy_viewers") >= MIN_SHARED_VIEWERS)
+        .where(F.col("votes") + F.col("heavy_viewers") >= MIN_SHARED_VIEWERS)
     )
-    of_other = heavy.withColumnRenamed("video_id", "other_video_id")
-    from_heavy = (
-        pairs.where("heavy_viewers > 0")
-        .join(heavy, "video_id")
-        .join(of_other, ["other_video_id", "user_id"], "left_semi")
-        .select(*_PAIR, F.lit(1).alias("shared_viewers"))
+    return (
+        pairs.join(bitmaps, "video_id", "left")
+        .join(bitmaps.toDF("other_video_id", "word", "other_bits"), ["other_video_id", "word"], "left")
+        .groupBy(*_PAIR)
+        .agg(F.expr("max(votes) + coalesce(sum(bit_count(bits & other_bits)), 0) AS shared_viewers"))
     )
-    both = pairs.select(*_PAIR, "shared_viewers").unionByName(from_heavy)
-    return both.groupBy(*_PAIR).agg(F.sum("shared_viewers").alias("shared_viewers"))
 
 
 def _heavy_only_pairs(crawled: DataFrame, heavy: DataFrame, limit: int) -> DataFrame:
-    """For each video, every partner that could make its list on heavy viewers alone.
+    """For each video, every partner that could reach its ``bar`` and make its list on heavy viewers alone.
 
     Videos with the same heavy viewers form a class. Among partners with the same number of shared
     viewers the smallest audiences are the most similar, so ``limit`` of them, plus one in case
@@ -106,16 +154,7 @@ def _heavy_only_pairs(crawled: DataFrame, heavy: DataFrame, limit: int) -> DataF
     classes = fingerprints(members).toDF("video_id", "class")
     classed = materialize(crawled.join(classes, "video_id"))
     smallest = top_per_group(classed, ["class"], ["viewers", "video_id"], limit + 1)
-    leaders = smallest.where("rank = 1")
-
-    viewers_of_class = leaders.join(heavy, "video_id").select("class", "user_id")
-    across = pairs_sharing(viewers_of_class.toDF("owner", "token"), MIN_SHARED_VIEWERS)
-    related = (
-        leaders.select("class", "class", "heavy_viewers")
-        .union(across.select("a", "b", "shared"))
-        .union(across.select("b", "a", "shared"))
-        .toDF("class", "other_class", "shared_viewers")
-    )
+    related = _related_classes(classed, heavy)
     partners = smallest.select("class", "video_id", "viewers").toDF(
         "other_class", "other_video_id", "other_viewers"
     )
@@ -127,3 +166,28 @@ def _heavy_only_pairs(crawled: DataFrame, heavy: DataFrame, limit: int) -> DataF
     )
     offered = classed.join(offers, "class").where("video_id <> other_video_id")
     return offered.select(*_PAIR, "shared_viewers")
+
+
+def _related_classes(classed: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Each class with itself, and with every other that may hold a partner for one of its videos.
+
+    Two audiences reach a bar ``t`` if they share ``t / (1 + t)`` of their summed sizes. A class
+    asks for the least that any of its videos does, and offers its smallest audience.
+    """
+    # The margin keeps ties with the bar, however the division rounds.
+    share = F.col("bar") / (1 + F.col("bar")) * (1 - 1e-9)
+    classes = classed.groupBy("class", "heavy_viewers").agg(
+        F.min("video_id").alias("video_id"),
+        F.min("viewers").alias("viewers"),
+        F.min(share).alias("share"),
+        F.min(share * F.col("viewers")).alias("own_part"),
+    )
+    owner = F.struct("class", "viewers", "share", "own_part").alias("owner")
+    members = classes.join(heavy, "video_id").select(owner, F.col("user_id").alias("token"))
+    return (
+        in_both_directions(pairs_sharing(members, MIN_SHARED_VIEWERS))
+        .where("shared >= a.own_part + a.share * b.viewers")
+        .select("a.class", "b.class", "shared")
+        .union(classes.select("class", "class", "heavy_viewers"))
+        .toDF("class", "other_class", "shared_viewers")
+    )

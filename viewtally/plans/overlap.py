@@ -1,12 +1,13 @@
 """Finding the sets that overlap without pairing up everything that shares one element.
 
 The input is always a table of distinct memberships: an ``owner`` (a video, say) and a ``token``
-(one of its viewers). The plans are exact and rest on prefix filtering (Chaudhuri, Ganti and
+(one of its viewers). The plans rest on prefix filtering (Chaudhuri, Ganti and
 Kaushik 2006; Bayardo, Ma and Srikant 2007): with tokens ordered from rare to common, two sets
 that share n tokens must meet before the last n - 1 of either. The common tokens, which would
 produce most pairs, are thus only looked up for the candidates that the rare ones bring together.
 """
 
+import math
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -19,6 +20,8 @@ from viewtally.plans.reuse import materialize
 
 # A token that is still common after filtering is joined in tiles of about this many owners.
 _TILE = 500
+# MinHash values per band, and the chance that all bands miss a pair at the very threshold.
+_BAND_ROWS, _BAND_MISSES = 3, 0.01
 
 
 def fingerprints(members: DataFrame) -> DataFrame:
@@ -27,32 +30,76 @@ def fingerprints(members: DataFrame) -> DataFrame:
     return members.groupBy("owner").agg(F.struct(*halves).alias("fingerprint"))
 
 
-def pairs_sharing(members: DataFrame, at_least: int, unit: str = "token") -> DataFrame:
-    """The pairs of owners ``a < b`` with ``at_least`` units in common, and their ``shared`` count.
+def pairs_sharing(members: DataFrame, at_least: int, unit: str = "token", small_set: int = 128) -> DataFrame:
+    """All pairs of owners ``a < b`` with ``at_least`` units in common, and their ``shared`` count.
 
     A unit is what gets counted: the token itself, or a field of it such as ``token.video_id``.
     Two owners have a unit in common if they share any of its tokens.
+
+    Sets of up to ``small_set`` tokens travel with their owners, so their pairs are decided where
+    they meet. A caller that filters or aggregates them never stores or shuffles a pair; an owner
+    may be a struct of all that this takes. Larger sets stay in rows, with the same result.
     """
     members = materialize(_with_crowd(members).where("crowd > 1").withColumn("unit", F.col(unit)))
     weights = members.groupBy("unit").agg(F.max("crowd").alias("weight"))
     units = join_summary(members.select("owner", "unit").distinct(), weights, "unit")
     commonest = top_per_group(units, ["owner"], [F.desc("weight"), "unit"], at_least - 1)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    prefixes = join_summary(members.join(commonest, ["owner", "unit"], "left_anti"), sizes, "owner")
+    ranked = join_summary(members.join(commonest, ["owner", "unit"], "left"), sizes, "owner")
+    members = materialize(ranked.select(*members.columns, "size", F.col("rank").isNull().alias("in_prefix")))
+
+    is_small = F.col("size") <= small_set
+    pairs = _small_set_overlaps(members.where(is_small), by_token=unit == "token")
+    if not members.where(~is_small).isEmpty():
+        pairs = pairs.union(_large_set_overlaps(members, ~is_small))
+    return pairs.where(F.col("shared") >= at_least)
+
+
+def in_both_directions(pairs: DataFrame) -> DataFrame:
+    """Every row of :func:`pairs_sharing` as it is, and again with ``a`` and ``b`` swapped."""
+    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), "shared")
+
+
+def _small_set_overlaps(members: DataFrame, by_token: bool) -> DataFrame:
+    """Count each pair's units at the first token of their prefixes that both have, and only there."""
+    code = F.xxhash64("token").alias("code")
+    sets = members.groupBy("owner").agg(
+        F.collect_list(F.struct(code, F.xxhash64("unit").alias("unit"))).alias("whole"),
+        F.sort_array(F.collect_list(F.when(F.col("in_prefix"), F.struct("crowd", "token", code)))).alias("prefix"),
+    )
+    carried = [F.slice("prefix.code", 1, F.col("place")).alias("earlier"), F.col("whole.code").alias("codes")]
+    common = F.array_intersect("x.codes", "y.codes")
+    if not by_token:
+        carried.append(F.col("whole.unit").alias("units"))
+        common = F.array_distinct(
+            F.transform(common, lambda each: F.element_at("x.units", F.array_position("x.codes", each).cast("int")))
+        )
+    sides = sets.select("*", F.posexplode("prefix").alias("place", "at")).select(
+        "owner", "at.token", "at.crowd", F.struct("owner", *carried).alias("side")
+    )
+    first_meetings = _meetings(sides, sides).where(~F.arrays_overlap("x.earlier", "y.earlier"))
+    return first_meetings.select("x.owner", "y.owner", F.size(common).cast("long")).toDF("a", "b", "shared")
 
-    # Each candidate is checked from its smaller side.
-    sides = prefixes.withColumn("side", F.struct("size", "owner"))
-    candidates = _meetings(sides, sides).select("x.owner", "y.owner").toDF("probe", "other")
+
+def _large_set_overlaps(members: DataFrame, is_large: Column) -> DataFrame:
+    """Count the units of each pair that includes a large set, by joins from its smaller side."""
+    sides = members.where("in_prefix").withColumn("side", F.struct("size", "owner"))
+    candidates = _meetings(sides, sides.where(is_large)).select("x.owner", "y.owner").toDF("probe", "other")
     return (
         _common_tokens(candidates.distinct(), members)
         .groupBy(F.least("probe", "other").alias("a"), F.greatest("probe", "other").alias("b"))
         .agg(F.count_distinct("unit").alias("shared"))
-        .where(F.col("shared") >= at_least)
     )
 
 
-def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """The pairs ``a < b`` of sets with a Jaccard ``similarity`` of at least ``threshold``."""
+def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1, max_crowd: int | None = None) -> DataFrame:
+    """The pairs ``a < b`` of sets with a Jaccard ``similarity`` of at least ``threshold``.
+
+    With ``max_crowd``, the owners of a token that more sets than that have are never paired up.
+    Sets that share nothing but such tokens meet in MinHash bands instead, which miss one such pair
+    in a hundred at the threshold and fewer above it. All other pairs and all counts stay exact.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1: {threshold}")
     # Whole numbers keep pairs that lie exactly on the threshold.
@@ -64,22 +111,30 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1) -> Da
     members = materialize(_with_crowd(members))
     # Of a qualifying pair, the smaller set shares a larger part of itself, so its prefix is shorter.
     shares = {"as_smaller": (2 * top, top + bottom), "as_larger": (top, bottom)}
-    sets = _prefix_cuts(members, shares).where(F.col("size") >= min_size)
+    sets = _prefix_cuts(members, shares, max_crowd).where(F.col("size") >= min_size)
     placed = materialize(join_summary(members.where("crowd > 1"), sets, "owner"))
 
-    def prefix(role: str) -> DataFrame:
-        side = F.struct("size", "owner", f"{role}.cut", f"{role}.suffix")
-        return placed.where(f"crowd <= {role}.cut").withColumn("side", side)
+    def side(role: str) -> Column:
+        return F.struct("size", "owner", f"{role}.cut", f"{role}.suffix")
+
+    prefixes = [placed.where(f"crowd <= {role}.cut").withColumn("side", side(role)) for role in shares]
+    met = _meetings(*prefixes).withColumn("shared", F.lit(1))
+    shortened = placed.where("as_larger.is_shortened")
+    if max_crowd is not None and not shortened.isEmpty():
+        summaries = shortened.select("owner", "size", *shares).distinct()
+        bands = _minhash_bands(join_summary(members, summaries, "owner", "left_semi"), threshold)
+        bands = materialize(_with_crowd(bands).where("crowd > 1").join(summaries, "owner"))
+        banded = [bands.where(f"{role}.is_shortened").withColumn("side", side(role)) for role in shares]
+        met = met.union(_meetings(*banded).withColumn("shared", F.lit(0)))
 
     # Common tokens that did not meet lie beyond the earlier cut, in that side's suffix.
     is_x_cut_first = F.col("x.cut") <= F.col("y.cut")
     probe = F.when(is_x_cut_first, F.col("x")).otherwise(F.col("y"))
     other = F.when(is_x_cut_first, F.col("y")).otherwise(F.col("x"))
     candidates = materialize(
-        _meetings(prefix("as_smaller"), prefix("as_larger"))
-        .where(suffices(F.col("x.size")))
+        met.where(suffices(F.col("x.size")))
         .groupBy("x", "y")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
         .where(suffices(F.col("shared") + probe["suffix"]))
     )
     probes = candidates.withColumns({"probe": probe["owner"], "other": other["owner"]})
@@ -104,20 +159,40 @@ def _with_crowd(members: DataFrame) -> DataFrame:
     return join_summary(members, members.groupBy("token").agg(F.count("*").alias("crowd")), "token")
 
 
-def _prefix_cuts(members: DataFrame, shares: Mapping[str, tuple[int, int]]) -> DataFrame:
+def _minhash_bands(members: DataFrame, threshold: float) -> DataFrame:
+    """Memberships with one ``token`` per band of each owner's MinHash signature."""
+    band_misses = max(1 - threshold**_BAND_ROWS, _BAND_MISSES)
+    bands = math.ceil(math.log(_BAND_MISSES) / math.log(band_misses))
+    minima = [F.min(F.xxhash64("code", "band", F.lit(row))) for row in range(_BAND_ROWS)]
+    return (
+        members.select("owner", F.xxhash64("token").alias("code"))
+        .sortWithinPartitions("owner")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*minima).alias("token"))
+        .drop("band")
+    )
+
+
+def _prefix_cuts(members: DataFrame, shares: Mapping[str, tuple[int, int]], max_crowd: int | None) -> DataFrame:
     """Per owner, its ``size`` and, for each named fraction, where a suffix shorter than that begins.
 
     That is a struct of the ``suffix`` length and the largest crowd before it, ``cut``. It is found
-    on a histogram of crowds, so no set is ever sorted.
+    on a histogram of crowds, so no set is ever sorted. A prefix that would reach beyond ``max_crowd``
+    ``is_shortened`` to end there.
     """
     owner = Window.partitionBy("owner")
     above = F.sum("count").over(owner.orderBy(F.desc("crowd"))) - F.col("count")
+    last_cut = F.lit(max_crowd).cast("long")
+    beyond = F.sum(F.when(F.col("crowd") > last_cut, F.col("count")))
 
     def longest_suffix(top: int, bottom: int) -> Column:
         is_short = F.col("suffix") * bottom < F.col("size") * top
+        cut = F.min(F.when(is_short, F.col("crowd")))
         return F.struct(
-            F.min(F.when(is_short, F.col("crowd"))).alias("cut"),
-            F.max(F.when(is_short, F.col("suffix"))).alias("suffix"),
+            F.least(cut, last_cut).alias("cut"),
+            F.greatest(F.max(F.when(is_short, F.col("suffix"))), beyond).alias("suffix"),
+            (cut > last_cut).alias("is_shortened"),
         )
 
     return (
@@ -134,7 +209,10 @@ def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
     tiles = F.ceil(F.col("crowd") / _TILE)
     left = smaller.select("token", F.pmod(F.xxhash64("owner"), tiles), "side")
     right = larger.select("token", F.explode(F.sequence(F.lit(0), tiles - 1)), "side")
-    met = left.toDF("token", "tile", "x").join(right.toDF("token", "tile", "y"), ["token", "tile"])
+    # A tile is small but much work, so adaptive execution must not merge tasks by their bytes.
+    tasks = int(smaller.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.toDF("token", "tile", "x").repartition(tasks, "token", "tile")
+    met = left.join(right.toDF("token", "tile", "y").hint("merge"), ["token", "tile"])
     return met.where("x < y AND x.owner <> y.owner").select("x", "y")
 
 

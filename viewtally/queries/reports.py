@@ -122,7 +122,7 @@ def co_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of videos with strongly overlapping audiences. The search misses none."""
+    """The pairs of videos with strongly overlapping audiences, but for a few that only heavy users share."""
     return similarity.similar_audiences(_events(spark, data_dir))
 
 
