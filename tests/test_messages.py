@@ -124,6 +124,23 @@ def test_long_strings_are_checked_whole(spark):
     assert errors(spark, [fine, overflowing]) == [None, "malformed_json"]
 
 
+def test_payloads_beyond_the_limits_of_the_parser_are_judged_like_others(spark):
+    def nested(core, levels=1200):
+        return '[{"a":' * (levels // 2) + core + "}]" * (levels // 2)
+
+    key, digits = "k" * 60_000, "3" * 1200
+    fine = [f'"x":{nested("1")}', f'"x":-0.{digits}', f'"{key}" :1,"{key}s":2', f'"x":{nested("[]", 40_000)}']
+    fine += ['"x":' + nested('["]]", {}, [1], ' + nested("null") + "]", levels) for levels in (496, 498, 998)]
+    broken = [f'"x":{nested(core)}' for core in ("", "1,", '{"b":1,"b":2}', "[1}", "1e999", "1[]", '"open')]
+    broken += [f'"x":{nested("1")[:-1]}', f'"x":{nested("1")}}},[{{"y":1', f'"x":0{digits}', f'"x":{digits}']
+    broken += [f'"{key}":1,"\\u006b{key[1:]}":2', f'"{key}\n":1', f'"{key}\\x":1', f'"x":0.{digits}.1']
+    bodies = [payload()[:-1] + f",{extra}}}".encode() for extra in fine + broken]
+    assert errors(spark, bodies) == [None] * len(fine) + ["malformed_json"] * len(broken)
+
+    precise = payload()[:-1] + f',"watch_time":0.{digits}}}'.encode()
+    assert messages.parse_events(deliveries(spark, [precise])).first().watch_time == 1 / 3
+
+
 def test_parsing_coerces_nothing(spark):
     values = [7, 7.0, 7.5, "7", True, None, 2**63 - 1, 2**63]
     bodies = [payload(event_timestamp=value, user_id=value, watch_time=value) for value in values]

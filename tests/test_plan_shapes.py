@@ -39,7 +39,9 @@ def test_the_hourly_rollup_is_one_narrow_scan_and_two_shuffles(spark, small_dir,
 
 def test_a_payload_is_parsed_once_whatever_filters_follow(spark, small_dir, plan):
     likes = messages.valid_events(spark, small_dir).where("event_type = 'like'")
-    assert plan(likes).count("parseJson") == 1
+    (parsing,) = [step for step in plan(likes).splitlines() if "parseJson" in step]
+    always, if_long_and_refused = re.split(r"CASE WHEN \(octet_length\(text#\d+\) > 1000\)", parsing)
+    assert always.count("parseJson") == if_long_and_refused.count("parseJson") == 1
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_dir, plan):

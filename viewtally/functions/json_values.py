@@ -8,6 +8,8 @@ is only ever extracted after its JSON type has been checked.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewtally.functions.oversized_json import ALWAYS_PARSABLE_BYTES, within_parser_limits
+
 # The first three letters of a variant's SQL type, and the JSON type they stand for.
 _JSON_TYPES = {
     "STR": "string",
@@ -36,9 +38,15 @@ def parse_sealed(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. Inside the array,
     trailing text is either a syntax error or pushes the digest out of second place, and no text
-    can forge its own digest.
+    can forge its own digest. A long text that fails is tried again within the parser's limits.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha1(text), F.lit('"]')))
+
+    def parse_array(listed: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), listed, F.lit("]")))
+
+    seal = F.concat(F.lit(',"'), F.sha1(text), F.lit('"'))
+    retry = F.when(F.octet_length(text) > ALWAYS_PARSABLE_BYTES, parse_array(within_parser_limits(text, seal)))
+    return F.coalesce(parse_array(F.concat(text, seal)), retry)
 
 
 def unseal(sealed: Column, text: Column) -> Column:

@@ -4,6 +4,7 @@ Every function works on batch and streaming frames alike, and no payload can mak
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,18 @@ def with_document(rows: DataFrame, payload: str = "payload") -> DataFrame:
     """
     return (
         rows.withColumn("text", utf8_text(F.col(payload)))
-        .withColumn("sealed", parse_sealed(F.col("text")))
+        .withColumn("sealed", _sealed_text())
         .withColumn("document", computed_once(unseal(F.col("sealed"), F.col("text"))))
         .drop("sealed")
     )
 
 
+@cache
+def _sealed_text() -> Column:
+    """Building this large expression takes longer than parsing a small batch, so it is kept."""
+    return parse_sealed(F.col("text"))
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """The fields of every payload as typed columns, without judging their values.
 
