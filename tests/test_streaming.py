@@ -197,6 +197,21 @@ def test_milestones_move_forward_and_back(spark, warehouse, tmp_path, monkeypatc
     assert_same_rows(job.sizes.read(), [(A, 199)])
 
 
+def test_a_milestone_is_ranked_among_recent_arrivals_only(spark, warehouse, tmp_path, monkeypatch):
+    feed, job = Feed(spark, tmp_path, "raw_events"), viewers.ViewerMilestones(warehouse)
+    later = at("10:00", "2024-01-09")
+    early_views = [event(A, TEN + n * SECOND, user=f"u{n}") for n in range(1, 95)]
+    job.catch_up(feed.add([*early_views, event(A, later + 2 * SECOND, user="backdated")]))
+    job.catch_up(feed.add([event(A, TEN, user="backdated")]))
+
+    ranked, first_arrivals = [], viewers.first_arrivals
+    monkeypatch.setattr(viewers, "first_arrivals", lambda rows: ranked.append(rows.count()) or first_arrivals(rows))
+    job.catch_up(feed.add([event(A, later + n * SECOND, user=f"new{n}") for n in range(1, 9)]))
+    assert_same_rows(job.table.read(), [(A, 10, TEN + 9 * SECOND), (A, 100, later + 5 * SECOND)])
+    # The eight newcomers and both times of the backdated viewer, but none of the other 94.
+    assert ranked == [10]
+
+
 def test_a_failing_handler_gets_its_messages_again_after_a_restart(spark, warehouse, tmp_path):
     source = Feed(spark, tmp_path, "event_messages").add([message(1, b"7"), message(2, None)])
     deliveries = []

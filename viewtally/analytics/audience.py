@@ -86,15 +86,20 @@ def highest_milestone(viewers: Column) -> Column:
 
 
 def milestones(arrivals: DataFrame) -> DataFrame:
-    """From :func:`first_arrivals`, when each video had its 10th, 100th, ... viewer."""
+    """From :func:`first_arrivals`, when each video had its 10th, 100th, ... viewer.
 
-    def ranks_of(viewers: Column) -> Column:
-        return F.map_from_arrays(_milestones_within(viewers), _milestones_within(viewers))
+    Each row also has the ``size`` of its video's whole audience. The arrivals before some instant
+    may be left out, and with them the milestones that they reached.
+    """
+
+    def ranks_of(given: Column) -> Column:
+        reached, left_out = _milestones_within(F.col("key.size")), F.col("key.size") - given
+        return F.map_from_arrays(reached, F.transform(reached, lambda milestone: milestone - left_out))
 
     found = values_at_ranks(
-        arrivals, ["video_id"], "received_at", lambda time: floor_to(time, MINUTE), ranks_of
+        arrivals, ["video_id", "size"], "received_at", lambda time: floor_to(time, MINUTE), ranks_of
     )
-    return found.toDF("video_id", "milestone", "reached_at")
+    return found.drop("size").toDF("video_id", "milestone", "reached_at")
 
 
 def _milestones_within(viewers: Column) -> Column:

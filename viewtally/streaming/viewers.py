@@ -1,6 +1,6 @@
 """Streaming jobs that follow individual viewers, however late their events come."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,9 @@ from viewtally.analytics.reactions import in_match_slots, match_in_slots, views_
 from viewtally.analytics.sessions import merge_stretches, stretches
 from viewtally.defaults import SESSION_GAP, WINDOW_SIZE
 from viewtally.functions.events import is_counted_view, is_identified
+from viewtally.functions.times import from_micros, instant
 from viewtally.operators.events import only_videos
+from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import cached, materialize
 from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
@@ -91,7 +93,7 @@ class ViewerMilestones(StreamJob):
     Spark's state store keeps each viewer's first arrival, so large audiences call for its RocksDB
     provider. The journal gets a viewer when they join an audience and again if they turn out to have
     joined earlier. It is read only when an audience passes a milestone or gains someone from before
-    its last one.
+    its last one, and then only as far back as the batch itself reaches.
     """
 
     output_mode = "update"
@@ -101,6 +103,8 @@ class ViewerMilestones(StreamJob):
         joins = record(video_id=STRING, user_id=STRING, received_at=TIMESTAMP, is_new=BOOLEAN)
         self.journal = Journal(warehouse, name, joins, "received_at", ["video_id"])
         self.sizes = warehouse.keyed_table(f"{name}_sizes", record(video_id=STRING, size=BIGINT), ["video_id"])
+        arrival = record(video_id=STRING, user_id=STRING, received_at=TIMESTAMP)
+        self._backdated = warehouse.keyed_table(f"{name}_backdated", arrival, ["video_id", "user_id"])
         self.table = warehouse.keyed_table(name, MILESTONES, ["video_id", "milestone"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -119,9 +123,20 @@ class ViewerMilestones(StreamJob):
         if not self.sizes.has_commit(load_id):
             grown = growth.join(self.sizes.read(), "video_id", "left")
             self.sizes.upsert(grown.selectExpr("video_id", "coalesce(size, 0) + new AS size"), load_id)
+        backdated = fresh.where("NOT is_new").select(*self._backdated.schema.names)
+        if not backdated.isEmpty():
+            self._backdated.upsert(backdated, load_id)
         due = materialize(self._due_videos(growth))
-        if not due.isEmpty():
-            self.table.upsert(milestones(first_arrivals(only_videos(self.journal.table.read(), due))), load_id)
+        since = due.select(F.unix_micros(F.min("earliest"))).first()[0]
+        if since is not None:
+            self.table.upsert(milestones(self._arrivals_since(from_micros(since), due)), load_id)
+
+    def _arrivals_since(self, since: datetime, videos: DataFrame) -> DataFrame:
+        """Who joined these audiences from ``since`` on, without those who were later found to be earlier."""
+        logged = self.journal.table.read_between(since, datetime.max).select(*self._backdated.schema.names)
+        arrivals = first_arrivals(only_videos(logged.union(self._backdated.read()), videos))
+        recent = arrivals.where(F.col("received_at") >= instant(since))
+        return join_summary(recent, videos.select("video_id", "size"), "video_id")
 
     def _due_videos(self, growth: DataFrame) -> DataFrame:
         """The videos whose milestones may have changed."""
