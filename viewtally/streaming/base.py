@@ -102,6 +102,7 @@ class Journal:
         self._time = time
         self._warehouse, self._job = warehouse, job
         self._trimmed = Horizon(warehouse.spark, f"{self.table.location}/_trimmed")
+        self._had_other_loads = False
 
     @property
     def overdue(self) -> DayTable:
@@ -129,8 +130,10 @@ class Journal:
         return self.table.read_load(load_id)
 
     def has_other_loads(self, *load_ids: str) -> bool:
-        """Whether any other micro-batch has left rows. Asks the catalog only."""
-        return any(partition.load_id not in load_ids for partition in self.table.partitions())
+        """Whether any other micro-batch may have left rows. The catalog is asked only until one has."""
+        if not self._had_other_loads:
+            self._had_other_loads = any(partition.load_id not in load_ids for partition in self.table.partitions())
+        return self._had_other_loads
 
     def record_and_complete(
         self,
