@@ -164,3 +164,10 @@ def test_a_long_history_relates_each_video_to_its_neighbours_in_time(spark):
     history = spark.range(25_000).selectExpr("'u' AS user_id", "id AS video_id", "timestamp_seconds(id) AS found_at")
     distances = related_videos(history, 5, None).selectExpr("abs(video_id - related) AS apart").groupBy("apart").count()
     assert dict(distances.collect()) == {apart: 2 * (25_000 - apart) for apart in range(1, 6)}
+
+
+def test_a_fit_that_has_not_converged_is_refused(events):
+    with pytest.raises(RuntimeError, match="no convergence"):
+        segments.viewer_segments(events, max_passes=1)
+    with pytest.raises(RuntimeError, match="no convergence"):
+        likes.predict_likes(events, MODEL_SPLIT.date(), max_passes=1)

@@ -31,11 +31,12 @@ def like_examples(events: DataFrame) -> DataFrame:
     )
 
 
-def predict_likes(events: DataFrame, split: date) -> DataFrame:
+def predict_likes(events: DataFrame, split: date, max_passes: int = 500) -> DataFrame:
     """The ``like_probability`` of every example from ``split`` on, learnt from those before it.
 
     A logistic regression on the user's and the video's earlier like rates, the number of plays,
-    and the watch time, both as such and against what is usual for the video.
+    and the watch time, both as such and against what is usual for the video. Raises if the fit
+    has not converged after ``max_passes``.
     """
     examples = materialize(like_examples(events))
     training = examples.where(F.col("event_date") < split)
@@ -60,7 +61,9 @@ def predict_likes(events: DataFrame, split: date) -> DataFrame:
             array_to_vector(F.array(*_features(base_rate, in_training=True))).alias("features"),
             F.col("liked").cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=1e-4, maxIter=30).fit(materialize(labelled))
+        model = LogisticRegression(regParam=1e-4, maxIter=max_passes + 1).fit(materialize(labelled))
+        if model.summary.totalIterations > max_passes:
+            raise RuntimeError(f"no convergence within {max_passes} passes")
         weighted = zip(model.coefficients.toArray().tolist(), _features(base_rate, in_training=False))
         log_odds = sum((weight * feature for weight, feature in weighted), F.lit(model.intercept))
         probability = 1 / (1 + F.exp(-log_odds))

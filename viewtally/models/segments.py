@@ -11,10 +11,11 @@ from viewtally.plans.reuse import materialize
 _TRAITS = ("views", "reactions", "mean_watch")
 
 
-def viewer_segments(events: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+def viewer_segments(events: DataFrame, segments: int = 8, seed: int = 1, max_passes: int = 500) -> DataFrame:
     """Every identified user's traits and ``segment``, by k-means on the traits' logarithms.
 
-    Segments are numbered from the one with the fewest views upwards.
+    Segments are numbered from the one with the fewest views upwards. Raises if the centres are
+    still moving after ``max_passes``.
     """
     watched = F.when(is_view() & (F.col("watch_time") > 0), F.col("watch_time"))
     users = materialize(
@@ -32,7 +33,9 @@ def viewer_segments(events: DataFrame, segments: int = 8, seed: int = 1) -> Data
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=5e-3).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_passes + 1, tol=5e-3).fit(points)
+    if model.summary.numIter > max_passes:
+        raise RuntimeError(f"no convergence within {max_passes} passes")
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")
