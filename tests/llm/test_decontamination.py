@@ -1,5 +1,6 @@
 """Planted benchmark items, and the Hamming search against comparing every window."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ from tests.llm.texts import documents, in_any_order, invented_words, odd_rows, p
 from viewtally.llm.decontamination import (
     LeakSearch,
     benchmark_items,
+    block_flips,
     candidate_windows,
     drop_contaminated,
     find_leaks,
@@ -40,6 +42,18 @@ def test_copies_of_every_length_are_found_at_every_alignment(spark):
     assert in_any_order(leaks) == in_any_order(expected)
 
 
+def test_nearly_all_copies_with_a_changed_added_or_missing_word_are_found(spark):
+    rng = random.Random(9)
+    items = [invented_words(rng, length) for length in range(30, 60)]
+    rows = []
+    for words, (added, removed) in itertools.product(items * 3, [(1, 1), (1, 0), (0, 1)]):
+        at = rng.randrange(len(words))
+        edited = " ".join(words[:at] + ["changed"] * added + words[at + removed :])
+        rows.append((len(rows), f"{prose(rng, rng.randint(10, 30))} {edited} {prose(rng, 10)}"))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    assert find_leaks(documents(spark, rows), benchmark).count() >= 0.97 * len(rows)
+
+
 def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     rng = random.Random(7)
     # Few distinct words put many windows near the radius.
@@ -57,6 +71,14 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     assert set(in_any_order(found.select("distance", "opening"))) == {each for each in distances if each[0] <= 7}
 
 
+@pytest.mark.parametrize("radius", range(13))
+def test_the_allowances_of_the_blocks_cover_the_radius_and_no_more(radius):
+    allowances = [max((mask.bit_count() for mask in masks), default=-1) for masks in block_flips(radius)]
+    spreads = itertools.product(range(5), repeat=len(allowances))
+    missed = [sum(spread) for spread in spreads if all(bits > most for bits, most in zip(spread, allowances))]
+    assert min(missed) == radius + 1
+
+
 def test_verification_weighs_shingles_and_rejects_look_alikes(spark):
     rng = random.Random(8)
     # Unweighted, this instruction alone would pass for any of the items that begin with it.

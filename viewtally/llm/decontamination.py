@@ -6,9 +6,9 @@
   one window of a verbatim copy is always at distance 0. The widest shape has 96 words.
 * **Fingerprints.** A bit is set if most of the window's word hashes have it. The 60 tallies are
   packed into as few numbers as hold them, and those of a chunk are the sums of its two halves.
-* **Search.** Two fingerprints within the radius differ by at most a quarter of it in one of their
-  four 15-bit blocks (Norouzi et al., 2012). The index lists all such variants of the items' blocks,
-  so an equi-join finds every fingerprint within the radius.
+* **Search.** The radius is dealt out over four 15-bit blocks, so that two fingerprints within it
+  keep to the allowance of at least one block (Norouzi et al., 2012). The index lists all such variants
+  of the items' blocks, so an equi-join finds every fingerprint within the radius.
 * **Verification.** A hit aligns the item with a passage of its own size. The similarity is the
   weighted share of the item's shingles in that passage. Shingles that many items have, such as a
   common instruction, weigh less.
@@ -182,15 +182,21 @@ def _block_keys(fingerprint: str) -> Column:
     return F.array(*map(key, range(_BLOCKS)))
 
 
+def block_flips(radius: int) -> list[list[int]]:
+    """Per block, the masks of the differences to index. Exceeding all four takes ``radius + 1`` bits."""
+    allowances = [(radius - block) // _BLOCKS for block in range(_BLOCKS)]
+    return [[mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= most] for most in allowances]
+
+
 def _shape() -> Column:
     return (F.col("stride") * (_MOST_CHUNKS + 1) + F.col("chunks")).alias("shape")
 
 
 def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The windows within the radius of an item's, whose passage from word ``opening`` has enough of its words."""
-    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= search.radius // _BLOCKS]
+    flips = block_flips(search.radius)
     windows = materialize(_item_windows(items))
-    parts = max(math.ceil(windows.count() * _BLOCKS * len(flips) / search.index_rows), 1)
+    parts = max(math.ceil(windows.count() * sum(map(len, flips)) / search.index_rows), 1)
     shapes = sorted(map(tuple, items.select("stride", "chunks").distinct().collect())) or [(2, 1)]
     probes = _document_windows(docs, shapes).withColumn("block", F.explode(_block_keys("fingerprint")))
     opening = F.greatest(F.col("start") - F.col("offset") - search.slack_words, F.lit(0))
@@ -201,8 +207,8 @@ def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) ->
         wordings = items.where(is_in_part).select("item", "length", "spare_words", F.col("words").alias("wording"))
         index = (
             windows.where(is_in_part)
-            .withColumn("exact", F.explode(_block_keys("wanted")))
-            .withColumn("flip", F.explode(F.lit(flips)))
+            .select("*", F.posexplode(_block_keys("wanted")).alias("number", "exact"))
+            .withColumn("flip", F.explode(F.lit(flips)[F.col("number")]))
             .select(F.expr("exact ^ flip AS block"), "wanted", "item", "offset")
         )
         # Finishing a part before the next keeps only one index in use at a time.
