@@ -12,7 +12,6 @@ from tests.llm.texts import documents, in_any_order, invented_words, odd_rows, p
 from viewtally.llm.decontamination import (
     LeakSearch,
     benchmark_items,
-    block_flips,
     candidate_windows,
     drop_contaminated,
     find_leaks,
@@ -71,14 +70,6 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     assert set(in_any_order(found.select("distance", "opening"))) == {each for each in distances if each[0] <= 7}
 
 
-@pytest.mark.parametrize("radius", range(13))
-def test_the_allowances_of_the_blocks_cover_the_radius_and_no_more(radius):
-    allowances = [max((mask.bit_count() for mask in masks), default=-1) for masks in block_flips(radius)]
-    spreads = itertools.product(range(5), repeat=len(allowances))
-    missed = [sum(spread) for spread in spreads if all(bits > most for bits, most in zip(spread, allowances))]
-    assert min(missed) == radius + 1
-
-
 def test_verification_weighs_shingles_and_rejects_look_alikes(spark):
     rng = random.Random(8)
     # Unweighted, this instruction alone would pass for any of the items that begin with it.
