@@ -1,6 +1,7 @@
 """The models on held-out data: better than the obvious guess, and blind to the future."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.rows import at, event, frame, write_tables
+from tests.rows import at, event, frame, literal, write_tables
 from viewtally.functions.times import DAY, HOUR, SECOND, instant
 from viewtally.models import communities, forecast, likes, recommend, segments, suspicion, watch_time
 from viewtally.operators.history import daily_totals
-from viewtally.models.recommend import related_videos
 from viewtally.queries import models as model_queries
 from viewtally.queries.catalog import all_queries
 from viewtally.queries.instants import FORECAST_START, MODEL_SPLIT
@@ -93,6 +93,26 @@ def test_every_user_gets_ten_unseen_videos_or_all_there_are(spark):
         assert mine.score.is_monotonic_decreasing
 
 
+def test_reading_lists_from_the_top_gives_the_best_of_all_votes(spark):
+    rng = random.Random(5)
+    # Whole-number weights that fall off quickly give both clear winners and many ties.
+    lists = {
+        video: {other: int(rng.paretovariate(0.8)) for other in rng.sample(range(60), rng.choice([1, 3, 16, 17, 55]))}
+        for video in range(55)
+    }
+    seen = {user: rng.sample(range(60), rng.choice([1, 2, 3, 8, 58])) for user in range(120)}
+    expected = []
+    for user, own in seen.items():
+        votes = sum((Counter(lists.get(video)) for video in own), Counter())
+        best = sorted(votes.keys() - own, key=lambda video: (-votes[video], video))[:3]
+        expected += [(user, video, votes[video], rank) for rank, video in enumerate(best, 1)]
+
+    history = literal(spark, "user_id long, video_id long", [(user, video) for user in seen for video in seen[user]])
+    weights = [(video, *entry) for video in lists for entry in lists[video].items()]
+    related = literal(spark, "video_id long, related long, weight long", weights)
+    assert_same_rows(recommend.best_unseen(history, related, limit=3, depth=2), expected)
+
+
 def test_forecasts_beat_last_week_without_seeing_this_one(spark, medium_dir):
     history = read_input(spark, medium_dir, "hourly_history")
     predicted = forecast.forecast_daily_views(history, FORECAST_START)
@@ -162,7 +182,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, name):
 
 def test_a_long_history_relates_each_video_to_its_neighbours_in_time(spark):
     history = spark.range(25_000).selectExpr("'u' AS user_id", "id AS video_id", "timestamp_seconds(id) AS found_at")
-    distances = related_videos(history, 5, None).selectExpr("abs(video_id - related) AS apart").groupBy("apart").count()
+    related = recommend.related_videos(history, 5)
+    distances = related.selectExpr("abs(video_id - related) AS apart").groupBy("apart").count()
     assert dict(distances.collect()) == {apart: 2 * (25_000 - apart) for apart in range(1, 6)}
 
 

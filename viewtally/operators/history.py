@@ -6,13 +6,13 @@ again. Countries are the highest hourly value and the two ratios are unweighted
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.events import is_view, total
+from viewtally.functions.events import total
 from viewtally.functions.times import HOUR, between, event_date, hour_start, instant, ticks
 from viewtally.operators.events import VideoIds, only_videos
-from viewtally.operators.metrics import as_tallies, hourly_counts, hourly_metrics, standard_metrics
+from viewtally.operators.metrics import as_tallies, hourly_counts, standard_metrics
 from viewtally.plans.intervals import join_ranges
 from viewtally.schemas import HOURLY_MEASURES, METRICS, RATIOS
 
@@ -200,29 +200,27 @@ def daily_series_filled(history: DataFrame) -> DataFrame:
 def definition_gaps(events: DataFrame) -> DataFrame:
     """Per video and day, the true daily figures next to those combined from hourly rows."""
     keys = ["video_id", "event_date"]
-    dated = events.select("*", event_date())
-    plays = dated.groupBy(*keys).agg(F.count_if(is_view()).alias("plays"))
-    daily = standard_metrics(as_tallies(dated), keys)
-    combined = (
-        hourly_metrics(events)
-        .groupBy("video_id", event_date("hour_start"))
-        .agg(
-            F.sum("unique_views").alias("summed_viewers"),
-            F.max("countries_reached").alias("max_countries"),
-            F.avg("engagement_rate").alias("mean_engagement"),
-        )
-    )
+    # An event counts for its hour and for the whole day, which has no hour.
+    periods = F.explode(F.array(F.hour("event_timestamp"), F.lit(None))).alias("hour")
+    # At one second per view, the watch time is the number of plays.
+    tallies = as_tallies(events.withColumn("watch_time", F.lit(1.0))).select("*", event_date(), periods)
+
+    def daily(measure: str) -> Column:
+        return F.max(F.when(F.col("hour").isNull(), F.col(measure)))
+
+    def hourly(measure: str) -> Column:
+        return F.when(F.col("hour").isNotNull(), F.col(measure))
+
     return (
-        plays.join(daily, keys)
-        .join(combined, keys)
-        .select(
-            *keys,
-            "plays",
-            F.col("unique_views").alias("daily_viewers"),
-            "summed_viewers",
-            F.col("countries_reached").alias("daily_countries"),
-            "max_countries",
-            F.col("engagement_rate").alias("daily_engagement"),
-            "mean_engagement",
+        standard_metrics(tallies, [*keys, "hour"])
+        .groupBy(*keys)
+        .agg(
+            daily("total_watch_time").cast("bigint").alias("plays"),
+            daily("unique_views").alias("daily_viewers"),
+            F.sum(hourly("unique_views")).alias("summed_viewers"),
+            daily("countries_reached").alias("daily_countries"),
+            F.max(hourly("countries_reached")).alias("max_countries"),
+            daily("engagement_rate").alias("daily_engagement"),
+            F.avg(hourly("engagement_rate")).alias("mean_engagement"),
         )
     )

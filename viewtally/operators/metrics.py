@@ -121,7 +121,11 @@ def trailing_hour_metrics(events: DataFrame, run_ts: datetime | None = None) ->
         runs = in_hour.withColumn("run_ts", instant(run_ts))
 
     keys = ["video_id", "run_ts"]
-    members = _per_member(as_tallies(runs), keys, ["user_id", "country_code", *DIMENSIONS.values()])
+
+    def summary(columns: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+        members = _per_member(as_tallies(runs), keys, columns)
+        return members.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+
     per_user = F.col("by_user_id")
     counts = {
         "unique_views": F.count_if(per_user & F.col("viewed")),
@@ -132,11 +136,9 @@ def trailing_hour_metrics(events: DataFrame, run_ts: datetime | None = None) ->
     }
     maps = {f"{name}_breakdown": _events_by(column) for name, column in DIMENSIONS.items()}
     rate = ratio("likes", "unique_views").alias("engagement_rate")
-    return (
-        members.groupBy(*keys)
-        .agg(*[aggregate.alias(name) for name, aggregate in (counts | maps).items()])
-        .select(*keys, F.struct(*counts, rate, *maps).alias("metrics"))
-    )
+    # Building maps rules out hash aggregation, so the many per-user rows stay away from them.
+    both = summary(["user_id", "country_code"], counts).join(summary(list(DIMENSIONS.values()), maps), keys)
+    return both.select(*keys, F.struct(*counts, rate, *maps).alias("metrics"))
 
 
 def flatten_trailing(nested: DataFrame) -> DataFrame:
