@@ -16,6 +16,7 @@ from viewtally.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    index_parts,
 )
 
 ITEMS = "item_id long, text string"
@@ -70,6 +71,13 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     assert set(in_any_order(found.select("distance", "opening"))) == {each for each in distances if each[0] <= 7}
 
 
+def test_no_part_of_the_index_outgrows_its_bound_even_for_one_long_item(spark):
+    items = benchmark_items(table(spark, [(1, prose(random.Random(3), 3095))], ITEMS), LeakSearch())
+    offsets = [[row.offset for row in part.collect()] for part in index_parts(items, capacity=1000)]
+    assert max(map(len, offsets)) <= 1000
+    assert sorted(itertools.chain(*offsets)) == list(range(3000))
+
+
 def test_verification_weighs_shingles_and_rejects_look_alikes(spark):
     rng = random.Random(8)
     # Unweighted, this instruction alone would pass for any of the items that begin with it.

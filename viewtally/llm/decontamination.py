@@ -189,19 +189,17 @@ def _shape() -> Column:
 def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The windows within the radius of an item's, whose passage from word ``opening`` has enough of its words."""
     flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= search.radius // _BLOCKS]
-    windows = materialize(_item_windows(items))
-    parts = max(math.ceil(windows.count() * _BLOCKS * len(flips) / search.index_rows), 1)
+    parts = index_parts(items, max(search.index_rows // (_BLOCKS * len(flips)), 1))
     shapes = sorted(map(tuple, items.select("stride", "chunks").distinct().collect())) or [(2, 1)]
     probes = _document_windows(docs, shapes).withColumn("block", F.explode(_block_keys("fingerprint")))
     opening = F.greatest(F.col("start") - F.col("offset") - search.slack_words, F.lit(0))
     passage = F.slice("words", opening + 1, F.col("length") + 2 * search.slack_words)
 
-    def search_part(part: int) -> DataFrame:
-        is_in_part = F.pmod("item", F.lit(parts)) == part
-        wordings = items.where(is_in_part).select("item", "length", "spare_words", F.col("words").alias("wording"))
+    def search_part(windows: DataFrame) -> DataFrame:
+        wordings = items.select("item", "length", "spare_words", F.col("words").alias("wording"))
+        wordings = wordings.join(windows, "item", "left_semi")
         index = (
-            windows.where(is_in_part)
-            .withColumn("exact", F.explode(_block_keys("wanted")))
+            windows.withColumn("exact", F.explode(_block_keys("wanted")))
             .withColumn("flip", F.explode(F.lit(flips)))
             .select(F.expr("exact ^ flip AS block"), "wanted", "item", "offset")
         )
@@ -215,7 +213,25 @@ def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) ->
             .select("key", "item", "distance", opening.alias("opening"), F.array_join(passage, " ").alias("passage"))
         )
 
-    return reduce(lambda some, more: some.union(more), map(search_part, range(parts)))
+    return reduce(lambda some, more: some.union(more), map(search_part, parts))
+
+
+def index_parts(items: DataFrame, capacity: int) -> list[DataFrame]:
+    """The items' windows in parts that were counted to hold at most ``capacity`` each.
+
+    Windows are dealt in short runs, so a very long item spreads over several parts.
+    """
+    windows = materialize(_item_windows(items))
+    run = F.xxhash64("item", F.floor(F.col("offset") / math.ceil(capacity / 64)))
+
+    def part_of(parts: int) -> Column:
+        return F.pmod(run, F.lit(parts))
+
+    parts, largest = 1, windows.count()
+    while largest > capacity:
+        parts = math.ceil(parts * largest / capacity)
+        (largest,) = windows.groupBy(part_of(parts)).count().agg(F.max("count")).first()
+    return [windows.where(part_of(parts) == part) for part in range(parts)]
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
