@@ -82,6 +82,16 @@ def test_odd_rows_come_back_from_ordered_files(spark, tmp_path, name, end_id):
     assert on_disk["start"] == [0, *accumulate(on_disk["n_tokens"][:-1])]
 
 
+def test_crowds_with_one_id_or_none_are_spread_over_files(spark, tmp_path):
+    doc_ids = [None] * 400 + [7] * 400 + list(range(8, 400)) + [2**63 - 2, 2**63 - 1]
+    docs = documents(spark, [(doc_id, "one") for doc_id in reversed(doc_ids)])
+    write_token_files(docs, f"{tmp_path}/ids", tokenizer_file(WORD_TOKENIZER), 1, ids_per_file=200)
+    files = list(map(pq.read_table, sorted(tmp_path.glob("ids/documents/*.parquet"))))
+    on_disk = pa.concat_tables(files).to_pydict()
+    assert max(map(len, files)) < 200
+    assert (on_disk["doc_id"], on_disk["start"]) == (doc_ids, list(range(0, 2 * len(doc_ids), 2)))
+
+
 @pytest.mark.parametrize("rows", [[], [(5, None)]])
 def test_no_documents_or_no_words(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), f"{tmp_path}/ids", tokenizer_file(WORD_TOKENIZER), 1)

@@ -55,8 +55,8 @@ def write_token_files(
 
     ``tokenizer_path`` names a file of the tokenizers library. An empty text is just the end id.
     Every row is written, also a repeated one; rows without an id come first, and equal ids are
-    ordered by their bits. Other columns are ignored. By default, files are about as large as the
-    session's input splits.
+    ordered by their bits within a file. An id with rows for several files is dealt evenly over them.
+    Other columns are ignored. By default, files are about as large as the session's input splits.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -149,7 +149,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
         return [np.diff(offsets) + 1, binary_array(ended, offsets + np.arange(len(offsets)))]
 
     texts = F.make_valid_utf8(whole_text())
-    return derive_columns(docs, [texts], tokenize, "n_tokens long, ids binary", slice_size=_TEXT_SLICE)
+    tokens = derive_columns(docs, [texts], tokenize, "n_tokens long, ids binary", slice_size=_TEXT_SLICE)
+    return tokens.withColumn("salt", F.hash(F.monotonically_increasing_id()))
 
 
 def _id_counts(tokens: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
@@ -175,20 +176,22 @@ def _coded_files(tokens: DataFrame, id_type: np.dtype, code: PerWorker, n_files:
     Ranges and their totals come from the narrow columns alone, so only coded bits are shuffled.
     """
     shares = np.arange(n_files) / n_files
-    bounds = np.unique(tokens.approxQuantile("doc_id", shares.tolist(), 0.1 / n_files)[1:])
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-np.inf))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place")
+    quantiles = tokens.select(place).approxQuantile("place", shares.tolist(), 0.1 / n_files)
+    bounds = np.array([min(int(quantile), 2**63 - 1) for quantile in quantiles[1:]], np.int64)
 
-    def file_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, places.to_numpy()), pa.int32())
+    def file_of(places: pa.Array, salts: pa.Array) -> pa.Array:
+        first, beyond = (np.searchsorted(bounds, places.to_numpy(), side) for side in ("left", "right"))
+        return pa.array(first + salts.to_numpy() % np.maximum(beyond - first, 1), pa.int32())
 
-    def encode(packed: pa.Array, places: pa.Array) -> list:
+    def encode(packed: pa.Array, places: pa.Array, salts: pa.Array) -> list:
         data, offsets = raw_bytes(packed)
         bits, ends, checkpoints, block_offsets = code.get().encode(data.view(id_type), offsets // id_type.itemsize)
-        return [file_of(places), list_array(checkpoints, block_offsets), binary_array(bits, ends)]
+        return [file_of(places, salts), list_array(checkpoints, block_offsets), binary_array(bits, ends)]
 
     # One row per file.
     earlier_files = (
-        tokens.select(F.arrow_udf(file_of, "int")(place).alias("file"), "n_tokens")
+        tokens.select(F.arrow_udf(file_of, "int")(place, "salt").alias("file"), "n_tokens")
         .groupBy("file")
         .agg(F.sum("n_tokens").alias("size"))
         .select("file", F.expr("sum(size) OVER (ORDER BY file) - size AS earlier"))
@@ -196,7 +199,7 @@ def _coded_files(tokens: DataFrame, id_type: np.dtype, code: PerWorker, n_files:
     so_far = Window.partitionBy("file").orderBy("doc_id", "bits").rowsBetween(Window.unboundedPreceding, 0)
     fields = "file int, checkpoints array<long>, bits binary"
     return (
-        derive_columns(tokens, ["ids", place], encode, fields, ["doc_id", "n_tokens"], _CODING_SLICE)
+        derive_columns(tokens, ["ids", place, "salt"], encode, fields, ["doc_id", "n_tokens"], _CODING_SLICE)
         .join(F.broadcast(earlier_files), "file", "left")
         .repartitionById(len(bounds) + 1, "file")
         .withColumn("start", F.col("earlier") + F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
