@@ -6,6 +6,8 @@ and an empty table passes through every stage. Null and empty texts go in the fi
 repeated rows in the third; a row without an id is judged by its text alone.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.llm.corpus import read_table, scratch_path, tokenizer_file
@@ -16,6 +18,7 @@ from viewtally.llm.quality_rules import drop_rule_failures
 from viewtally.llm.queries import PIECE_MODEL, quality_model
 from viewtally.llm.sentence_pieces import encode_pieces
 from viewtally.session import configure
+from viewtally.sources.folders import CommitFolder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    folder = scratch_path(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, handing each result on as Parquet in ``work_dir``.
+
+    By default that is a new subfolder of the shared folder. Given the ``work_dir`` of a stopped run
+    over the same, unchanged tables, it goes on after the last stage that was written in full.
+    """
+    folder = CommitFolder(spark, work_dir or scratch_path(spark, "corpus-pipeline"))
+    results = {result.partition(".")[0]: result for result in folder.committed()}
+    if any(folder.note(result) != sf_dir for result in results.values()):
+        raise ValueError(f"{work_dir} holds a run over other tables than {sf_dir}")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in results:
+            results[name] = f"{name}.{uuid.uuid4().hex}"
+            folder.commit(results[name], stage(spark, docs, sf_dir), note=sf_dir)
+        docs = spark.read.parquet(f"{folder.path}/{results[name]}")
     return docs

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.texts import documents, words_of
@@ -36,3 +37,19 @@ def test_an_empty_corpus_passes_all_stages(spark, small_dir, tmp_path):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert (encoded.columns, encoded.count()) == (["doc_id", "ids", "n_tokens", "round_trip"], 0)
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    conditions = iter(["doc_id < 50", "assert_true(doc_id < 40, 'stopped') IS NULL", "doc_id >= 45"])
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in kept.collect()) == [45, 46, 47, 48, 49]
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, medium_dir, str(tmp_path))
