@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.batches import (
@@ -85,6 +85,20 @@ def fit_quality_model(
     return fit_forest(features, rows["label"].to_numpy(), options)
 
 
+def model_as_table(spark: SparkSession, model: Forest) -> DataFrame:
+    """A model as one row, to be stored like any table and applied to later corpora."""
+    fields = {name: [value] for name, value in vars(model).items()}
+    return spark.createDataFrame(pa.table({**fields, "statistics": [STATISTICS]}))
+
+
+def model_from_table(table: DataFrame) -> Forest:
+    """The inverse of :func:`model_as_table`."""
+    fields = table.first().asDict()
+    if tuple(fields.pop("statistics")) != STATISTICS:
+        raise ValueError("the model was fitted on other statistics; fit it again")
+    return Forest(**{name: np.array(value) if isinstance(value, list) else value for name, value in fields.items()})
+
+
 def quality_score(text: Column, model: Forest) -> Column:
     """From 0 to 1, how likely a text is good. A null text scores like an empty one."""
 
