@@ -46,6 +46,12 @@ def test_from_text_lines_to_history_and_cleanup(spark, warehouse, tmp_path, run,
     run("cleanup", 1, "--as-of", "2024-01-02T11:00")
     assert "deleted 1 events" in capsys.readouterr().out
 
+    run("purge", "--as-of", "2024-01-02T11:00")
+    capsys.readouterr()
+    run("superseded")
+    (folder,) = capsys.readouterr().out.split()
+    assert "/metrics_store/000000000001." in folder
+
 
 def test_options_that_a_job_ignores_are_refused(tmp_path, run):
     with pytest.raises(SystemExit, match="no use for: ttl"):

@@ -179,3 +179,11 @@ def test_a_writer_removes_only_its_own_old_copies(spark, tmp_path):
         table.replace(pairs(spark, a=number), f"own-{number}")
     kept = sorted(folder.name.split(".")[2] for folder in tmp_path.iterdir())
     assert kept == ["earlier-run", "own-2", "own-3"]
+
+
+def test_superseded_folders_are_those_that_a_read_does_not_need(spark, tmp_path):
+    for number in range(3):
+        keyed(spark, tmp_path).replace(pairs(spark, a=number), f"run-{number}")
+    keyed(spark, tmp_path).upsert(pairs(spark, b=1))
+    (tmp_path / "000000000005.0.unfinished").mkdir()
+    assert [path.rpartition(".")[2] for path in keyed(spark, tmp_path).superseded()] == ["run-0", "run-1"]

@@ -266,6 +266,11 @@ class Commands:
         """Remove the expired rows from the metrics store."""
         return purge_expired(self._warehouse.metrics_store(), as_of or utc_now())
 
+    def superseded(self, store: str = "metrics_store") -> None:
+        """List the folders of a metrics store that were replaced and may be removed."""
+        for path in MetricsStore(self._warehouse, name=store).superseded():
+            print(path)
+
     def monitor(
         self,
         source: str,

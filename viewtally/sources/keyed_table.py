@@ -45,7 +45,7 @@ class KeyedTable:
     writer at a time.
 
     A writer removes its own replaced folders one merge later, which gives running readers time to
-    finish. It never removes those of an earlier run.
+    finish. It never removes those of an earlier run; :meth:`superseded` lists them for their owner.
     """
 
     def __init__(
@@ -91,6 +91,12 @@ class KeyedTable:
         """Whether a recent write with this id went through. Streams use it to skip a replay."""
         return any(part.commit_id == commit_id for part in self._parts())
 
+    def superseded(self) -> list[str]:
+        """The paths of the folders that only a reader from before the latest merge can still need."""
+        parts = self._parts()
+        live = self._live_parts()
+        return [f"{self._folder.path}/{part.name}" for part in parts if part not in live]
+
     def replace(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         version = self.next_version()

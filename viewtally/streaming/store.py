@@ -82,6 +82,10 @@ class MetricsStore(StreamJob):
         recent = self.journal.table.read_between(boundary, datetime.max)
         self.table.upsert(self._fold(settled, recent, fresh))
 
+    def superseded(self) -> list[str]:
+        """The folders that purges and merges have replaced, in the store and in its settled copy."""
+        return self.table.superseded() + self._settled.superseded()
+
     def _settled_rows(self) -> tuple[DataFrame, datetime]:
         """The settled store, and the first instant whose changes it does not hold."""
         commit_id = self._settled.last_commit()
