@@ -48,7 +48,9 @@ class Commands:
         """Keep one document of every group of near duplicates."""
         return drop_near_duplicates(docs, Similarity(threshold, shingle_words))
 
-    def decontaminate(self, docs: DataFrame, benchmark: DataFrame, threshold: float = LeakSearch.threshold) -> DataFrame:
+    def decontaminate(
+        self, docs: DataFrame, benchmark: DataFrame, threshold: float = LeakSearch.threshold
+    ) -> DataFrame:
         """Keep the documents that hold no item of a benchmark."""
         return drop_contaminated(docs, benchmark, LeakSearch(threshold=threshold))
 
