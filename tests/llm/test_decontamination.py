@@ -1,18 +1,16 @@
-"""Planted benchmark items, and the Hamming search against comparing every window."""
+"""Planted benchmark items, and the search against verifying every passage."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
-import xxhash
 
 from tests.llm.texts import documents, in_any_order, invented_words, odd_rows, prose, table
 from viewtally.llm.decontamination import (
     LeakSearch,
     benchmark_items,
-    candidate_windows,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
@@ -22,9 +20,32 @@ from viewtally.llm.decontamination import (
 ITEMS = "item_id long, text string"
 
 
-def simhash(words):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words], np.uint64)
-    return 2 * (hashes[:, None] >> np.arange(4, 64, dtype=np.uint64) & 1).sum(axis=0) > len(words)
+def shingles_of(words, width):
+    return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+
+def verify_every_passage(texts, items, search):
+    """The best similarity and its first word, for each text and item that match."""
+    leaks = {}
+    for item_id, item in enumerate(items):
+        width = min(len(item), search.shingle_words)
+        counts = Counter(shingle for other in items for shingle in set(shingles_of(other, width)))
+        weights = {shingle: math.log1p(len(items) / counts[shingle]) for shingle in shingles_of(item, width)}
+        for doc_id, text in enumerate(texts):
+            shared = [(at, shingle) for at, shingle in enumerate(shingles_of(text, width)) if shingle in weights]
+            for opening in range(len(text)):
+                end = opening + len(item) + 2 * search.slack_words
+                held = {at: shingle for at, shingle in shared if opening <= at <= end - width}
+                similarity = round(sum(map(weights.get, set(held.values()))) / sum(weights.values()), 9)
+                if held and similarity >= search.threshold:
+                    leaks.setdefault((doc_id, item_id), []).append((similarity, min(held)))
+    return {pair: max(found, key=lambda each: (each[0], -each[1])) for pair, found in leaks.items()}
+
+
+def leaks_in(spark, texts, items, search):
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, table(spark, list(enumerate(map(" ".join, items))), ITEMS), search)
+    return {(row.doc_id, row.item_id): (row.similarity, row.first_word) for row in leaks.collect()}
 
 
 def test_copies_of_every_length_are_found_at_every_alignment(spark):
@@ -54,28 +75,40 @@ def test_nearly_all_copies_with_a_changed_added_or_missing_word_are_found(spark)
     assert find_leaks(documents(spark, rows), benchmark).count() >= 0.97 * len(rows)
 
 
-def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
+def test_every_edited_or_cut_copy_at_the_threshold_is_found_at_every_alignment(spark):
+    rng = random.Random(10)
+    items = [invented_words(rng, length) for length in (15, 24, 31, 40, 47, 59, 63, 130)]
+    texts = []
+    for words, before in itertools.product(items, range(16)):
+        cut = (len(words) - 4) // 5
+        copies = [words[cut:], words[:-cut], words[cut + 1 :]]
+        for added, removed in [(2, 0), (4, 0), (8, 0), (2, 2), (4, 4), (0, 3)]:
+            at = rng.randrange(len(words))
+            copies.append(words[:at] + invented_words(rng, added) + words[at + removed :])
+        texts += [invented_words(rng, before) + copy + invented_words(rng, before % 3) for copy in copies]
+    expected = verify_every_passage(texts, items, LeakSearch())
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert leaks_in(spark, texts, items, LeakSearch()) == expected
+
+
+@pytest.mark.parametrize("search", [LeakSearch(threshold=0, slack_words=0, index_rows=50), LeakSearch(threshold=0.4)])
+def test_the_search_equals_verifying_every_passage_of_repetitive_text(spark, search):
     rng = random.Random(7)
-    # Few distinct words put many windows near the radius.
-    vocabulary = invented_words(rng, 9)
-    item, text = rng.choices(vocabulary, k=19), rng.choices(vocabulary, k=2000)
-    distances = [
-        (int((simhash(text[start : start + 16]) != simhash(item[offset : offset + 16])).sum()), max(start - offset, 0))
-        for start in range(0, len(text) - 15, 4)
-        for offset in range(4)
-    ]
-    search = LeakSearch(threshold=0, slack_words=0, index_rows=150)
-    items = benchmark_items(table(spark, [(1, " ".join(item))], ITEMS), search)
-    found = candidate_windows(documents(spark, [(1, " ".join(text))]), items, search)
-    assert {7, 8} <= {distance for distance, _ in distances}
-    assert set(in_any_order(found.select("distance", "opening"))) == {each for each in distances if each[0] <= 7}
+    # Few distinct words make shingles recur within a passage and among the items.
+    vocabulary = invented_words(rng, 3)
+    items = [rng.choices(vocabulary, k=length) for length in (2, 5, 9, 19, 19, 40)]
+    texts = [rng.choices(vocabulary, k=length) for length in (1, 4, 20, 50, 300, 2000)]
+    expected = verify_every_passage(texts, items, search)
+    assert len(expected) > len(items)
+    assert leaks_in(spark, texts, items, search) == expected
 
 
 def test_no_part_of_the_index_outgrows_its_bound_even_for_one_long_item(spark):
-    items = benchmark_items(table(spark, [(1, prose(random.Random(3), 3095))], ITEMS), LeakSearch())
+    # At a threshold of 0 every shingle is an anchor, which is the largest index an item can have.
+    items = benchmark_items(table(spark, [(1, prose(random.Random(3), 3095))], ITEMS), LeakSearch(threshold=0))
     offsets = [[row.offset for row in part.collect()] for part in index_parts(items, capacity=1000)]
     assert max(map(len, offsets)) <= 1000
-    assert sorted(itertools.chain(*offsets)) == list(range(3000))
+    assert sorted(itertools.chain(*offsets)) == list(range(3091))
 
 
 def test_verification_weighs_shingles_and_rejects_look_alikes(spark):

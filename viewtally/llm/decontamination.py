@@ -1,35 +1,28 @@
-"""Finding benchmark items inside documents with SimHash windows, in DataFrame expressions only.
-
-* **Windows.** Each item gets a window shape: the widest run of three to six chunks that any copy of
-  the item covers, wherever it starts. A chunk is 1, 2, 4, 8 or 16 words, and documents are
-  fingerprinted at every chunk border in every shape. An item is fingerprinted at all its offsets, so
-  one window of a verbatim copy is always at distance 0. The widest shape has 96 words.
-* **Fingerprints.** A bit is set if most of the window's word hashes have it. The 60 tallies are
-  packed into as few numbers as hold them, and those of a chunk are the sums of its two halves.
-* **Search.** Two fingerprints within the radius differ by at most a quarter of it in one of their
-  four 15-bit blocks (Norouzi et al., 2012). The index lists all such variants of the items' blocks,
-  so an equi-join finds every fingerprint within the radius.
-* **Verification.** A hit aligns the item with a passage of its own size. The similarity is the
-  weighted share of the item's shingles in that passage. Shingles that many items have, such as a
-  common instruction, weigh less.
+"""Finding benchmark items inside documents, in DataFrame expressions only.
+
+* **Similarity.** A passage has the item's size plus some slack, and may start at any word. Its
+  similarity is the weighted share of the item's shingles in it. Shingles that many items have, such as
+  a common instruction, weigh less.
+* **Search.** An item's anchors are its heaviest shingles, so many that the others cannot reach the
+  threshold. Documents are fingerprinted at every word and joined to the anchors. Every passage at the
+  threshold holds an intact anchor, so none is missed, however it was edited and wherever it starts.
+* **Verification.** The shingles around each hit are compared with the item's as text, and one running
+  sum over the shared ones gives the similarity of all passages there.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.corpus import row_key, whole_text, without, word_shingles
+from viewtally.llm.corpus import row_key, whole_text, without
 from viewtally.plans.joins import join_summary
-from viewtally.plans.reuse import computed_once, materialize
+from viewtally.plans.reuse import materialize
 
 _WORD = r"\p{javaLetterOrDigit}+"
-_LANES, _BLOCKS, _BLOCK_BITS = range(8), 4, 15
-_WIDEST_CHUNK, _MOST_CHUNKS = 16, 6
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -40,7 +33,6 @@ class LeakSearch:
     ``index_rows`` bounds what is broadcast: a larger benchmark is searched in several parts.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.8
     slack_words: int = 4
@@ -76,29 +68,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    def spaced(words: Column) -> Column:
-        return F.concat(F.lit(" "), words, F.lit(" "))
-
     items = benchmark_items(benchmark, search)
-    passages = (
-        candidate_windows(docs, items, search)
-        .groupBy("key", "item", spaced(F.col("passage")).alias("passage"))
-        .agg(F.min("opening").alias("opening"))
+    shingles = items.select("item", "item_id", "width", "span", "total", F.inline("shingles"))
+    shared = (
+        candidate_regions(docs, items, search)
+        .select("key", "item", "opening", F.posexplode(_shingles_of("region")).alias("at", "text"))
+        .join(shingles, ["item", "text"])
+        .withColumn("start", F.col("opening") + F.col("at"))
+        .select("key", "item", "item_id", "width", "span", "total", "offset", "weight", "start")
+        .distinct()
     )
-    found = F.filter("shingles", lambda shingle: F.contains("passage", spaced(shingle.text)))
-    first_place = F.array_min(F.transform("found", lambda shingle: F.position(spaced(shingle.text), "passage")))
-    words_before = F.regexp_count(F.left("passage", first_place - 1), F.lit(" "))
     return (
-        join_summary(passages, items.select("item", "item_id", "shingles"), "item")
-        .withColumn("found", found)
-        .withColumn("similarity", F.round(_weight_of("found") / _weight_of("shingles"), 9))
-        .withColumn("first_word", F.col("opening") + words_before)
+        _passages(shared)
+        .where(F.col("similarity") >= search.threshold)
         .groupBy("key", "item_id")
         .agg(
             F.max("similarity").alias("similarity"),
             F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"),
         )
-        .where(F.col("similarity") >= search.threshold)
+    )
+
+
+def _passages(shared: DataFrame) -> DataFrame:
+    """The similarity of every passage that opens with a shared shingle. No other passage is better.
+
+    As the opening moves back through a document, a shingle counts from its own start until it drops
+    out of the passage's end, or until an earlier occurrence takes its place.
+    """
+    earlier = F.lag("start").over(Window.partitionBy("key", "item", "offset").orderBy("start"))
+    changes = F.array(
+        F.struct(F.col("start").alias("first_word"), F.col("weight").alias("change")),
+        F.struct(F.col("gone").alias("first_word"), (-F.col("weight")).alias("change")),
+    )
+    held = F.sum("change").over(Window.partitionBy("key", "item").orderBy(F.desc("first_word")))
+    return (
+        shared.withColumn("gone", F.greatest(F.expr("start + width - span - 1"), earlier))
+        .select("key", "item", "item_id", "total", F.inline(changes))
+        .withColumn("similarity", _share(held))
+        .where("change > 0")
     )
 
 
@@ -107,119 +114,83 @@ def _words() -> Column:
     return F.regexp_extract_all(F.replace(F.lower(whole_text()), F.lit("ß"), F.lit("ss")), F.lit(_WORD), 0)
 
 
-def _weight_of(shingles: str) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle.weight)
+def _shingles_of(words: str) -> Column:
+    """Every run of ``width`` words, joined by spaces. There must be that many words."""
+    starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, F.col("width")), " "))
+
+
+def _share(weight: Column) -> Column:
+    return F.round(weight.cast("double") / F.col("total"), _DIGITS)
 
 
 def benchmark_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The distinct items with their words, shingles and window shape: ``chunks`` of ``stride`` words.
+    """The distinct items with their words, their shingles of ``width`` words and the ``span`` of a passage.
 
     Reaching the threshold takes some of the shingles, even of the heaviest ones, and so some of the
-    words. A passage that lacks more than ``spare_words`` of them need not be verified.
+    words. A region that lacks more than ``spare_words`` of them need not be verified.
     """
-    fitting = F.expr("shiftleft(1, greatest(length(bin(length + 1)) - 3, 0))")
-    items = materialize(
+    texts = materialize(
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
+        .withColumns({"length": F.size("words"), "span": F.size("words") + 2 * search.slack_words})
         .where("length > 0")
-        .withColumn("stride", F.least(fitting, F.lit(_WIDEST_CHUNK)))
-        .withColumn("chunks", F.least(F.expr("int((length + 1) DIV stride) - 1"), F.lit(_MOST_CHUNKS)))
     )
-    least_shingles = F.floor(search.threshold * _weight_of("shingles") / F.array_max("shingles.weight"))
-    least_words = F.when(least_shingles > 0, least_shingles + search.shingle_words - 1).otherwise(0)
-    weighted = items.join(_shingle_weights(items, search.shingle_words), "item")
+    items = texts.withColumn("width", F.least("length", F.lit(search.shingle_words)))
+    items = items.withColumn("item", F.xxhash64("item_id", "words", "width"))
+    least_shingles = F.floor(search.threshold * F.col("total") / F.array_max("shingles.weight"))
+    least_words = F.when(least_shingles > 0, least_shingles + F.col("width") - 1).otherwise(0)
+    weighted = items.join(_shingle_weights(items, texts.count(), search.threshold), "item")
     return materialize(weighted.withColumn("spare_words", F.greatest(F.col("length") - least_words, F.lit(0))))
 
 
-def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's distinct shingles, weighted by their inverse frequency among the items."""
-    whole, runs = F.array(F.array_join("words", " ")), word_shingles(F.col("words"), shingle_words)
-    texts = F.array_distinct(F.when(F.col("length") < shingle_words, whole).otherwise(runs))
-    shingles = items.select("item", F.explode(texts).alias("text"))
-    weights = shingles.groupBy("text").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
+def _shingle_weights(items: DataFrame, n_items: int, threshold: float) -> DataFrame:
+    """Each item's distinct shingles, weighted by their inverse frequency among the items, and their ``total``."""
+    runs = items.select("item", F.posexplode(_shingles_of("words")).alias("offset", "text"))
+    shingles = runs.groupBy("item", "text").agg(F.min("offset").alias("offset"))
+    # Decimals add up to the same sum in any order.
+    weights = shingles.groupBy("text").agg(F.log1p(n_items / F.count("*")).cast("decimal(18, 15)").alias("weight"))
+    # Among equal weights the longest texts become the anchors, as they are the least likely to occur by chance.
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.length("text"), "offset")
     return (
         join_summary(shingles, weights, "text")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("text", "weight"))).alias("shingles"))
+        .withColumn("total", F.sum("weight").over(Window.partitionBy("item")).cast("double"))
+        .withColumn("anchor", _share(F.sum("weight").over(lightest_first)) >= threshold)
+        .groupBy("item", "total")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "text", "weight", "anchor"))).alias("shingles"))
     )
 
 
-def _word_hash(word: Column) -> Column:
-    """60 bits of hash. The four zeros on top keep sums of packed tallies from overflowing."""
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _BLOCKS * _BLOCK_BITS)
-
-
-def _tally_bits(stride: int) -> int:
-    """The bits that a tally of so many words takes. All tallies fill as many numbers, the lanes."""
-    return next(bits for bits in (1, 2, 4, 8) if stride < 2**bits)
-
-
-def _in_every_field(value: int, field_bits: int) -> int:
-    """A signed 64-bit number that has ``value`` in each of its fields."""
-    return int.from_bytes(((2**64 - 1) // (2**field_bits - 1) * value).to_bytes(8), signed=True)
-
-
-def _votes(word_hash: Column, lane: int) -> Column:
-    """Bit ``lane`` of each of the hash's bytes, as eight one-byte tallies."""
-    return F.shiftrightunsigned(word_hash, lane).bitwiseAND(_in_every_field(1, 8))
+def candidate_regions(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The words around the anchors in each document, from word ``opening``, if they have enough of the item's.
 
-
-def _fingerprint(tally: Callable[[int], Column], lanes: range = _LANES) -> Column:
-    """The bits whose tallies exceed half the window's width. The bias makes those carry into bit 6."""
-    bias = (63 - F.shiftright(F.col("stride") * F.col("chunks"), 1)) * _in_every_field(1, 8)
-    bits = [F.shiftleft(_votes(tally(lane) + bias, 6), lane) for lane in lanes]
-    return reduce(lambda some, more: some.bitwiseOR(more), bits)
-
-
-def _block_keys(fingerprint: str) -> Column:
-    """A key for each block of a fingerprint, which only the same block of the same shape can have."""
-
-    def key(block: int) -> Column:
-        bits = F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        return F.shiftleft(F.col("shape") * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(bits)
-
-    return F.array(*map(key, range(_BLOCKS)))
-
-
-def _shape() -> Column:
-    return (F.col("stride") * (_MOST_CHUNKS + 1) + F.col("chunks")).alias("shape")
-
-
-def candidate_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The windows within the radius of an item's, whose passage from word ``opening`` has enough of its words."""
-    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= search.radius // _BLOCKS]
-    parts = index_parts(items, max(search.index_rows // (_BLOCKS * len(flips)), 1))
-    shapes = sorted(map(tuple, items.select("stride", "chunks").distinct().collect())) or [(2, 1)]
-    probes = _document_windows(docs, shapes).withColumn("block", F.explode(_block_keys("fingerprint")))
-    opening = F.greatest(F.col("start") - F.col("offset") - search.slack_words, F.lit(0))
-    passage = F.slice("words", opening + 1, F.col("length") + 2 * search.slack_words)
+    The hits within one span share a region. It reaches a span further on both sides, and so covers every
+    passage that holds one of them.
+    """
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [1]
+    probes = _document_windows(docs, widths)
+    opening = F.expr("greatest(start - start % span - span, 0)")
+    region = F.slice("words", opening + 1, 3 * F.col("span"))
 
     def search_part(windows: DataFrame) -> DataFrame:
-        wordings = items.select("item", "length", "spare_words", F.col("words").alias("wording"))
+        wordings = items.select("item", "width", "span", "spare_words", F.col("words").alias("wording"))
         wordings = wordings.join(windows, "item", "left_semi")
-        index = (
-            windows.withColumn("exact", F.explode(_block_keys("wanted")))
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .select(F.expr("exact ^ flip AS block"), "wanted", "item", "offset")
-        )
         # Finishing a part before the next keeps only one index in use at a time.
         return materialize(
-            probes.join(F.broadcast(index), "block")
-            .withColumn("distance", F.expr("bit_count(fingerprint ^ wanted)"))
-            .where(F.col("distance") <= search.radius)
+            probes.join(F.broadcast(windows), "fingerprint")
             .join(F.broadcast(wordings), "item")
-            .where(F.size(F.array_except("wording", passage)) <= F.col("spare_words"))
-            .select("key", "item", "distance", opening.alias("opening"), F.array_join(passage, " ").alias("passage"))
+            .where(F.size(F.array_except("wording", region)) <= F.col("spare_words"))
+            .select("key", "item", "width", opening.alias("opening"), region.alias("region"))
+            .distinct()
         )
 
-    return reduce(lambda some, more: some.union(more), map(search_part, parts))
+    return reduce(lambda some, more: some.union(more), map(search_part, index_parts(items, search.index_rows)))
 
 
 def index_parts(items: DataFrame, capacity: int) -> list[DataFrame]:
-    """The items' windows in parts that were counted to hold at most ``capacity`` each.
+    """The items' anchors in parts that were counted to hold at most ``capacity`` each.
 
-    Windows are dealt in short runs, so a very long item spreads over several parts.
+    Anchors are dealt in short runs, so a very long item spreads over several parts.
     """
     windows = materialize(_item_windows(items))
     run = F.xxhash64("item", F.floor(F.col("offset") / math.ceil(capacity / 64)))
@@ -235,65 +206,20 @@ def index_parts(items: DataFrame, capacity: int) -> list[DataFrame]:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    width = F.col("stride") * F.col("chunks")
-    windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
-    hashes = F.transform(F.slice("words", F.col("offset") + 1, width), _word_hash)
-
-    def tally(lane: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total + _votes(each, lane))
-
-    return windows.select("item", "offset", _shape(), _fingerprint(tally).alias("wanted"))
-
-
-def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """A row for every window. They all refer to the same arrays, and are never shuffled."""
-    tallied = _with_chunk_tallies(docs.select(row_key().alias("key"), _words().alias("words")), shapes[-1][0])
-    grids = [
-        F.struct(
-            F.lit(stride).alias("stride"),
-            F.lit(chunks).alias("chunks"),
-            F.lit(bits := _tally_bits(stride)).alias("bits"),
-            F.lit(_in_every_field(2**bits - 1, 8)).cast("long").alias("mask"),
-            *[F.col(f"tally_{stride}_{lane % bits}").alias(f"lane_{lane}") for lane in _LANES],
-        )
-        for stride, chunks in shapes
-    ]
-    at, chunks = F.col("at"), F.col("chunks")
-    fewest, most = (pick(count for _, count in shapes) for pick in (min, max))
+    anchors = items.select("item", F.inline("shingles")).where("anchor")
+    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    return anchors.select("item", "offset", F.xxhash64(hashes).alias("fingerprint"))
 
-    def tally(lane: int) -> Column:
-        """One lane of a window's tallies, widened to bytes."""
-        terms = [F.expr(f"shiftrightunsigned(get(lane_{lane}, at + {n}), {lane} & -bits) & mask") for n in range(most)]
-        optional = [F.when(chunks > step, terms[step]).otherwise(0) for step in range(fewest, most)]
-        return reduce(add, terms[:fewest] + optional)
 
+def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """A row for every word and width. They all refer to the same array, and are never shuffled."""
+    hashes = [F.get("hashes", F.col("start") + step) for step in range(max(widths))]
+    # The hash of several values equals that of their array, which is how the anchors are hashed.
+    fingerprints = F.array(*[F.xxhash64(*hashes[:width]) for width in widths])
     return (
-        tallied.select("key", "words", F.inline(F.array(*grids)))
-        .where(F.size("lane_0") >= chunks)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("lane_0") - chunks)))
-        # In one step, the generated method would be too large for the JVM to compile.
-        .withColumn("half", computed_once(_fingerprint(tally, _LANES[:4])))
-        .withColumn("fingerprint", computed_once(_fingerprint(tally, _LANES[4:]).bitwiseOR(F.col("half"))))
-        .select("key", "words", (at * F.col("stride")).alias("start"), _shape(), "fingerprint")
+        docs.select(row_key().alias("key"), _words().alias("words"))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        # An inner explode would add a filter that splits the text again.
+        .select("*", F.posexplode_outer("hashes").alias("start", "hash"))
+        .select("key", "words", "start", F.explode(fingerprints).alias("fingerprint"))
     )
-
-
-def _with_chunk_tallies(rows: DataFrame, widest: int) -> DataFrame:
-    """Add ``tally_<stride>_<lane>``, with one element per whole chunk, for all strides up to ``widest``."""
-
-    def doubled(stride: int, lane: int) -> Column:
-        half_bits, bits = _tally_bits(stride // 2), _tally_bits(stride)
-        halves = F.col(f"tally_{stride // 2}_{lane % half_bits}")
-
-        def widened(half: Column) -> Column:
-            mask = _in_every_field(2**half_bits - 1, bits)
-            return half if half_bits == bits else F.shiftrightunsigned(half, lane & -half_bits).bitwiseAND(mask)
-
-        return F.transform("evens", lambda at: widened(halves[at]) + widened(halves[at + 1]))
-
-    rows = rows.withColumn("tally_1_0", F.transform("words", _word_hash))
-    for stride in (1 << power for power in range(1, widest.bit_length())):
-        count = (F.size("words") / stride).cast("int")
-        rows = rows.withColumn("evens", F.slice(F.sequence(F.lit(0), 2 * count, F.lit(2)), 1, count))
-        rows = rows.withColumns({f"tally_{stride}_{n}": doubled(stride, n) for n in range(_tally_bits(stride))})
-    return rows
