@@ -24,17 +24,30 @@ def shingles_of(words, width):
     return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
 
+def weighted_shingles(items, search):
+    """Each item's weights at the full width, and at the largest width that survives any one edit."""
+    for item_id, item in enumerate(items):
+        widest = min(len(item), search.shingle_words)
+        for width in [widest, *range(widest - 1, 1, -1)]:
+            counts = Counter(shingle for other in items for shingle in set(shingles_of(other, width)))
+            weights = {shingle: math.log1p(len(items) / counts[shingle]) for shingle in shingles_of(item, width)}
+            values = list(weights.values())
+            broken = max(sum(values[at : at + width]) for at in range(len(values)))
+            survives = round(1 - broken / sum(values), 9) >= search.threshold
+            if survives or width == widest:
+                yield item_id, width, weights
+            if survives:
+                break
+
+
 def verify_every_passage(texts, items, search):
     """The best similarity and its first word, for each text and item that match."""
     leaks = {}
-    for item_id, item in enumerate(items):
-        width = min(len(item), search.shingle_words)
-        counts = Counter(shingle for other in items for shingle in set(shingles_of(other, width)))
-        weights = {shingle: math.log1p(len(items) / counts[shingle]) for shingle in shingles_of(item, width)}
+    for item_id, width, weights in weighted_shingles(items, search):
         for doc_id, text in enumerate(texts):
             shared = [(at, shingle) for at, shingle in enumerate(shingles_of(text, width)) if shingle in weights]
             for opening in range(len(text)):
-                end = opening + len(item) + 2 * search.slack_words
+                end = opening + len(items[item_id]) + 2 * search.slack_words
                 held = {at: shingle for at, shingle in shared if opening <= at <= end - width}
                 similarity = round(sum(map(weights.get, set(held.values()))) / sum(weights.values()), 9)
                 if held and similarity >= search.threshold:
@@ -75,6 +88,23 @@ def test_nearly_all_copies_with_a_changed_added_or_missing_word_are_found(spark)
     assert find_leaks(documents(spark, rows), benchmark).count() >= 0.97 * len(rows)
 
 
+def test_short_items_survive_one_edit_at_any_word_but_not_reordering(spark):
+    rng = random.Random(11)
+    # The common opening makes the weights unequal.
+    items = [invented_words(rng, length) for length in range(11, 30)]
+    items += [["which", "of", "these", "is", "true", *invented_words(rng, length)] for length in (12, 18, 24)]
+    copies = [
+        (item_id, words[:at] + ["changed"] * added + words[at + removed :])
+        for item_id, words in enumerate(items)
+        for at in range(len(words))
+        for added, removed in [(1, 1), (1, 0), (0, 1)]
+    ]
+    items += [invented_words(rng, length) for length in range(2, 11)]
+    texts = [invented_words(rng, n % 8) + copy + invented_words(rng, n % 3) for n, (_, copy) in enumerate(copies)]
+    texts += [words[::-1] for words in items] + [words[: len(words) // 2] for words in items]
+    assert set(leaks_in(spark, texts, items, LeakSearch())) == {(n, item_id) for n, (item_id, _) in enumerate(copies)}
+
+
 def test_every_edited_or_cut_copy_at_the_threshold_is_found_at_every_alignment(spark):
     rng = random.Random(10)
     items = [invented_words(rng, length) for length in (15, 24, 31, 40, 47, 59, 63, 130)]

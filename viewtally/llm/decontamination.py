@@ -3,6 +3,9 @@
 * **Similarity.** A passage has the item's size plus some slack, and may start at any word. Its
   similarity is the weighted share of the item's shingles in it. Shingles that many items have, such as
   a common instruction, weigh less.
+* **Short items.** If one edited word could push an item below the threshold, it is also compared in the
+  longest shorter shingles with which that cannot happen, and the better similarity counts. Shingles are
+  not shortened to single words, which would match in any order.
 * **Search.** An item's anchors are its heaviest shingles, so many that the others cannot reach the
   threshold. Documents are fingerprinted at every word and joined to the anchors. Every passage at the
   threshold holds an intact anchor, so none is missed, however it was edited and wherever it starts.
@@ -23,6 +26,7 @@ from viewtally.plans.reuse import materialize
 
 _WORD = r"\p{javaLetterOrDigit}+"
 _DIGITS = 9
+_NARROWEST = 2
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ``first_word``, counted from 0, starts the first shared shingle of the best passage; the earliest
     wins a tie. An item with fewer words than a shingle must occur whole, and one without words matches
     nothing. Copies of a row give one match, null ids are passed through, and other columns are ignored.
+
+    With the default search and equal weights, a copy with one changed, added or missing word is always
+    found for items of 11 words or more. Shorter items match only verbatim or with an edit at their ends.
     """
     return _leaks(docs, benchmark, search).select("key.doc_id", "item_id", "similarity", "first_word")
 
@@ -127,6 +134,7 @@ def _share(weight: Column) -> Column:
 def benchmark_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The distinct items with their words, their shingles of ``width`` words and the ``span`` of a passage.
 
+    An item that needs shorter shingles to survive an edit has a second row for them.
     Reaching the threshold takes some of the shingles, even of the heaviest ones, and so some of the
     words. A region that lacks more than ``spare_words`` of them need not be verified.
     """
@@ -136,14 +144,31 @@ def benchmark_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         .withColumns({"length": F.size("words"), "span": F.size("words") + 2 * search.slack_words})
         .where("length > 0")
     )
-    items = texts.withColumn("width", F.least("length", F.lit(search.shingle_words)))
+    widest = F.least("length", F.lit(search.shingle_words))
+    items = texts.withColumn("width", F.explode(F.sequence(F.least(widest, F.lit(_NARROWEST)), widest)))
     items = items.withColumn("item", F.xxhash64("item_id", "words", "width"))
     least_shingles = F.floor(search.threshold * F.col("total") / F.array_max("shingles.weight"))
     least_words = F.when(least_shingles > 0, least_shingles + F.col("width") - 1).otherwise(0)
-    weighted = items.join(_shingle_weights(items, texts.count(), search.threshold), "item")
+    surviving = F.when(_share(_weight_after_edit()) >= search.threshold, F.col("width"))
+    weighted = (
+        items.join(_shingle_weights(items, texts.count(), search.threshold), "item")
+        .withColumn("surviving", F.max(surviving).over(Window.partitionBy("item_id", "words")))
+        .where(F.col("width").isin(widest, F.col("surviving")))
+        .drop("surviving")
+    )
     return materialize(weighted.withColumn("spare_words", F.greatest(F.col("length") - least_words, F.lit(0))))
 
 
+def _weight_after_edit() -> Column:
+    """The weight that is left at least when one word is edited, which breaks up to ``width`` shingles in a row."""
+
+    def broken(_: Column, at: Column) -> Column:
+        run = F.slice("shingles", at + 1, F.col("width"))
+        return F.aggregate(run, F.lit(0.0), lambda total, shingle: total + shingle.weight)
+
+    return F.col("total") - F.array_max(F.transform("shingles", broken))
+
+
 def _shingle_weights(items: DataFrame, n_items: int, threshold: float) -> DataFrame:
     """Each item's distinct shingles, weighted by their inverse frequency among the items, and their ``total``."""
     runs = items.select("item", F.posexplode(_shingles_of("words")).alias("offset", "text"))
