@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.analytics.audience import audiences
 from viewtally.plans.joins import join_summary
-from viewtally.plans.reuse import materialize
+from viewtally.plans.reuse import materialize, materialize_measured
 
 
 def audience_communities(
@@ -26,19 +26,19 @@ def audience_communities(
     """
     links = materialize(audiences(events))
     link_count = max(links.count(), 1)
-    viewers = links.groupBy("video_id").agg(F.count("*").alias("degree"))
-    videos = viewers.withColumn("community", F.xxhash64("video_id"))
-    watched = links.groupBy("user_id").agg(F.count("*").alias("user_id_degree"))
-    links = join_summary(links, viewers.toDF("video_id", "video_id_degree"), "video_id")
-    links = materialize(join_summary(links, watched, "user_id"))
+    catalogue = _nodes(links, "video_id")
+    for side, nodes in (("video_id", catalogue), ("user_id", _nodes(links, "user_id"))):
+        links = links.join(nodes, side).drop(side).withColumnsRenamed({"number": side, "degree": f"{side}_degree"})
+    links = materialize(links)
+    videos = catalogue.select(F.col("number").alias("video_id"), "degree", F.xxhash64("video_id").alias("community"))
 
     modularity = float("-inf")
     for _ in range(max_passes):
-        users = materialize(_best_communities(links, "user_id", videos, "video_id", link_count))
-        videos = materialize(_best_communities(links, "video_id", users, "user_id", link_count))
+        users = materialize_measured(_best_communities(links, "user_id", videos, "video_id", link_count))
+        videos = materialize_measured(_best_communities(links, "video_id", users, "user_id", link_count))
         before, modularity = modularity, (videos.agg(F.sum("gain")).first()[0] or 0.0) / link_count
         if modularity - before < min_gain:
-            mergers = materialize(_mergers(links, users, videos, link_count, min_merge_gain))
+            mergers = materialize_measured(_mergers(links, users, videos, link_count, min_merge_gain))
             if mergers.isEmpty():
                 break
             videos = videos.join(mergers, "community", "left")
@@ -46,6 +46,7 @@ def audience_communities(
     else:
         raise RuntimeError(f"no convergence within {max_passes} passes")
 
+    videos = videos.withColumnRenamed("video_id", "number").join(catalogue.drop("degree"), "number")
     communities = videos.groupBy("community").agg(
         F.min_by("video_id", F.struct(-F.col("degree"), "video_id")).alias("community_id"),
         F.count("*").alias("community_size"),
@@ -59,6 +60,12 @@ def audience_communities(
     )
 
 
+def _nodes(links: DataFrame, side: str) -> DataFrame:
+    """Each node of ``side`` with its ``degree``, and a ``number`` that is cheaper to shuffle than its id."""
+    degrees = links.groupBy(side).agg(F.count("*").alias("degree"))
+    return materialize_measured(degrees.withColumn("number", F.monotonically_increasing_id()))
+
+
 def _best_communities(
     links: DataFrame, side: str, others: DataFrame, other_side: str, link_count: int
 ) -> DataFrame:

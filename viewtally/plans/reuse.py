@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the planner learns the true size of the rows.
+
+    A plain checkpoint inherits the estimate of its plan, in which joins multiply sizes. In a loop
+    that joins a result twice, the digits of that number double each time until planning stalls.
+    """
+    with cached(materialize(rows)) as stored:
+        stored.count()
+        return materialize(stored.select("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside a ``with`` block. Lost blocks are recomputed from lineage."""
