@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import DAY, HOUR, as_utc, hour_start, instant
 from viewtally.jobs.event_tables import delete_expired
 from viewtally.operators.history import latest_runs
-from viewtally.operators.metrics import as_tallies, hourly_metrics, standard_metrics, with_store_names
-from viewtally.operators.windows import DEFAULT_WINDOWS, SlidingWindows, late_events
+from viewtally.operators.metrics import hourly_metrics
+from viewtally.operators.windows import DEFAULT_WINDOWS, SlidingWindows, late_events, window_metrics
 from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import HOURLY_METRICS, METRICS
@@ -71,7 +71,7 @@ def erase_users(events: DayTable, hourly: DayTable, users: DataFrame) -> DataFra
 
 def publish_windows(events: DataFrame, table: KeyedTable, windows: SlidingWindows = DEFAULT_WINDOWS) -> None:
     """Store the metrics of every window as the real-time path sees them, without late events."""
-    table.upsert(_window_metrics(windows.expand(windows.assign(events))))
+    table.upsert(window_metrics(windows.assign(events), windows))
 
 
 def correct_windows(events: DataFrame, table: KeyedTable, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
@@ -80,16 +80,12 @@ def correct_windows(events: DataFrame, table: KeyedTable, windows: SlidingWindow
     Rows are replaced, never added to, so a correction can be repeated. Returns those windows with
     ``missed_events`` and the figures that stood in the table before.
     """
-
-    def memberships(rows: DataFrame) -> DataFrame:
-        return windows.expand(windows.assign_all(rows))
-
-    missed = memberships(late_events(events, windows)).where(windows.is_missed())
+    missed = windows.expand(windows.assign_all(late_events(events, windows))).where(windows.is_missed())
     due = materialize(missed.groupBy(*_WINDOW_KEYS).agg(F.count("*").alias("missed_events")))
     shown = {f"published_{name}": F.col(name) for name in ("views", "likes", "engagement_rate")}
     corrected = materialize(
         due.join(table.read().withColumns(shown).drop(*METRICS), _WINDOW_KEYS, "left").join(
-            _window_metrics(join_summary(memberships(events), due, _WINDOW_KEYS, "left_semi")), _WINDOW_KEYS
+            window_metrics(windows.assign_all(events), windows, wanted=due), _WINDOW_KEYS
         )
     )
     table.upsert(corrected.select(*_WINDOW_KEYS, *METRICS))
@@ -98,7 +94,3 @@ def correct_windows(events: DataFrame, table: KeyedTable, windows: SlidingWindow
 
 def _in_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
     return join_summary(events, hours, _HOUR_KEYS, "left_semi").drop("hour_start")
-
-
-def _window_metrics(memberships: DataFrame) -> DataFrame:
-    return with_store_names(standard_metrics(as_tallies(memberships), _WINDOW_KEYS))

@@ -70,7 +70,12 @@ def standard_counts(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def standard_metrics(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`standard_counts` plus likes and watch time per viewer, both 0 without viewers."""
-    return standard_counts(tallies, keys).withColumns(
+    return with_rates(standard_counts(tallies, keys))
+
+
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Standard metrics from standard counts."""
+    return counts.withColumns(
         {
             "engagement_rate": ratio("likes", "unique_views"),
             "avg_watch_time": ratio("total_watch_time", "unique_views"),

@@ -13,22 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.defaults import METRICS_TTL, WINDOW_GRACE, WINDOW_SIZE, WINDOW_SLIDE
-from viewtally.functions.events import flat_event_columns
+from viewtally.functions.events import flat_event_columns, total
 from viewtally.functions.times import floor_moment, floor_to, instant, seconds_between, ticks
 from viewtally.operators.messages import check_messages
 from viewtally.operators.metrics import (
     TALLY_COLUMNS,
     as_tallies,
     standard_metrics,
+    with_rates,
     with_store_names,
 )
 from viewtally.plans.joins import join_summary
 from viewtally.plans.ordered import OrderedScan
 from viewtally.plans.reuse import materialize
+from viewtally.plans.sizing import task_count
 from viewtally.schemas import EVENT_SCHEMA, METRICS, TIMESTAMP
 
 # The columns that name the run of consecutive windows to which a row belongs, by their starts.
 SPAN_COLUMNS = {"first_start": TIMESTAMP, "last_start": TIMESTAMP}
+# A stretch is a run of consecutive windows of one video that are measured in the same task.
+STRETCH_KEYS = ["video_id", "stretch"]
+_STRETCH_WINDOWS = 60
+# A task copies about this many rows into their windows.
+_TASK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +79,27 @@ class SlidingWindows:
             .drop(*SPAN_COLUMNS)
         )
 
+    def gather(self, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cut the spans where a ``stretch`` ends; return those of ordinary and of crowded stretches.
+
+        The ordinary ones are partitioned by ``STRETCH_KEYS``, so they can be expanded and grouped by
+        those keys and the window without another shuffle. Crowded ones are too large for a task.
+        """
+        length, stretch = self.slide * _STRETCH_WINDOWS, F.col("stretch")
+        starts = ticks(self.stretch_of(F.col("first_start")), F.col("last_start"), length)
+        cut = _clipped(spans.withColumn("stretch", F.explode(starts)), stretch, stretch + (length - self.slide))
+        key = F.xxhash64(*STRETCH_KEYS)
+        sizes = cut.groupBy(key.alias("key")).count()
+        rows, crowded = sizes.agg(
+            total("count"), F.collect_list(F.when(F.col("count") > _TASK_ROWS, F.col("key")))
+        ).first()
+        tasks = task_count(spans.sparkSession, rows, _TASK_ROWS)
+        return cut.where(~key.isin(crowded)).repartition(tasks, *STRETCH_KEYS), cut.where(key.isin(crowded))
+
+    def stretch_of(self, window_start: Column) -> Column:
+        """The start of the first window in the stretch of this one."""
+        return floor_to(window_start, self.slide * _STRETCH_WINDOWS)
+
     def without_overlap(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shorten the spans so that the same ``keys`` are in no window twice.
 
@@ -106,6 +134,57 @@ class SlidingWindows:
 DEFAULT_WINDOWS = SlidingWindows()
 
 
+def window_metrics(
+    spans: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS, wanted: DataFrame | None = None
+) -> DataFrame:
+    """From events with spans, the standard metrics per video and window, under the store's names.
+
+    Given ``wanted`` rows of ``video_id`` and ``window_end``, only those windows and some between
+    them are measured.
+    """
+    ordinary, crowded = windows.gather(as_tallies(spans).select("video_id", *SPAN_COLUMNS, *TALLY_COLUMNS))
+    if wanted is not None:
+        start = F.col("window_end") - windows.size
+        ranges = wanted.groupBy("video_id", windows.stretch_of(start).alias("stretch")).agg(
+            F.min(start).alias("first_wanted"), F.max(start).alias("last_wanted")
+        )
+        ordinary, crowded = (
+            _clipped(join_summary(rows, ranges, STRETCH_KEYS), F.col("first_wanted"), F.col("last_wanted"))
+            for rows in (ordinary, crowded)
+        )
+
+    def new_from(column: str, counts: Column) -> Column:
+        """The end of the first window to which no earlier row brings the row's value."""
+        in_order = Window.partitionBy(*STRETCH_KEYS, column).orderBy(*SPAN_COLUMNS)
+        covered = F.max(F.when(counts, F.col("last_start"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        first = F.greatest("first_start", covered + windows.slide)
+        return F.when(counts & F.col(column).isNotNull(), first + windows.size)
+
+    def distinct(name: str) -> Column:
+        return F.count_if(F.col("window_end") >= F.col(name)).alias(name)
+
+    firsts = {
+        "unique_views": new_from("user_id", F.col("viewed")),
+        "unique_users": new_from("user_id", F.lit(True)),
+        "countries_reached": new_from("country_code", F.lit(True)),
+    }
+    counts = windows.expand(ordinary.withColumns(firsts)).groupBy(*STRETCH_KEYS, "window_end").agg(
+        distinct("unique_views"),
+        F.sum("likes").alias("likes"),
+        F.sum("watch_time").alias("total_watch_time"),
+        distinct("unique_users"),
+        distinct("countries_reached"),
+    )
+    spread = standard_metrics(windows.expand(crowded), ["video_id", "window_end"])
+    return with_store_names(with_rates(counts.drop("stretch")).unionByName(spread))
+
+
+def _clipped(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The spans without the windows that start before ``first`` or after ``last``."""
+    ends = {"first_start": F.greatest("first_start", first), "last_start": F.least("last_start", last)}
+    return spans.withColumns(ends).where("first_start <= last_start")
+
+
 def group_members(members: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """List the message ids per video and window, by event time, then id.
 
