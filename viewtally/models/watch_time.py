@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.events import is_view, log_watch_time
 from viewtally.functions.times import instant
-from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import materialize
 
 # Watch times are counted in bins one percent wide, so a median never sorts the views themselves.
@@ -36,8 +35,9 @@ def predict_watch_time(events: DataFrame, split: datetime) -> DataFrame:
     damped = counts.withColumn("count", F.ceil(F.log2(F.col("count") + 1)))
     overall = _medians(damped, [], F.col("bin")).first().median or 0.0
     residual = F.col("bin") - overall
-    devices = materialize(_effects(damped, "device", residual))
-    videos = _effects(join_summary(counts, devices, "device"), "video_id", residual - F.col("device_effect"))
+    # There are few kinds of device, so a shuffle by device would leave all rows to a few tasks.
+    devices = F.broadcast(materialize(_effects(damped, "device", residual)))
+    videos = _effects(counts.join(devices, "device"), "video_id", residual - F.col("device_effect"))
 
     level = (overall + F.col("device_effect") + F.col("video_id_effect")) / _BINS_PER_E_FOLD
     finite_level = F.least(F.greatest(level, F.lit(0.0)), F.lit(700.0))
