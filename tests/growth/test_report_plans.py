@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.growth.plans import plan_of
+from tests.growth.plans import materialized_by, plan_of
 from viewtally.queries.catalog import all_queries
+from viewtally.streaming import viewers
 
 
 @pytest.fixture
@@ -21,3 +22,11 @@ def shuffle_keys(*frames):
 @pytest.mark.usefixtures("hot_keys")
 def test_watch_times_are_never_gathered_by_device(run):
     assert ["device"] not in shuffle_keys(run("predict_watch_time"))
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_an_audience_is_spread_by_viewer_before_it_is_ranked(run, monkeypatch):
+    steps = materialized_by(monkeypatch, viewers)
+    assert not run("stream_viewer_milestones").isEmpty()
+    assert ["video_id", "user_id"] in shuffle_keys(steps[-1])
+    assert "REBALANCE_PARTITIONS_BY_NONE" in plan_of(steps[-1])

@@ -12,7 +12,6 @@ from viewtally.analytics.sessions import merge_stretches, stretches
 from viewtally.defaults import SESSION_GAP, WINDOW_SIZE
 from viewtally.functions.events import is_counted_view, is_identified
 from viewtally.functions.times import from_micros, instant
-from viewtally.operators.events import only_videos
 from viewtally.plans.joins import join_summary
 from viewtally.plans.reuse import cached, materialize
 from viewtally.plans.spans import TimeSpans
@@ -134,9 +133,10 @@ class ViewerMilestones(StreamJob):
     def _arrivals_since(self, since: datetime, videos: DataFrame) -> DataFrame:
         """Who joined these audiences from ``since`` on, without those who were later found to be earlier."""
         logged = self.journal.table.read_between(since, datetime.max).select(*self._backdated.schema.names)
-        arrivals = first_arrivals(only_videos(logged.union(self._backdated.read()), videos))
+        arrivals = first_arrivals(logged.union(self._backdated.read()))
         recent = arrivals.where(F.col("received_at") >= instant(since))
-        return join_summary(recent, videos.select("video_id", "size"), "video_id")
+        # Aggregates right after the join would stay in its tasks, each with whole audiences.
+        return materialize(join_summary(recent, videos.select("video_id", "size"), "video_id").hint("rebalance"))
 
     def _due_videos(self, growth: DataFrame) -> DataFrame:
         """The videos whose milestones may have changed."""
