@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.growth.plans import materialized_by, plan_of
+from tests.rows import at, event, frame
+from viewtally.analytics import similarity
 from viewtally.queries.catalog import all_queries
 from viewtally.streaming import viewers
 
@@ -30,3 +32,12 @@ def test_an_audience_is_spread_by_viewer_before_it_is_ranked(run, monkeypatch):
     assert not run("stream_viewer_milestones").isEmpty()
     assert ["video_id", "user_id"] in shuffle_keys(steps[-1])
     assert "REBALANCE_PARTITIONS_BY_NONE" in plan_of(steps[-1])
+
+
+def test_co_viewing_takes_a_row_per_view_and_not_per_pair(spark, monkeypatch):
+    sizes, count = [], similarity._shared_viewers
+    monkeypatch.setattr(similarity, "_shared_viewers", lambda *given: sizes.append(given[0].count()) or count(*given))
+    rows = [event(f"v{video:02}", at("10:00"), user=user) for video in range(40) for user in "abc"]
+    found = similarity.co_viewed_videos(frame(spark, "raw_events", rows))
+    assert [row.shared_viewers for row in found.collect()] == [3] * 400
+    assert sizes[0] <= len(rows)

@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.analytics.audience import audiences
+from viewtally.functions.events import total
 from viewtally.plans.joins import join_summary
 from viewtally.plans.overlap import fingerprints, in_both_directions, pairs_sharing, similar_pairs
 from viewtally.plans.ranking import numbered, top_per_group
 from viewtally.plans.reuse import materialize
+from viewtally.plans.sizing import task_count
 
 # A user who viewed more videos than this is "heavy": their videos are never paired up.
 HEAVY_USER_VIDEOS = 300
 MIN_SHARED_VIEWERS = 2
 
 _PAIR = ["video_id", "viewers", "other_video_id", "other_viewers"]
+# A task counts about this many proposed pairs.
+_TASK_PAIRS = 1_000_000
 
 
 def similar_audiences(
@@ -47,7 +51,11 @@ def co_viewed_videos(
     members = join_summary(members, activity, "user_id").withColumn("is_heavy", F.col("activity") > heavy_user_videos)
     videos = materialize(
         members.groupBy("video_id").agg(
-            F.count("*").alias("viewers"), F.count_if("is_heavy").alias("heavy_viewers")
+            F.count("*").alias("viewers"),
+            F.count_if("is_heavy").alias("heavy_viewers"),
+            # Videos whose masks have no bit in common share no heavy viewer.
+            F.expr("bit_or(if(is_heavy, shiftleft(1L, pmod(hash(user_id), 64)), 0L)) AS mask"),
+            F.expr("sum(if(is_heavy, 0, activity - 1)) AS meetings"),
         )
     )
     heavy = materialize(members.where("is_heavy").select("video_id", "user_id", "activity"))
@@ -58,7 +66,8 @@ def co_viewed_videos(
     proposals = _viewed_together(join_summary(members.where("NOT is_heavy"), videos, "video_id"))
     if is_crawled:
         proposals = proposals.union(_crawled_alike(crawled, bitmaps, 2 * limit))
-    best = _most_similar(_both_ways(_shared_viewers(proposals, bitmaps)), limit)
+    tasks = task_count(events.sparkSession, videos.agg(total("meetings")).first()[0] // 2, _TASK_PAIRS)
+    best = _most_similar(_both_ways(_shared_viewers(proposals, bitmaps, tasks)), limit)
     if is_crawled:
         best = materialize(best)
         bars = best.where(F.col("rank") == limit).select("video_id", F.col("similarity").alias("bar"))
@@ -94,17 +103,18 @@ def _bitmaps(heavy: DataFrame) -> DataFrame:
 
 
 def _video() -> Column:
-    """Sorts the video with fewer heavy viewers first, from where they are looked up."""
-    return F.struct("heavy_viewers", "video_id", "viewers")
+    """Sorts the video with fewer viewers first. Pairs are counted there, so a hot video gets few."""
+    return F.struct("viewers", "video_id", "mask")
 
 
 def _viewed_together(ordinary: DataFrame) -> DataFrame:
-    """The videos ``a < b``, with one of their ``votes`` for each ordinary user who viewed both."""
+    """Per ordinary user and video ``a``, one of the ``votes`` for each of its later ``partners``."""
     return (
         ordinary.groupBy("user_id")
         .agg(F.sort_array(F.collect_list(_video())).alias("seen"))
-        .select("seen", F.posexplode("seen").alias("place", "b"))
-        .select(F.explode(F.slice("seen", 1, F.col("place"))).alias("a"), "b", F.lit(1).alias("votes"))
+        .select("seen", F.posexplode("seen").alias("place", "a"))
+        .where("place + 1 < size(seen)")
+        .selectExpr("a", "slice(seen, place + 2, size(seen)) AS partners", "1 AS votes")
     )
 
 
@@ -119,21 +129,24 @@ def _crawled_alike(crawled: DataFrame, bitmaps: DataFrame, reach: int) -> DataFr
     return (
         videos.select(_video().alias("x"), ahead)
         .join(videos.select(_video().alias("y"), "number"), "number")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "0 AS votes")
+        .selectExpr("least(x, y) AS a", "array(greatest(x, y)) AS partners", "0 AS votes")
     )
 
 
-def _shared_viewers(proposals: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The full ``shared_viewers`` of every proposed pair, in one direction."""
+def _shared_viewers(proposals: DataFrame, bitmaps: DataFrame, tasks: int) -> DataFrame:
+    """The full ``shared_viewers`` of every proposed pair, in one direction.
+
+    Partners travel in lists, and become pairs only in the task that counts them.
+    """
+    lists = {f"other_{name}": F.col(f"partners.{name}") for name in ("video_id", "viewers", "mask")}
     pairs = (
-        proposals.groupBy(F.col("a.video_id").alias("video_id"), F.col("b.video_id").alias("other_video_id"))
-        .agg(
-            F.max("a.viewers").alias("viewers"),
-            F.max("b.viewers").alias("other_viewers"),
-            F.max("a.heavy_viewers").alias("heavy_viewers"),
-            F.sum("votes").alias("votes"),
-        )
-        .where(F.col("votes") + F.col("heavy_viewers") >= MIN_SHARED_VIEWERS)
+        proposals.withColumns(lists)
+        .select("a.*", "votes", *lists)
+        .repartition(tasks, "video_id")
+        .select("video_id", "viewers", "mask", "votes", F.inline(F.arrays_zip(*lists)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("votes").alias("votes"), F.expr("bool_or((mask & other_mask) != 0) AS may_share_heavy"))
+        .where((F.col("votes") >= MIN_SHARED_VIEWERS) | F.col("may_share_heavy"))
     )
     return (
         pairs.join(bitmaps, "video_id", "left")
