@@ -41,3 +41,8 @@ def test_co_viewing_takes_a_row_per_view_and_not_per_pair(spark, monkeypatch):
     found = similarity.co_viewed_videos(frame(spark, "raw_events", rows))
     assert [row.shared_viewers for row in found.collect()] == [3] * 400
     assert sizes[0] <= len(rows)
+
+
+def test_the_cube_shuffles_no_copy_of_a_viewer_per_level(run):
+    with_viewer = [keys for keys in shuffle_keys(run("engagement_cube")) if "user_id" in keys]
+    assert with_viewer == [["user_id"], ["event_date", "country_code", "device_type", "user_id"]]

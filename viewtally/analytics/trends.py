@@ -20,6 +20,10 @@ from viewtally.functions.times import HOUR, SECOND, event_date, hour_start
 from viewtally.operators.store import trending_order
 from viewtally.operators.windows import SPAN_COLUMNS, SlidingWindows
 from viewtally.plans.ranking import top_per_group
+from viewtally.plans.sizing import task_count
+
+# A task copies the viewers or videos of about this many events to all levels of the cube.
+_CUBE_TASK_EVENTS = 200_000
 
 
 def viewer_likes(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -119,7 +123,7 @@ def engagement_cube(events: DataFrame) -> DataFrame:
 
     ``level`` adds 4, 2 and 1 for each of the three that is left out. Sums, viewers and videos are
     each reduced at the finest level before they are cubed; one cube with two distinct counts
-    would copy every event 24 times.
+    would copy every event 24 times. A viewer's or video's copies are made and merged in one task.
     """
     dimensions = ["event_date", "country_code", "device_type"]
     level = F.grouping_id().cast("int").alias("level")
@@ -127,10 +131,13 @@ def engagement_cube(events: DataFrame) -> DataFrame:
     types = {"plays": "view", "likes": "like", "comments": "comment", "shares": "share"}
     additive = {name: F.count_if(is_type(kind)) for name, kind in types.items()}
     additive["total_watch_time"] = total_view_time()
+    tasks = task_count(events.sparkSession, events.count(), _CUBE_TASK_EVENTS)
+    kept = {name: F.expr(f"if((level & {bit}) = 0, {name}, NULL)") for name, bit in zip(dimensions, (4, 2, 1))}
 
     def cubed_distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
-        finest = rows.select(*dimensions, column).distinct()
-        return finest.cube(*dimensions).agg(level, F.count_distinct(column).alias(name))
+        finest = rows.select(*dimensions, column).distinct().repartition(tasks, column)
+        cubed = finest.withColumn("level", F.explode(F.lit(list(range(8))))).withColumns(kept)
+        return cubed.distinct().groupBy("level", *dimensions).agg(F.count(column).alias(name))
 
     sums = (
         dated.groupBy(*dimensions)
