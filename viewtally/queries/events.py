@@ -11,7 +11,6 @@ from viewtally.jobs import event_tables, restatements
 from viewtally.operators import events
 from viewtally.operators.messages import check_messages, valid_events
 from viewtally.operators.metrics import hourly_metrics
-from viewtally.plans.joins import join_summary
 from viewtally.queries.instants import CLEANUP_TIME, SNAPSHOT_TIME
 from viewtally.sources.day_table import LOAD, DayTable
 from viewtally.sources.inputs import read_input
@@ -98,7 +97,7 @@ def consolidate_event_loads(
     table.append_loads(arrivals.where(~is_early), load_id)
     stored = table.read()
     loads = stored.groupBy("event_date").agg(F.count_distinct(LOAD).alias("day_loads"))
-    counted = join_summary(stored, loads, "event_date")
+    counted = stored.join(F.broadcast(loads), "event_date")
     return counted.select("event_date", "day_loads", *flat_event_columns(), "received_at")
 
 

@@ -227,8 +227,8 @@ class DayTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which ``rows`` has rows."""
-        # Rebalancing splits a large day over many tasks and packs small days together.
-        arranged = rows.hint("rebalance", self.layout.day).sortWithinPartitions(
+        # Rebalancing splits a large load over many tasks and packs small ones together.
+        arranged = rows.hint("rebalance", self.layout.day, LOAD).sortWithinPartitions(
             self.layout.day, LOAD, *self.layout.sort_by
         )
         arranged.write.insertInto(self.name, overwrite=True)
