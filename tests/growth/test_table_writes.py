@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.growth.plans import plan_of
-from tests.rows import A, at, event, write_tables
+from tests.rows import A, at, event, frame, write_tables
+from viewtally.jobs import event_tables
 from viewtally.queries import events
 
 
@@ -15,3 +17,21 @@ def test_load_counts_reach_the_events_without_gathering_a_day(spark, tmp_path):
     result = events.consolidate_event_loads(spark, data_dir)
     assert re.findall(r"\w+Join", plan_of(result)) == ["BroadcastHashJoin"]
     assert [row.day_loads for row in result.collect()] == [1, 1]
+
+
+def test_a_large_file_is_deduplicated_in_small_splits(spark, warehouse, tmp_path):
+    # Made-up user ids that do not compress, for a file of about 25 MB.
+    users = spark.range(0, 3000, 1, 1).selectExpr("array_join(transform(sequence(1, 230), n -> uuid()), '') AS user_id")
+    rows = users.crossJoin(F.broadcast(frame(spark, "raw_events", [event(A, at("10:00"))]).drop("user_id")))
+    rows.write.parquet(str(tmp_path / "events"), compression="none")
+    split = F.col("_metadata.file_block_length").cast("double")
+    source = spark.read.parquet(str(tmp_path / "events")).withColumn("watch_time", split)
+    table, before = warehouse.distinct_events(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        event_tables.write_distinct_events(source, table)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    stored, largest_split = table.read().agg(F.count("*"), F.max("watch_time")).first()
+    assert (stored, largest_split) == (3000, 16 << 20)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before

@@ -1,8 +1,34 @@
 """Sizing tasks by their work, where the bytes that they read say too little about it."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Rows take over ten times as much memory in a sort or a hash table as they take in Parquet.
+SMALL_SPLIT_BYTES = 16 << 20
+
 
 def task_count(spark: SparkSession, work: int, per_task: int) -> int:
     """So many tasks that each gets about ``per_task`` of the ``work`` at most, and no core is idle."""
     return max(work // per_task + 1, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits inside a ``with`` block, for tasks that hold all they read.
+
+    The setting belongs to the session. Sharing it with other threads changes task sizes, never results.
+    """
+    before = spark.conf.get(SPLIT_SETTING)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", before.lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(SPLIT_SETTING, SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)

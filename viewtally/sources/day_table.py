@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally.functions.times import as_utc, between
+from viewtally.plans.sizing import small_splits
 from viewtally.plans.spans import TimeSpans
 from viewtally.schemas import DATE, STRING
 from viewtally.session import configure
@@ -231,7 +232,8 @@ class DayTable:
         arranged = rows.hint("rebalance", self.layout.day, LOAD).sortWithinPartitions(
             self.layout.day, LOAD, *self.layout.sort_by
         )
-        arranged.write.insertInto(self.name, overwrite=True)
+        with small_splits(rows.sparkSession):
+            arranged.write.insertInto(self.name, overwrite=True)
 
     def _apply(self, stage: str) -> None:
         """Swap staged rows in for the partitions that the stage's note lists. Can be repeated."""
