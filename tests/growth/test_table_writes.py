@@ -9,6 +9,7 @@ from tests.growth.plans import plan_of
 from tests.rows import A, at, event, frame, write_tables
 from viewtally.jobs import event_tables
 from viewtally.queries import events
+from viewtally.sources.day_table import Layout
 
 
 @pytest.mark.usefixtures("hot_keys")
@@ -35,3 +36,11 @@ def test_a_large_file_is_deduplicated_in_small_splits(spark, warehouse, tmp_path
     stored, largest_split = table.read().agg(F.count("*"), F.max("watch_time")).first()
     assert (stored, largest_split) == (3000, 16 << 20)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_one_busy_day_is_written_by_several_tasks(spark, warehouse):
+    rows = spark.range(600_000).select(F.xxhash64("id").alias("message_id"), F.lit(at("10:00")).alias("time"))
+    table = warehouse.day_table("receipts", Layout(rows.schema, "time", "day", ("message_id",)))
+    table.append(rows)
+    assert table.read().count() == 600_000
+    assert len(table.read().inputFiles()) > 1

@@ -25,6 +25,8 @@ LOAD = "load_id"
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 _STATIC_OVERWRITE = "'partitionOverwriteMode' = 'static'"
 _APPLIED = "_APPLIED"
+# One load of one day can be written by this many tasks even if its rows compress to little.
+_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -121,13 +123,14 @@ class DayTable:
         stamped = self._stamp(rows, load_id)
         earlier_days = {part.day for part in self.partitions(load_id)}
         left_over = earlier_days - self.days_of(rows) if earlier_days else set()
-        self._overwrite(self._unmerged(stamped))
+        self._overwrite(self._rebalanced(self._unmerged(stamped)))
         self._empty({Partition(day, load_id) for day in left_over})
         return load_id
 
     def append_loads(self, rows: DataFrame, load_id: Column) -> None:
         """Add many loads in one write, for a backfill. Each replaces itself in the days it has rows for."""
-        self._overwrite(self._unmerged(self._stamp(rows, new_load_id()).withColumn(LOAD, load_id)))
+        stamped = self._stamp(rows, new_load_id()).withColumn(LOAD, load_id)
+        self._overwrite(self._rebalanced(self._unmerged(stamped), buckets=1))
 
     def merge_loads(self, days: Collection[date]) -> None:
         """Make one load of each of ``days``. A merged load that is delivered again adds nothing there."""
@@ -226,12 +229,14 @@ class DayTable:
             F.lit(load_id).alias(LOAD),
         )
 
+    def _rebalanced(self, rows: DataFrame, buckets: int = _BUCKETS) -> DataFrame:
+        """``rows`` with a large load split over many tasks, and small ones packed together."""
+        bucket = F.pmod(F.xxhash64(*self.layout.sort_by[:1], LOAD), F.lit(buckets))
+        return rows.withColumn("_bucket", bucket).hint("rebalance", self.layout.day, LOAD, "_bucket").drop("_bucket")
+
     def _overwrite(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which ``rows`` has rows."""
-        # Rebalancing splits a large load over many tasks and packs small ones together.
-        arranged = rows.hint("rebalance", self.layout.day, LOAD).sortWithinPartitions(
-            self.layout.day, LOAD, *self.layout.sort_by
-        )
+        arranged = rows.sortWithinPartitions(self.layout.day, LOAD, *self.layout.sort_by)
         with small_splits(rows.sparkSession):
             arranged.write.insertInto(self.name, overwrite=True)
 
@@ -241,7 +246,7 @@ class DayTable:
         replaced = set(map(Partition.parse, self._staging.note(stage).split()))
         refilled = {Partition(*row) for row in staged.select(self.layout.day, LOAD).distinct().collect()}
         self._empty(replaced - refilled)
-        self._overwrite(staged)
+        self._overwrite(self._rebalanced(staged))
         self._staging.mark(stage, _APPLIED)
 
     def _empty(self, partitions: set[Partition]) -> None:
