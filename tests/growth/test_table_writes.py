@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.growth.plans import plan_of
 from tests.rows import A, at, event, frame, write_tables
-from viewtally.jobs import event_tables
+from viewtally.jobs import event_tables, restatements
 from viewtally.queries import events
 from viewtally.sources.day_table import Layout
 
@@ -44,3 +44,15 @@ def test_one_busy_day_is_written_by_several_tasks(spark, warehouse):
     table.append(rows)
     assert table.read().count() == 600_000
     assert len(table.read().inputFiles()) > 1
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_erasing_a_user_shuffles_none_of_the_events_that_stay(spark, warehouse, monkeypatch):
+    table, rows = warehouse.events(), frame(spark, "raw_events", [event(A, at("10:00"), user=user) for user in "ab"])
+    event_tables.append_events(table, rows)
+    plans, commit, overwrite = [], table._staging.commit, table._overwrite
+    monkeypatch.setattr(table._staging, "commit", lambda *given: plans.append(plan_of(given[1])) or commit(*given))
+    monkeypatch.setattr(table, "_overwrite", lambda staged: plans.append(plan_of(staged)) or overwrite(staged))
+    restatements.erase_users(table, warehouse.hourly_metrics(), rows.where("user_id = 'a'"))
+    assert [row.user_id for row in table.read().collect()] == ["b"]
+    assert len(plans) == 2 and "Exchange hashpartitioning" not in "".join(plans)

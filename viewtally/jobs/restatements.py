@@ -10,7 +10,7 @@ from viewtally.jobs.event_tables import delete_expired
 from viewtally.operators.history import latest_runs
 from viewtally.operators.metrics import hourly_metrics
 from viewtally.operators.windows import DEFAULT_WINDOWS, SlidingWindows, late_events, window_metrics
-from viewtally.plans.joins import join_summary
+from viewtally.plans.joins import broadcast_if_few, join_summary
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import HOURLY_METRICS, METRICS
 from viewtally.sources.day_table import LOAD, DayTable
@@ -52,18 +52,18 @@ def erase_users(events: DayTable, hourly: DayTable, users: DataFrame) -> DataFra
     hour with its ``action``: ``restated``, or ``deleted`` if no event is left.
     """
     events.recover()
-    users = materialize(users.select("user_id").distinct())
+    users = broadcast_if_few(materialize(users.select("user_id").distinct()))
     erased = events.read().join(users, "user_id", "left_semi")
     hours = materialize(erased.groupBy("video_id", hour_start()).agg(F.count("*").alias("erased_events")))
-    days = hourly.days_of(hours)
+    days, touched = hourly.days_of(hours), broadcast_if_few(hours.select(*_HOUR_KEYS))
 
     def of_others(rows: DataFrame) -> DataFrame:
         return rows.join(users, "user_id", "left_anti")
 
     remaining = of_others(events.read_days(days)).select("*", hour_start())
-    restated = materialize(hourly_metrics(_in_hours(remaining, hours)))
+    restated = materialize(hourly_metrics(_in_hours(remaining, touched)))
     placed = restated.withColumns({hourly.layout.day: F.to_date("hour_start"), LOAD: F.lit("restated")})
-    hourly.rewrite(days, lambda rows: rows.join(hours, _HOUR_KEYS, "left_anti").unionByName(placed))
+    hourly.rewrite(days, lambda rows: rows.join(touched, _HOUR_KEYS, "left_anti").unionByName(placed))
     events.rewrite(days, of_others)
     action = F.when(F.col("likes").isNull(), "deleted").otherwise("restated").alias("action")
     return hours.join(restated, _HOUR_KEYS, "left").select(*_HOUR_KEYS, action, "erased_events", *_MEASURES)

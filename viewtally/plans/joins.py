@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table of keys with up to this many rows fits every executor with ease.
+_BROADCAST_KEYS = 500_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -17,3 +20,11 @@ def join_summary(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Materialized ``keys``, marked for broadcast if they are few.
+
+    The planner takes such a table to be as large as its source, and so shuffles the other side.
+    """
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys

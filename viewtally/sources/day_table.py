@@ -246,7 +246,8 @@ class DayTable:
         replaced = set(map(Partition.parse, self._staging.note(stage).split()))
         refilled = {Partition(*row) for row in staged.select(self.layout.day, LOAD).distinct().collect()}
         self._empty(replaced - refilled)
-        self._overwrite(self._rebalanced(staged))
+        # Rows that stay in their partitions were arranged when they were first written.
+        self._overwrite(staged if refilled <= replaced else self._rebalanced(staged))
         self._staging.mark(stage, _APPLIED)
 
     def _empty(self, partitions: set[Partition]) -> None:
