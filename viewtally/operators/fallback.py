@@ -9,6 +9,7 @@ from viewtally.defaults import METRICS_TTL, WINDOW_SIZE
 from viewtally.functions.times import MICROSECOND, floor_to
 from viewtally.operators.change_log import filling_requests
 from viewtally.operators.metrics import as_tallies, standard_metrics, with_store_names
+from viewtally.plans.joins import broadcast_if_few, join_summary
 from viewtally.plans.ordered import OrderedScan
 from viewtally.plans.reuse import materialize
 
@@ -25,18 +26,24 @@ def fallback_answers(
 
     An event counts from when it has both happened and arrived until ``lookback`` after it happened.
     """
-    counted = {"since": F.greatest("event_timestamp", "received_at"), "until": F.col("event_timestamp") + lookback}
-    events = events.withColumns(counted).where("since <= until")
-    events = materialize(events.select("video_id", "event_type", "user_id", "watch_time", "country_code", *counted))
+    slot = floor_to("request_ts", lookback).alias("slot")
+    events = _asked_about(events, materialize(requests.select("video_id", slot).distinct()), lookback)
     fills = filling_requests(materialize(_with_recent_events(requests, events)), snapshot, changes, ttl)
+    recent = events.join(fills.select("*", slot), ["video_id", "slot"]).where("request_ts BETWEEN since AND until")
+    return with_store_names(standard_metrics(as_tallies(recent), ["request_id", "video_id", "request_ts"]))
+
 
+def _asked_about(events: DataFrame, asked: DataFrame, lookback: timedelta) -> DataFrame:
+    """Each event once per ``slot`` of time in which it counts and its video is ``asked`` for."""
+    counted = {"since": F.greatest("event_timestamp", "received_at"), "until": F.col("event_timestamp") + lookback}
     slots = F.explode(F.array_distinct(F.array(floor_to("since", lookback), floor_to("until", lookback))))
-    recent = (
-        events.withColumn("slot", slots)
-        .join(fills.withColumn("slot", floor_to("request_ts", lookback)), ["video_id", "slot"])
-        .where("request_ts BETWEEN since AND until")
+    slotted = (
+        events.withColumns(counted)
+        .where("since <= until")
+        .select("video_id", "event_type", "user_id", "watch_time", "country_code", *counted, slots.alias("slot"))
+        .join(broadcast_if_few(materialize(asked.select("slot").distinct())), "slot", "left_semi")
     )
-    return with_store_names(standard_metrics(as_tallies(recent), ["request_id", "video_id", "request_ts"]))
+    return materialize(join_summary(slotted, asked, ["video_id", "slot"], "left_semi"))
 
 
 def _with_recent_events(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,5 +53,6 @@ def _with_recent_events(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
     steps = borders.groupBy("video_id", "request_ts").agg(F.sum("counting").alias("counting"))
     timeline = steps.unionByName(requests.select("request_id", "video_id", "request_ts"), allowMissingColumns=True)
+    timeline = materialize(timeline)
     running = OrderedScan(timeline, ["video_id"], "request_ts", ["request_id"]).running(timeline, totals=["counting"])
     return running.where("request_id IS NOT NULL AND counting > 0").drop("counting")
