@@ -7,6 +7,7 @@ import pytest
 from tests.growth.plans import materialized_by, plan_of
 from tests.rows import at, event, frame
 from viewtally.analytics import similarity
+from viewtally.plans import graphs
 from viewtally.queries.catalog import all_queries
 from viewtally.streaming import viewers
 
@@ -46,3 +47,12 @@ def test_co_viewing_takes_a_row_per_view_and_not_per_pair(spark, monkeypatch):
 def test_the_cube_shuffles_no_copy_of_a_viewer_per_level(run):
     with_viewer = [keys for keys in shuffle_keys(run("engagement_cube")) if "user_id" in keys]
     assert with_viewer == [["user_id"], ["event_date", "country_code", "device_type", "user_id"]]
+
+
+def test_flow_joins_bounded_lists_of_edges(spark, monkeypatch):
+    sizes, propagate = [], graphs._propagate
+    monkeypatch.setattr(graphs, "_propagate", lambda *given: sizes.append(given[1].count()) or propagate(*given))
+    nodes = spark.range(12_001).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("0L AS source", "node AS target", "0.5d AS weight")
+    assert dict(graphs.solve_flow(nodes, edges).groupBy("value").count().collect()) == {1.0: 1, 1.5: 12_000}
+    assert sizes == [3]

@@ -5,10 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.plans.joins import join_summary
-from viewtally.plans.reuse import materialize
+from viewtally.plans.reuse import materialize, materialize_measured
 
-# Matrix-vector products between two checkpoints of :func:`solve_flow`.
+# Matrix-vector products in one pass of :func:`solve_flow`.
 _STEPS_PER_PASS = 6
+# The edges out of one node are kept in rows of about this many.
+_EDGES_PER_ROW = 5000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -81,21 +83,19 @@ def solve_flow(
     Edges from :func:`shorten_chains` may be given in place of the original ones.
     """
     edges = edges if "skipped" in edges.columns else edges.withColumn("skipped", F.lit(0.0))
-    # A weightless loop on every node carries its earlier columns through the next aggregation.
-    loops = nodes.select(
-        F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight")
-    )
-    loops, edges = loops.withColumn("carry", F.lit(1.0)), edges.withColumn("carry", F.lit(0.0))
-    links = materialize(loops.unionByName(edges, allowMissingColumns=True))
-    state = links.groupBy(F.col("target").alias("node")).agg(
-        F.lit(0.0).alias("value"), F.sum(F.coalesce("skipped", "carry")).alias("term0")
-    )
+    numbers = nodes.select("node").dropna().withColumn("number", F.monotonically_increasing_id())
+    numbers = materialize_measured(numbers)
+    links = materialize(_outgoing(edges, numbers))
+    skipped = edges.where("skipped != 0").groupBy(F.col("target").alias("node")).agg(F.sum("skipped").alias("skipped"))
+    state = numbers.join(skipped, "node", "left")
+    state = materialize(state.selectExpr("number AS node", "0d AS value", "1 + coalesce(skipped, 0d) AS term0"))
     for _ in range(max_passes):
-        terms = materialize(_propagate(state, links))
+        terms = materialize_measured(_propagate(state, links))
         products, largest = _inner_products(terms)
         if largest[-1] <= tolerance:
             everything = F.col("value") + _mix(np.ones(_STEPS_PER_PASS + 1))
-            return terms.select("node", everything.alias("value"))
+            named = terms.withColumnRenamed("node", "number").join(numbers, "number")
+            return named.select("node", everything.alias("value"))
         added, left = _best_mix(products)
         state = terms.select(
             "node", (F.col("value") + _mix(added)).alias("value"), _mix(left).alias("term0")
@@ -126,19 +126,29 @@ def shorten_chains(edges: DataFrame, max_passes: int = 64) -> DataFrame:
     return single.unionByName(edges.where("sources > 1").drop("sources"))
 
 
+def _outgoing(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The edges between the nodes' numbers, as lists of ``targets`` and ``weights`` per source ``node``."""
+    sources = edges.groupBy("source").count().join(numbers.toDF("source", "node"), "source")
+    coded = join_summary(edges.join(numbers.toDF("target", "number"), "target"), sources, "source")
+    return (
+        coded.groupBy("node", F.pmod(F.xxhash64("number"), F.ceil(F.col("count") / _EDGES_PER_ROW)))
+        .agg(F.collect_list(F.struct("number", "weight")).alias("edges"))
+        .selectExpr("node", "edges.number AS targets", "edges.weight AS weights")
+    )
+
+
 def _propagate(state: DataFrame, links: DataFrame) -> DataFrame:
     """Extend ``term0`` to ``term1``, ``term2`` and so on, each the one before times the matrix."""
+    term = state
     for step in range(_STEPS_PER_PASS):
-        kept = ["value", *[f"term{earlier}" for earlier in range(step + 1)]]
-        state = (
-            join_summary(links, state.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *[F.expr(f"sum(carry * {name}) AS {name}") for name in kept],
-                F.expr(f"sum(weight * term{step}) AS term{step + 1}"),
-            )
+        term = materialize(
+            links.join(term.select("node", f"term{step}").hint("shuffle_hash"), "node")
+            .select(F.inline(F.arrays_zip("targets", "weights")), f"term{step}")
+            .groupBy(F.col("targets").alias("node"))
+            .agg(F.expr(f"sum(weights * term{step}) AS term{step + 1}"))
         )
-    return state
+        state = state.unionByName(term, allowMissingColumns=True)
+    return state.groupBy("node").agg(*[F.expr(f"coalesce(sum({name}), 0d) AS {name}") for name in state.columns[1:]])
 
 
 def _inner_products(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
