@@ -6,12 +6,13 @@ from unittest.mock import Mock
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.growth.plans import plan_of
+from tests.growth.plans import materialized_by, plan_of
 from tests.rows import A, B, at, event, frame
 from viewtally.functions.times import MINUTE, SECOND
 from viewtally.jobs.restatements import publish_windows
 from viewtally.operators import windows
 from viewtally.operators.metrics import as_tallies, standard_metrics, with_store_names
+from viewtally.streaming import closed_windows
 
 
 @pytest.fixture
@@ -39,3 +40,14 @@ def test_crowded_and_ordinary_stretches_give_the_standard_metrics(events, monkey
     spans = shape.assign(events)
     expected = with_store_names(standard_metrics(as_tallies(shape.expand(spans)), ["video_id", "window_end"]))
     assert_same_rows(windows.window_metrics(spans, shape), expected)
+
+
+@pytest.mark.parametrize(("task_rows", "shuffles"), [(1000, 1), (150, 2)])
+def test_closed_windows_are_counted_where_their_events_are(events, warehouse, monkeypatch, task_rows, shuffles):
+    monkeypatch.setattr(windows, "_TASK_ROWS", task_rows)
+    steps = materialized_by(monkeypatch, closed_windows)
+    job = closed_windows.ClosedWindowCounts(warehouse, clock=lambda: at("10:10"))
+    job.process(job.prepare(events), "only")
+    exchanges = [step for step in plan_of(steps[0].select("*")).splitlines() if "Exchange" in step]
+    assert len(exchanges) == shuffles and "window_end" not in exchanges[0]
+    assert job.read().groupBy().sum("events").first()[0] == 5 * 600

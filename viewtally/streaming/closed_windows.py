@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.events import is_like, is_view, total_view_time
+from viewtally.functions.events import is_like, is_view
 from viewtally.functions.times import to_micros, utc_now
-from viewtally.operators.windows import DEFAULT_WINDOWS, SlidingWindows
+from viewtally.operators.windows import DEFAULT_WINDOWS, SPAN_COLUMNS, STRETCH_KEYS, SlidingWindows
 from viewtally.plans.reuse import materialize
 from viewtally.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from viewtally.sources.day_table import Layout
@@ -50,24 +50,31 @@ class ClosedWindowCounts(StreamJob):
         self.pending = warehouse.keyed_table(f"{name}_pending", WINDOW_COUNTS.schema, _KEYS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return self.windows.expand(self.windows.assign_all(source))
+        counts = {
+            "events": F.lit(1),
+            "plays": F.when(is_view(), 1).otherwise(0),
+            "likes": F.when(is_like(), 1).otherwise(0),
+            "watch_time": F.coalesce(F.when(is_view(), F.col("watch_time")), F.lit(0.0)),
+        }
+        spans = self.windows.assign_all(source).withColumns(counts)
+        return spans.select("video_id", "received_at", *SPAN_COLUMNS, *counts)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         emitted, last_load = self._progress()
         if last_load == load_id:
             return
+        start = F.col("window_end") - self.windows.size
+        waiting = self.pending.read().withColumns({name: start for name in ("received_at", *SPAN_COLUMNS)})
         is_missed = self.windows.is_missed() | (F.unix_micros("window_end") <= emitted)
-        counts = materialize(
-            batch.groupBy(*_KEYS, is_missed.alias("missed")).agg(
-                F.count("*").alias("events"),
-                F.count_if(is_view()).alias("plays"),
-                F.count_if(is_like()).alias("likes"),
-                total_view_time().alias("watch_time"),
-            )
+        ordinary, crowded = (
+            self.windows.expand(spans)
+            .groupBy(*STRETCH_KEYS, "window_end", is_missed.alias("missed"))
+            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            for spans in self.windows.gather(batch.unionByName(waiting.drop("window_end")))
         )
+        counts = materialize(ordinary.union(crowded).drop("stretch"))
         self.missed.append(counts.where("missed").drop("missed"), load_id)
-        timely = counts.where("NOT missed").drop("missed").unionByName(self.pending.read())
-        self._emit(timely.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS]), load_id)
+        self._emit(counts.where("NOT missed").drop("missed"), load_id)
 
     def advance(self) -> None:
         emitted, last_load = self._progress()
