@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 
 # A task works on about this many bytes or ids at once, whatever the size of Spark's batches.
 SLICE_SIZE = 2 << 20
-# What a worker may spend on remembered chunks, and what Python adds to the bytes of each.
-CACHE_BYTES = 192 << 20
-_ENTRY_OVERHEAD = 130
+# What a worker may spend on remembered chunks.
+CACHE_BYTES = 48 << 20
 
 
 def derive_columns(
@@ -39,6 +38,7 @@ def derive_columns(
             for start, end in slices(batch.column(kept), slice_size):
                 columns = batch.slice(start, end - start).columns
                 yield pa.record_batch([*columns[:kept], *compute(*columns[kept:])], names=names)
+            pa.default_memory_pool().release_unused()
 
     inputs = rows.select(*keep, *sources)
     return inputs.toDF(*[f"c{n}" for n in range(len(inputs.columns))]).mapInArrow(derive, schema)
@@ -135,13 +135,14 @@ class ChunkEncoder:
 
     ``cuts[a, b]`` says whether a text may be cut between the bytes ``a`` and ``b`` without changing
     its ids. ``encode_chunk`` gives the ids of one chunk.
+
+    Chunks are remembered in flat arrays, at about a quarter of the memory that a dict would take.
     """
 
     def __init__(self, cuts: np.ndarray, encode_chunk: Callable[[str], list[int]]):
         self._cuts = np.ascontiguousarray(cuts.T).ravel()
         self._encode_chunk = encode_chunk
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
@@ -152,15 +153,28 @@ class ChunkEncoder:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         chunks = binary_array(data, starts).dictionary_encode()
-        packed, ends = raw_bytes(self._packed_ids(byte_strings(chunks.dictionary)).take(chunks.indices))
+        packed, ends = raw_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         return packed.view(np.int32), ends[np.searchsorted(starts, offsets)] // 4
 
-    def _packed_ids(self, chunks: list[bytes]) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        packed = list(map(self._cache.get, chunks))
-        for at in [at for at, ids in enumerate(packed) if ids is None]:
-            chunk = chunks[at]
-            packed[at] = self._cache[chunk] = ids = array("i", self._encode_chunk(chunk.decode())).tobytes()
-            self._cached_bytes += len(chunk) + len(ids) + _ENTRY_OVERHEAD
-        return pa.array(packed, pa.large_binary())
+    def _forget(self) -> None:
+        """Remember the empty chunk only. ``_hashes`` is sorted, and ``_places`` leads from it to the entries."""
+        self._chunks = self._ids = pa.array([b""], pa.binary())
+        self._hashes, self._places = np.array([hash(b"")], np.int64), np.zeros(1, np.int32)
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in (self._chunks, self._ids, self._hashes, self._places)) > CACHE_BYTES:
+            self._forget()
+        texts = byte_strings(chunks)
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False))
+        if len(new):
+            ids = [array("i", self._encode_chunk(texts[at].decode())).tobytes() for at in new.tolist()]
+            places[new] = len(self._chunks) + np.arange(len(new))
+            self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
+            self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+            new = new[np.argsort(hashes[new])]
+            gaps = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, gaps, hashes[new])
+            self._places = np.insert(self._places, gaps, places[new])
+        return self._ids.take(places).cast(pa.large_binary())

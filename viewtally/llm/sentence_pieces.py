@@ -33,6 +33,8 @@ SPACE_MARK = "▁"
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 # How far below the worst piece an unknown character scores, and how it is shown when decoded.
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10.0, " ⁇ "
+# Encoding and decoding take some twenty times the memory of the text that they work on.
+_TEXT_SLICE = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -50,7 +52,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         return [list_array(ids, offsets), np.diff(offsets), pc.equal(decoded, texts.cast(decoded.type))]
 
     fields = "ids array<int>, n_tokens long, round_trip boolean"
-    return derive_columns(docs, [F.make_valid_utf8(whole_text())], encode, fields)
+    return derive_columns(docs, [F.make_valid_utf8(whole_text())], encode, fields, slice_size=_TEXT_SLICE)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -80,7 +82,7 @@ class PieceAutomaton:
     def __init__(self, scores: dict[str, float], by_merges: bool):
         self._scores = scores
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(1 << 18)(self._stay_apart) if by_merges else lambda *pair: True
+        self._may_follow = lru_cache(1 << 17)(self._stay_apart) if by_merges else lambda *pair: True
         self._children: list[dict[str, int]] = [{}]
         spellings = [""]
         for piece in scores:
